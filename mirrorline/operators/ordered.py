@@ -42,12 +42,10 @@ def mark_segments(
         df.groupBy(*group)
         .count()
         .where(F.col("count") > F.lit(max_group_rows))
-        .select(*group, F.lit(True).alias(HOT))
+        .select(*[F.col(g).alias(f"_k_{g}") for g in group], F.lit(True).alias(HOT))
     )
-    cond = [df[g].eqNullSafe(hot[g]) for g in group]
-    joined = df.join(F.broadcast(hot), cond, "left")
-    for g in group:
-        joined = joined.drop(hot[g])
+    cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group]
+    joined = df.join(F.broadcast(hot), cond, "left").drop(*[f"_k_{g}" for g in group])
     is_hot = F.coalesce(F.col(HOT), F.lit(False))
     lead_col = F.col(order[0]).cast("long")
     return joined.withColumns(
@@ -61,11 +59,10 @@ def _seg_window(group: Sequence[str], order: Sequence) -> Window:
 
 def _carry_join(rows: DataFrame, carry: DataFrame, group: Sequence[str]) -> DataFrame:
     """Attach per-segment carries. Only hot groups have carries, so the right side stays small."""
-    cond = [rows[g].eqNullSafe(carry[g]) for g in group] + [rows[SEG] == carry[SEG]]
-    out = rows.join(carry, cond, "left")
-    for g in [*group, SEG]:
-        out = out.drop(carry[g])
-    return out
+    keys = [*group, SEG]
+    renamed = carry.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in carry.columns])
+    cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in keys]
+    return rows.join(renamed, cond, "left").drop(*[f"_k_{g}" for g in keys])
 
 
 def row_numbers(seg: DataFrame, group: Sequence[str], order: Sequence, out: str) -> DataFrame:
