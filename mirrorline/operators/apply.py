@@ -72,7 +72,7 @@ def upsert_by_key(
     """
     columns = base.columns
     latest = latest_per_key(changes.select(*set_order(columns, keys), *order, "row_kind"), keys, order)
-    untouched = base.join(latest.select(*keys), list(keys), "left_anti")
+    untouched = base.join(latest.select(*keys), list(keys), "left_anti").select(*columns)
     upserts = latest.where(F.col("row_kind") != F.lit(DELETE)).select(*columns)
     return untouched.unionByName(upserts)
 
@@ -86,7 +86,7 @@ def delete_by_key(
     """Remove base rows whose key's latest change is a DELETE."""
     latest = latest_per_key(changes.select(*keys, *order, "row_kind"), keys, order)
     deleted = latest.where(F.col("row_kind") == F.lit(DELETE)).select(*keys)
-    return base.join(deleted, list(keys), "left_anti")
+    return base.join(deleted, list(keys), "left_anti").select(*base.columns)
 
 
 def range_query(table: DataFrame, column: str, lo, hi) -> DataFrame:
