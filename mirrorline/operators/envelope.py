@@ -44,7 +44,10 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     envelope = F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
-    parsed = records.withColumn(ENVELOPE, envelope)
+    # The parse sits behind a one-element explode: filters on the parsed envelope cannot be
+    # pushed below it, so the optimizer never copies the parse into each filter condition and
+    # every value is parsed exactly once.
+    parsed = records.select("*", F.explode(F.array(envelope)).alias(ENVELOPE))
     payload = F.variant_get(F.col(ENVELOPE), "$.payload", "variant")
     before = F.variant_get(F.col(ENVELOPE), "$.payload.before", "variant")
     after = F.variant_get(F.col(ENVELOPE), "$.payload.after", "variant")

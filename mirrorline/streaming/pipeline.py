@@ -73,6 +73,7 @@ def start_pipeline(
     spec: TableSpec,
     trigger: dict | None = None,
     mode: str = "lenient",
+    day_spread: int = 4,
 ) -> list[StreamingQuery]:
     """Start the changelog and quarantine sinks of ``spec`` over the streaming ``source``.
 
@@ -82,8 +83,15 @@ def start_pipeline(
     ensure_table(spark, spec, changelog_columns(spec))
     changelog, quarantine = split_decoded(source, spec, mode)
     trig = trigger or DEFAULT_TRIGGER
+    deduped = changelog.dropDuplicates(list(POSITION))
+    if spec.partition_column:
+        # Each day's rows go to at most `day_spread` tasks, chosen by a hash of the key: a
+        # micro-batch writes at most `day_spread` files per day it touches, instead of one per
+        # day per task, and a day holding most of a batch is still written by several tasks.
+        salt = F.pmod(F.xxhash64(*[F.col(k) for k in spec.keys]), F.lit(day_spread))
+        deduped = deduped.repartition(F.col("day"), salt)
     writer = (
-        changelog.dropDuplicates(list(POSITION))
+        deduped
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path(spec, "changelog"))
