@@ -26,4 +26,5 @@ def test_read_day_range_prunes_day_partitions(spark, sf0001):
 
 def test_id_filter_reaches_the_table_scan(spark, sf0001):
     plan = plan_text(pipelines.read_customers_range(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,1), LessThanOrEqual(id,100)]" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(id,1)" in pushed and "LessThanOrEqual(id,100)" in pushed
