@@ -1,9 +1,13 @@
 """Bulk changes to a source table: serial-id inserts and ``UPDATE ... SET ... WHERE id BETWEEN``.
 
 Both stay parallel at any size. Serial ids come from per-batch counts and their running sums
-(one small summary row per batch), never from one global window over all rows. Range updates
-join each table row only with the distinct requested ranges that cover its id bucket, after
-reducing requests for the same column and range to the latest one.
+(one small summary row per batch), never from one global window over all rows.
+
+Matching rows to requested id ranges never pairs every row with every range. Requests for the
+same column and range are first reduced to the latest one. A narrow range (fewer than
+``NARROW_RANGE`` ids) is expanded to its ids and joined on the exact id, so a row meets only the
+ranges that contain it. A wide range is expanded to the id buckets it overlaps and joined on the
+bucket; only wide ranges, each covering many ids, meet a bucket's rows.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from pyspark.sql import functions as F
 
 from mirrorline.operators import ordered
 
-# Ids per bucket when matching id ranges to rows.
+# Ranges narrower than this are matched id by id; wider ones by buckets of ID_BUCKET ids.
+NARROW_RANGE = 1_024
 ID_BUCKET = 65_536
 
 
@@ -37,9 +42,27 @@ def _bucket(c: Column) -> Column:
 
 
 def _covering(ranges: DataFrame) -> DataFrame:
-    """One row per (range, id bucket it overlaps); ranges have non-null ``id_lo`` and ``id_hi``."""
+    """One row per (wide range, id bucket it overlaps); bounds are non-null."""
     buckets = F.sequence(_bucket(F.col("id_lo")), _bucket(F.col("id_hi")))
-    return ranges.where(F.col("id_lo") <= F.col("id_hi")).withColumn("_bucket", F.explode(buckets))
+    return ranges.withColumn("_bucket", F.explode(buckets))
+
+
+def _is_narrow() -> Column:
+    return (F.col("id_hi") - F.col("id_lo")) < F.lit(NARROW_RANGE)
+
+
+def match_ranges(ids: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Pairs of an id (column ``_id``) and a range (``id_lo <= _id <= id_hi``) that contains it."""
+    valid = ranges.where(F.col("id_lo") <= F.col("id_hi"))
+    narrow = valid.where(_is_narrow()).withColumn("_id", F.explode(F.sequence("id_lo", "id_hi")))
+    by_id = narrow.join(ids, "_id")
+    wide = _covering(valid.where(~_is_narrow()))
+    by_bucket = (
+        wide.join(ids.withColumn("_bucket", _bucket(F.col("_id"))), "_bucket")
+        .where(F.col("_id").between(F.col("id_lo"), F.col("id_hi")))
+        .drop("_bucket")
+    )
+    return by_id.unionByName(by_bucket)
 
 
 def update_where(
@@ -58,9 +81,7 @@ def update_where(
     winner = F.struct(F.col("set_value").alias("v"), order.alias("o"))
     ranged = requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull())
     latest_per_range = ranged.groupBy("column", "id_lo", "id_hi").agg(F.max_by(winner, order).alias("w"))
-    covering = _covering(latest_per_range)
-    rows = table.select(F.col(id_col).alias("_id"), _bucket(F.col(id_col)).alias("_bucket"))
-    matched = rows.join(covering, "_bucket").where(F.col("_id").between(F.col("id_lo"), F.col("id_hi")))
+    matched = match_ranges(table.select(F.col(id_col).alias("_id")), latest_per_range)
     per_row = matched.groupBy("_id").agg(
         *[
             F.max_by(F.when(F.col("column") == F.lit(c), F.col("w")), F.when(F.col("column") == F.lit(c), F.col("w.o"))).alias(c)
@@ -68,13 +89,16 @@ def update_where(
         ]
     )
     # Requests without bounds touch every row; the latest per column is at most one row each.
+    # Values travel as JSON text and are rebuilt against the exact struct type, so no time zone
+    # or Python type conversion touches them.
     everywhere = {
         r["column"]: r["w"]
         for r in requests.where(F.col("id_lo").isNull() & F.col("id_hi").isNull())
         .groupBy("column")
-        .agg(F.max_by(winner, order).alias("w"))
+        .agg(F.to_json(F.max_by(winner, order)).alias("w"))
         .collect()
     }
+    winner_type = requests.select(winner.alias("w")).schema["w"].dataType
     updated = table.join(per_row, table[id_col] == per_row["_id"], "left")
     out = []
     for c in table.columns:
@@ -83,10 +107,7 @@ def update_where(
             continue
         ranged_w = per_row[c]
         if c in everywhere:
-            g = everywhere[c]
-            order_type = requests.schema["_order"].dataType
-            g_order = F.struct(*[F.lit(v) for v in g["o"]]).cast(order_type)
-            global_w = F.struct(F.lit(g["v"]).cast("string").alias("v"), g_order.alias("o"))
+            global_w = F.from_json(F.lit(everywhere[c]), winner_type)
             best = F.when(ranged_w.isNull() | (ranged_w["o"] < global_w["o"]), global_w).otherwise(ranged_w)
         else:
             best = ranged_w
@@ -97,25 +118,32 @@ def update_where(
 def rows_affected(table: DataFrame, requests: DataFrame, id_col: str) -> DataFrame:
     """Rows each request matches: ids in ``[id_lo, id_hi]``, or every row when both are NULL.
 
-    Interior buckets of a range are counted from per-bucket totals; only its one or two edge
-    buckets are matched id by id, once per distinct range.
+    Counted once per distinct range. Narrow ranges count the ids they meet one by one; a wide
+    range sums per-bucket totals for the buckets it covers whole and meets ids only in its one or
+    two edge buckets.
     """
-    ids = table.select(F.col(id_col).alias("_id"), _bucket(F.col(id_col)).alias("_bucket"))
-    per_bucket = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    ranges = requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull()).select("id_lo", "id_hi").distinct()
-    covering = _covering(ranges)
-    edge = (F.col("_bucket") == _bucket(F.col("id_lo"))) | (F.col("_bucket") == _bucket(F.col("id_hi")))
-    interior = covering.where(~edge).join(per_bucket, "_bucket").groupBy("id_lo", "id_hi").agg(F.sum("_n").alias("_inner"))
+    ids = table.select(F.col(id_col).alias("_id"))
+    ranges = (
+        requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull())
+        .select("id_lo", "id_hi")
+        .distinct()
+        .where(F.col("id_lo") <= F.col("id_hi"))
+    )
+    narrow = ranges.where(_is_narrow()).withColumn("_id", F.explode(F.sequence("id_lo", "id_hi")))
+    narrow_counts = narrow.join(ids, "_id").groupBy("id_lo", "id_hi").agg(F.count(F.lit(1)).alias("_n"))
+    wide = _covering(ranges.where(~_is_narrow()))
+    whole = (F.col("_bucket") > _bucket(F.col("id_lo"))) & (F.col("_bucket") < _bucket(F.col("id_hi")))
+    per_bucket = ids.groupBy(_bucket(F.col("_id")).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    interior = wide.where(whole).join(per_bucket, "_bucket").groupBy("id_lo", "id_hi").agg(F.sum("_n").alias("_n"))
     edges = (
-        covering.where(edge)
-        .join(ids, "_bucket")
+        wide.where(~whole)
+        .join(ids.withColumn("_bucket", _bucket(F.col("_id"))), "_bucket")
         .where(F.col("_id").between(F.col("id_lo"), F.col("id_hi")))
         .groupBy("id_lo", "id_hi")
-        .agg(F.count(F.lit(1)).alias("_edge"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    per_range = ranges.join(interior, ["id_lo", "id_hi"], "left").join(edges, ["id_lo", "id_hi"], "left")
-    per_range = per_range.select(
-        "id_lo", "id_hi", (F.coalesce("_inner", F.lit(0)) + F.coalesce("_edge", F.lit(0))).alias("_matched")
+    per_range = narrow_counts.unionByName(interior).unionByName(edges).groupBy("id_lo", "id_hi").agg(
+        F.sum("_n").alias("_matched")
     )
     total = table.count()  # one scalar: rows matched by a request without bounds
     with_counts = requests.join(per_range, ["id_lo", "id_hi"], "left")
@@ -124,4 +152,3 @@ def rows_affected(table: DataFrame, requests: DataFrame, id_col: str) -> DataFra
         "request_id",
         F.when(everything, F.lit(total)).otherwise(F.coalesce("_matched", F.lit(0))).cast("bigint").alias("rows_affected"),
     )
-
