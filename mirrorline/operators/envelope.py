@@ -30,6 +30,18 @@ ENVELOPE = "_envelope"
 IMAGE = "_image"
 
 
+def with_parsed_json(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the binary ``column`` parsed as UTF-8 JSON into a VARIANT (NULL if invalid).
+
+    The parse sits behind a one-element explode: filters on the parsed value cannot be pushed
+    below it, so the optimizer never copies the parse into each filter condition and every value
+    is parsed exactly once.
+    """
+    raw = F.col(column)
+    parsed = F.when(F.is_valid_utf8(raw), F.try_parse_json(raw.cast("string")))
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def drop_tombstones(records: DataFrame) -> DataFrame:
     """Remove tombstones (null ``value``). A zero-length value is not a tombstone and stays."""
     return records.where(F.col("value").isNotNull())
@@ -42,12 +54,7 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     an object member ``payload``), ``op`` (``payload.op`` as text), ``has_before``, ``has_after`` and
     ``source_ts_ms``.
     """
-    value = F.col("value")
-    envelope = F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
-    # The parse sits behind a one-element explode: filters on the parsed envelope cannot be
-    # pushed below it, so the optimizer never copies the parse into each filter condition and
-    # every value is parsed exactly once.
-    parsed = records.select("*", F.explode(F.array(envelope)).alias(ENVELOPE))
+    parsed = with_parsed_json(records, "value", ENVELOPE)
     payload = F.variant_get(F.col(ENVELOPE), "$.payload", "variant")
     before = F.variant_get(F.col(ENVELOPE), "$.payload.before", "variant")
     after = F.variant_get(F.col(ENVELOPE), "$.payload.after", "variant")

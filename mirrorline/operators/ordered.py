@@ -58,11 +58,20 @@ def _seg_window(group: Sequence[str], order: Sequence) -> Window:
 
 
 def _carry_join(rows: DataFrame, carry: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Attach per-segment carries. Only hot groups have carries, so the right side stays small."""
+    """Attach per-segment carries to the rows of hot groups; other rows get NULL carries.
+
+    Only rows of hot groups meet the join; the rest bypass it. Both branches read the same
+    window output, whose shuffle Spark reuses.
+    """
     keys = [*group, SEG]
+    values = [c for c in carry.columns if c not in keys]
     renamed = carry.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in carry.columns])
     cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in keys]
-    return rows.join(renamed, cond, "left").drop(*[f"_k_{g}" for g in keys])
+    hot = rows.where(F.col(HOT)).join(renamed, cond, "left").drop(*[f"_k_{g}" for g in keys])
+    cold = rows.where(~F.col(HOT)).withColumns(
+        {c: F.lit(None).cast(carry.schema[c].dataType) for c in values}
+    )
+    return hot.unionByName(cold)
 
 
 def row_numbers(seg: DataFrame, group: Sequence[str], order: Sequence, out: str) -> DataFrame:

@@ -81,11 +81,10 @@ def published_diff(spark: SparkSession, folder: str) -> DataFrame:
 def encode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Diff events published as keyed JSON change records, then parsed back one row per record."""
     recs = published_diff(spark, folder)
-    parsed = env.project_row_image(env.parse_envelope(recs))
-    key_json = F.try_parse_json(F.col("key").cast("string"))
+    parsed = env.with_parsed_json(env.project_row_image(env.parse_envelope(recs)), "key", "_key")
     fields = env.raw_image_fields(parsed)
     return parsed.select(
-        coerce.json_number(coerce.field(key_json, "id"), "bigint").alias("id"),
+        coerce.json_number(coerce.field(F.col("_key"), "id"), "bigint").alias("id"),
         F.col("value").isNull().alias("is_tombstone"),
         "op",
         F.when(F.col("value").isNotNull(), fields[1]).alias("image_name"),

@@ -282,9 +282,8 @@ FROM projected WHERE date_of_joining_days IS NOT NULL AND updated_at_micros IS N
 def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose message key names another id than the row image they carry."""
     parsed = _parsed(spark, folder).where(F.col("payload_ok") & F.col("op").isin(*env.OP_ROW_KINDS))
-    projected = env.project_row_image(parsed).where(~F.col("image_null"))
-    key_json = F.when(F.is_valid_utf8("key"), F.try_parse_json(F.col("key").cast("string")))
-    key_id = coerce.json_number(coerce.field(key_json, "id"), "bigint")
+    projected = env.with_parsed_json(env.project_row_image(parsed).where(~F.col("image_null")), "key", "_key")
+    key_id = coerce.json_number(coerce.field(F.col("_key"), "id"), "bigint")
     image_id = coerce.json_number(coerce.field(F.col(env.IMAGE), "id"), "bigint")
     out = projected.select(*POSITION, key_id.alias("key_id"), image_id.alias("image_id"))
     out = out.where(~(F.col("key_id").isNotNull() & F.col("image_id").isNotNull() & (F.col("key_id") == F.col("image_id"))))
