@@ -1,8 +1,8 @@
 """Applying a changelog to a keyed table: latest change per key, upserts and deletes.
 
-The last change to arrive wins. Arrival order is the record position: offset within a topic
-partition, ties broken by topic and then partition; callers may pass another order. Nothing is
-ever ordered by ``updated_at`` or by broker time.
+The last change to arrive wins: the larger offset within the key's topic partition, and when a
+key value occurs in several topic partitions, the larger topic, then partition. Callers may pass
+another order. Nothing is ever ordered by ``updated_at`` or by broker time.
 
 ``latest_per_key`` is a grouped ``max_by``. Spark computes it in two phases: each map task keeps
 one row per key before the shuffle, so a key holding a third of all changes still sends only one
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.spec import ARRIVAL_ORDER, DELETE
+from mirrorline.spec import DELETE, LATEST_ORDER
 
 _WINNER = "_winner"
 
@@ -24,7 +24,7 @@ _WINNER = "_winner"
 def latest_per_key(
     changes: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = LATEST_ORDER,
 ) -> DataFrame:
     """For every key value, the change latest in ``order``; deletes and late arrivals included.
 
@@ -43,7 +43,7 @@ def current_state(
     changes: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = LATEST_ORDER,
 ) -> DataFrame:
     """The table a changelog describes: the latest change per key, without DELETE winners.
 
@@ -62,7 +62,7 @@ def upsert_by_key(
     base: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = LATEST_ORDER,
 ) -> DataFrame:
     """Apply changes to a table by equality key: the latest change per key decides.
 
@@ -81,7 +81,7 @@ def delete_by_key(
     base: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = LATEST_ORDER,
 ) -> DataFrame:
     """Remove base rows whose key's latest change is a DELETE."""
     latest = latest_per_key(changes.select(*keys, *order, "row_kind"), keys, order)

@@ -24,7 +24,15 @@ from mirrorline.sources import read_change_stream, table_path
 from mirrorline.spec import CUSTOMERS, POSITION, TableSpec
 from mirrorline.streaming import monitors
 from mirrorline.streaming.merge_sink import merge_batch, read_merged
-from mirrorline.streaming.pipeline import CATCH_UP_TRIGGER, await_all, read_changelog, read_table, run_pipeline, split_decoded
+from mirrorline.streaming.pipeline import (
+    CATCH_UP_TRIGGER,
+    await_all,
+    read_changelog,
+    read_quarantine,
+    read_table,
+    run_pipeline,
+    split_decoded,
+)
 
 _PROCESS_RUN = uuid.uuid4().hex[:12]
 COLUMNS = CUSTOMERS.columns
@@ -246,3 +254,21 @@ SELECT topic, "partition", count(*) AS deliveries, count(DISTINCT "offset") AS r
        min("offset") AS min_offset, max("offset") AS max_offset
 FROM change_records GROUP BY ALL
 """
+
+
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """What the pipeline quarantined instead of stopping: records per topic and reason.
+
+    Reads back the quarantine the change pipeline wrote beside the customers table; each
+    undecodable record is kept there once, with its position, broker time, reason and raw bytes.
+    """
+    quarantined = read_quarantine(spark, synced_table(spark, folder))
+    return quarantined.groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+
+
+QUARANTINE_BY_REASON_SQL = with_ctes(PARSED_CTE) + """
+SELECT topic, reason, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -9,9 +9,9 @@ from mirrorline.functions.temporal import truncate_to_millis
 from mirrorline.operators import envelope as env
 from mirrorline.operators.apply import current_state, latest_per_key, upsert_by_key
 from mirrorline.operators.offsets import current_commits, with_commit
-from mirrorline.plans.common import decoded, table, with_ctes
+from mirrorline.plans.common import decoded, records, table, with_ctes
 from mirrorline.plans.decoding import DECODED_LENIENT_CTE, DECODED_STRICT_CTE, PARSED_CTE
-from mirrorline.spec import ARRIVAL_ORDER, CUSTOMER_IMAGE, DELETE, POSITION
+from mirrorline.spec import CUSTOMER_IMAGE, DELETE, LATEST_ORDER, POSITION
 
 COLUMNS = [f.name for f in CUSTOMER_IMAGE]
 KEY = ("id", "updated_at")
@@ -20,8 +20,8 @@ STATE_AS_OF_MS = 1794700800000
 AUDIT_GROUP = "crm-audit-export"
 SINK_GROUP = "crm-lake-sink"
 
-# DuckDB: row order of arrival; the latest change sorts first.
-LATEST_FIRST = 'ORDER BY "offset" DESC, topic DESC, "partition" DESC'
+# DuckDB: the latest change of a key sorts first.
+LATEST_FIRST = 'ORDER BY topic DESC, "partition" DESC, "offset" DESC'
 
 
 def _changes(spark: SparkSession, folder: str, mode: str = "lenient", keep=()) -> DataFrame:
@@ -59,7 +59,7 @@ SELECT id, name, date_of_joining, updated_at, address FROM current_rows WHERE ro
 def deleted_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ids whose latest change is a DELETE, with that delete's position and whether a row existed."""
     changes = _changes(spark, folder)
-    winner = F.max_by(F.struct("row_kind", *POSITION), F.struct(*ARRIVAL_ORDER))
+    winner = F.max_by(F.struct("row_kind", *POSITION), F.struct(*LATEST_ORDER))
     had_row = F.max((F.col("row_kind") != F.lit(DELETE)).cast("int")) == 1
     per_id = changes.groupBy("id").agg(winner.alias("w"), had_row.alias("had_row"))
     return per_id.where(F.col("w.row_kind") == F.lit(DELETE)).select(
@@ -115,7 +115,7 @@ CDC_STATE_AT_COMMIT_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE, COMMITS_CTE
   JOIN commits c ON c.group_id = '{SINK_GROUP}' AND c.topic = d.topic AND c."partition" = d."partition"
   WHERE d."offset" < c.committed_offset
   QUALIFY row_number() OVER (PARTITION BY d.id, d.updated_at
-                             ORDER BY d."offset" DESC, d.topic DESC, d."partition" DESC) = 1
+                             ORDER BY d.topic DESC, d."partition" DESC, d."offset" DESC) = 1
 )
 SELECT id, name, date_of_joining, updated_at, address FROM current_rows WHERE row_kind <> 'DELETE'
 """
@@ -135,7 +135,7 @@ SELECT d.id, d.row_kind, d."offset", d.name, d.date_of_joining, d.updated_at, d.
 FROM decoded d
 LEFT JOIN commits c ON c.group_id = '{AUDIT_GROUP}' AND c.topic = d.topic AND c."partition" = d."partition"
 WHERE c.committed_offset IS NULL OR d."offset" >= c.committed_offset
-QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY d."offset" DESC, d.topic DESC, d."partition" DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY d.topic DESC, d."partition" DESC, d."offset" DESC) = 1
 """
 
 
@@ -220,7 +220,7 @@ FROM cmp WHERE no_m OR no_d OR cols <> ''
 
 def millisecond_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """(id, updated_at) keys that two or more distinct microsecond values collapsed into."""
-    parsed = env.with_reject_reason(env.parse_envelope(env.drop_tombstones(table(spark, folder, "change_records"))))
+    parsed = env.with_reject_reason(env.parse_envelope(env.drop_tombstones(records(spark, folder))))
     projected = env.project_row_image(parsed.where(F.col("reason").isNull()))
     raw_micros = env.raw_image_fields(projected)[3]
     lenient = env.decode_image(CUSTOMER_IMAGE, "lenient")

@@ -23,9 +23,22 @@ KAFKA_DEFAULTS = {
 }
 
 
-def read_change_records(spark: SparkSession, folder: str, name: str = "change_records") -> DataFrame:
-    """Change records stored as Parquet, as a batch DataFrame."""
-    return spark.read.schema(CHANGE_RECORD_SCHEMA).parquet(table_path(folder, name))
+def read_change_records(
+    spark: SparkSession, folder: str, name: str = "change_records", min_partitions: int | None = None
+) -> DataFrame:
+    """Change records stored as Parquet, as a batch DataFrame.
+
+    Parsing JSON is the costly step of every job over change records, and a Parquet scan splits
+    no finer than its row groups. When the scan yields fewer partitions than ``min_partitions``
+    (the session's default parallelism), the records are spread over that many partitions
+    first. Large inputs split into far more partitions than there are cores and are read as
+    they are.
+    """
+    records = spark.read.schema(CHANGE_RECORD_SCHEMA).parquet(table_path(folder, name))
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < wanted:
+        records = records.repartition(wanted)
+    return records
 
 
 def stream_path(path: str) -> str:

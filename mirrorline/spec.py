@@ -45,9 +45,13 @@ CUSTOMER_IMAGE: tuple[ImageField, ...] = (
     ImageField("address", "string"),
 )
 
-# Column order of a record position; arrival order compares offset first, then topic, then partition.
+# Column order of a record position.
 POSITION = ("topic", "partition", "offset")
+# Arrival order of a sequence: offset first, ties broken by topic, then partition.
 ARRIVAL_ORDER = ("offset", "topic", "partition")
+# Which change of a key is the latest: offsets compare only within one topic partition, so when a
+# key value occurs in several, the larger topic, then the larger partition, wins.
+LATEST_ORDER = ("topic", "partition", "offset")
 
 # Row kinds of a decoded changelog.
 INSERT, UPDATE_AFTER, DELETE = "INSERT", "UPDATE_AFTER", "DELETE"

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 
 from mirrorline.operators.apply import latest_per_key
 from mirrorline.session import ensure_checkpoint_dir
-from mirrorline.spec import ARRIVAL_ORDER, DELETE, POSITION
+from mirrorline.spec import DELETE, LATEST_ORDER, POSITION
 
 BUCKET = "bucket"
 
@@ -63,14 +63,14 @@ def merge_batch(
     spark = changes.sparkSession
     ensure_checkpoint_dir(spark)
     stored_cols = [*POSITION, "row_kind", *columns]
-    batch = latest_per_key(changes.select(*stored_cols), keys, ARRIVAL_ORDER).withColumn(BUCKET, _bucket(keys, buckets))
+    batch = latest_per_key(changes.select(*stored_cols), keys, LATEST_ORDER).withColumn(BUCKET, _bucket(keys, buckets))
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]  # at most `buckets` values
     if not touched:
         return
     stored = _read_stored(spark, path)
     if stored is not None:
         stored = stored.where(F.col(BUCKET).isin(touched)).select(*stored_cols, BUCKET)
-        merged = latest_per_key(stored.unionByName(batch), [*keys, BUCKET], ARRIVAL_ORDER)
+        merged = latest_per_key(stored.unionByName(batch), [*keys, BUCKET], LATEST_ORDER)
     else:
         merged = batch
     # The merged buckets are materialized in the shared checkpoint folder before their old files

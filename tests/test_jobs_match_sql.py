@@ -65,6 +65,7 @@ JOBS = [
     (pipelines, "dedupe_change_stream"),
     (pipelines, "changes_per_hour"),
     (pipelines, "read_change_stream_counts"),
+    (pipelines, "quarantine_by_reason"),
 ]
 
 
