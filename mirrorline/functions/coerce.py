@@ -5,10 +5,10 @@ cases apart: SQL NULL when the field is absent, a variant null when it is JSON `
 value otherwise. ``schema_of_variant`` names the JSON type of a value.
 
 Two readings exist. The *strict* one returns a value only when the JSON type is the declared one.
-The *lenient* one follows a widely used JSON tree library's ``asInt`` / ``asLong`` / ``asText``
-conventions, which the decoder this project replaces applied: numbers and numeric strings become
-numbers, anything else becomes 0; a JSON null becomes the text ``'null'``, an absent field ``''``,
-and objects or arrays ``''``.
+The *lenient* one follows the ``asInt`` / ``asLong`` / ``asText`` conventions of Jackson's JSON
+tree, which Java change-event decoders commonly use: numbers and numeric strings become numbers,
+anything else becomes 0; a JSON null becomes the text ``'null'``, an absent field ``''``, and
+objects or arrays ``''``.
 """
 
 from __future__ import annotations

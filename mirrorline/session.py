@@ -21,6 +21,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 

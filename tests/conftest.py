@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from mirrorline.session import configure
+
 
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
@@ -28,7 +30,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
     )
-    session = builder.getOrCreate()
+    session = configure(builder).getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mirrorline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
