@@ -30,10 +30,10 @@ def insert_rows(base: DataFrame, rows: DataFrame, id_col: str, order: Sequence[s
     An empty ``rows`` changes nothing. ``order[0]`` is the batch column: rows are numbered
     within a batch and the batches' sizes are summed in batch order.
     """
-    start = base.agg(F.max(id_col)).first()[0] or 0  # one scalar: the current largest id
+    start = F.coalesce(base.select(F.max(id_col)).scalar(), F.lit(0))  # the current largest id
     seg = rows.withColumns({ordered.HOT: F.lit(True), ordered.SEG: F.col(order[0]).cast("long")})
     numbered = ordered.row_numbers(seg, [], list(order), "_k")
-    inserted = numbered.withColumn(id_col, (F.lit(start) + F.col("_k")).cast(base.schema[id_col].dataType))
+    inserted = numbered.withColumn(id_col, (start + F.col("_k")).cast(base.schema[id_col].dataType))
     return base.unionByName(inserted.select(*base.columns))
 
 
@@ -88,17 +88,11 @@ def update_where(
             for c in converters
         ]
     )
-    # Requests without bounds touch every row; the latest per column is at most one row each.
-    # Values travel as JSON text and are rebuilt against the exact struct type, so no time zone
-    # or Python type conversion touches them.
+    # Requests without bounds touch every row: per column, their latest is one scalar subquery.
+    unbounded = requests.where(F.col("id_lo").isNull() & F.col("id_hi").isNull())
     everywhere = {
-        r["column"]: r["w"]
-        for r in requests.where(F.col("id_lo").isNull() & F.col("id_hi").isNull())
-        .groupBy("column")
-        .agg(F.to_json(F.max_by(winner, order)).alias("w"))
-        .collect()
+        c: unbounded.where(F.col("column") == F.lit(c)).select(F.max_by(winner, order)).scalar() for c in converters
     }
-    winner_type = requests.select(winner.alias("w")).schema["w"].dataType
     updated = table.join(per_row, table[id_col] == per_row["_id"], "left")
     out = []
     for c in table.columns:
@@ -106,11 +100,8 @@ def update_where(
             out.append(F.col(c) if c != id_col else table[id_col])
             continue
         ranged_w = per_row[c]
-        if c in everywhere:
-            global_w = F.from_json(F.lit(everywhere[c]), winner_type)
-            best = F.when(ranged_w.isNull() | (ranged_w["o"] < global_w["o"]), global_w).otherwise(ranged_w)
-        else:
-            best = ranged_w
+        global_w = everywhere[c]
+        best = F.when(ranged_w.isNull() | (ranged_w["o"] < global_w["o"]), global_w).otherwise(ranged_w)
         out.append(F.when(best.isNull(), table[c]).otherwise(converters[c](best["v"])).alias(c))
     return updated.select(*out)
 
@@ -145,10 +136,10 @@ def rows_affected(table: DataFrame, requests: DataFrame, id_col: str) -> DataFra
     per_range = narrow_counts.unionByName(interior).unionByName(edges).groupBy("id_lo", "id_hi").agg(
         F.sum("_n").alias("_matched")
     )
-    total = table.count()  # one scalar: rows matched by a request without bounds
+    total = table.select(F.count(F.lit(1))).scalar()  # rows matched by a request without bounds
     with_counts = requests.join(per_range, ["id_lo", "id_hi"], "left")
     everything = F.col("id_lo").isNull() & F.col("id_hi").isNull()
     return with_counts.select(
         "request_id",
-        F.when(everything, F.lit(total)).otherwise(F.coalesce("_matched", F.lit(0))).cast("bigint").alias("rows_affected"),
+        F.when(everything, total).otherwise(F.coalesce("_matched", F.lit(0))).cast("bigint").alias("rows_affected"),
     )

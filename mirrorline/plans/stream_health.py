@@ -151,8 +151,8 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Records each consumer group has yet to read, and partitions it never committed, per topic.
 
     Per-partition totals and per-commit counts are aggregates. Every group gets a row for every
-    topic, so the (group, topic) grid is the product of two dimension tables, the distinct
-    consumer groups and the per-topic totals; no data rows take part in it.
+    topic: the set of consumer groups is computed once, as a scalar subquery, and exploded on
+    each per-topic row. Its size is the number of consumer groups.
     """
     positions = records(spark, folder).select("topic", "partition", "offset").distinct()
     per_partition = positions.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"))
@@ -166,8 +166,8 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("read").alias("read"), F.count(F.lit(1)).alias("committed_partitions")
     )
     per_topic = per_partition.groupBy("topic").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("partitions"))
-    groups = table(spark, folder, "consumer_offsets").select("group_id").distinct()
-    grid = groups.crossJoin(per_topic)
+    groups = table(spark, folder, "consumer_offsets").select(F.array_sort(F.collect_set("group_id"))).scalar()
+    grid = per_topic.withColumn("group_id", F.explode(groups))
     out = grid.join(per_group_topic, ["group_id", "topic"], "left")
     return out.select(
         "group_id",
