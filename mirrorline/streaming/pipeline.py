@@ -74,16 +74,19 @@ def start_pipeline(
     trigger: dict | None = None,
     mode: str = "lenient",
     day_spread: int = 4,
+    dedupe: bool = True,
 ) -> list[StreamingQuery]:
     """Start the changelog and quarantine sinks of ``spec`` over the streaming ``source``.
 
-    Creates the namespace and table if absent. Repeated deliveries of a position are dropped with
-    streaming state kept in the checkpoint, so a copy arriving after a restart is dropped too.
+    Creates the namespace and table if absent. With ``dedupe``, repeated deliveries of a position
+    are dropped with streaming state kept in the checkpoint, so a copy arriving after a restart is
+    dropped too. That state holds every position seen; a Kafka source reads each offset once per
+    checkpoint, so with Kafka ``dedupe=False`` gives the same changelog without the state.
     """
     ensure_table(spark, spec, changelog_columns(spec))
     changelog, quarantine = split_decoded(source, spec, mode)
     trig = trigger or DEFAULT_TRIGGER
-    deduped = changelog.dropDuplicates(list(POSITION))
+    deduped = changelog.dropDuplicates(list(POSITION)) if dedupe else changelog
     if spec.partition_column:
         # Each day's rows go to at most `day_spread` tasks, chosen by a hash of the key: a
         # micro-batch writes at most `day_spread` files per day it touches, instead of one per
@@ -100,7 +103,7 @@ def start_pipeline(
         writer = writer.partitionBy("day")
     q_changes = writer.trigger(**trig).start(spec.location)
     q_bad = (
-        quarantine.dropDuplicates(list(POSITION))
+        (quarantine.dropDuplicates(list(POSITION)) if dedupe else quarantine)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path(spec, "quarantine"))
@@ -125,6 +128,7 @@ def run_pipeline(
     spec: TableSpec,
     trigger: dict | None = None,
     mode: str = "lenient",
+    dedupe: bool = True,
 ) -> list[StreamingQuery]:
     """Run the pipeline; with a catch-up trigger, return once everything available is committed.
 
@@ -135,7 +139,7 @@ def run_pipeline(
         lock = _locks.setdefault(spec.location, threading.Lock())
     trig = trigger or DEFAULT_TRIGGER
     with lock:
-        queries = start_pipeline(spark, source, spec, trig, mode)
+        queries = start_pipeline(spark, source, spec, trig, mode, dedupe=dedupe)
         if trig.get("availableNow") or trig.get("once"):
             await_all(queries)
     return queries
