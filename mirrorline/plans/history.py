@@ -138,9 +138,9 @@ def version_history_by_id(spark: SparkSession, folder: str) -> DataFrame:
     rows = _lenient_rows(spark, folder, {"ts_ms": F.col("source_ts_ms")})
     seg = ordered.mark_segments(rows, ["id"], list(ARRIVAL_ORDER), MAX_GROUP_ROWS)
     with_next = ordered.neighbour_values(seg, ["id"], list(ARRIVAL_ORDER), ["ts_ms"], "next", direction="next")
-    versions = ordered.strip_segments(with_next).where(F.col("row_kind") != F.lit(DELETE))
-    seg2 = ordered.mark_segments(versions, ["id"], list(ARRIVAL_ORDER), MAX_GROUP_ROWS)
-    numbered = ordered.row_numbers(seg2, ["id"], list(ARRIVAL_ORDER), "version")
+    # Segments stay valid for a subset of a group's rows, so numbering reuses them.
+    versions = with_next.where(F.col("row_kind") != F.lit(DELETE))
+    numbered = ordered.row_numbers(versions, ["id"], list(ARRIVAL_ORDER), "version")
     return numbered.select(
         "id",
         "version",

@@ -95,3 +95,21 @@ ODD_JOBS = [
 @pytest.mark.parametrize("module,name", ODD_JOBS, ids=[n for _, n in ODD_JOBS])
 def test_job_matches_sql_on_odd_tables(spark, odd, module, name):
     assert_same(getattr(module, name)(spark, odd), odd, getattr(module, name.upper() + "_SQL"))
+
+
+SPLIT_JOBS = [
+    (history, "audit_trail_for_id"),
+    (history, "noop_updates"),
+    (history, "ineffective_deletes"),
+    (history, "version_history_by_id"),
+    (stream_health, "late_records"),
+    (stream_health, "tombstone_pairing"),
+]
+
+
+@pytest.mark.parametrize("module,name", SPLIT_JOBS, ids=[n for _, n in SPLIT_JOBS])
+def test_job_matches_sql_with_every_group_split(spark, sf001, monkeypatch, module, name):
+    # Bounds this small make most ids and every topic partition hot, so the split path runs.
+    monkeypatch.setattr(history, "MAX_GROUP_ROWS", 3)
+    monkeypatch.setattr(stream_health, "MAX_PARTITION_ROWS", 40)
+    assert_same(getattr(module, name)(spark, sf001), sf001, getattr(module, name.upper() + "_SQL"))
