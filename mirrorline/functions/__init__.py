@@ -1,6 +1,7 @@
 """Scalar column functions: epoch conversions and JSON value coercion."""
 
 from mirrorline.functions.coerce import (
+    coerce_lenient,
     json_kind,
     json_number,
     json_text,
@@ -16,6 +17,7 @@ from mirrorline.functions.temporal import (
 )
 
 __all__ = [
+    "coerce_lenient",
     "date_to_epoch_days",
     "epoch_days_to_date",
     "epoch_micros_to_timestamp",

@@ -80,3 +80,16 @@ def value_case(value: Column, numeric: bool) -> Column:
     if numeric:
         case = case.when(is_json_string(value), F.lit("numeric_string"))
     return case
+
+
+def coerce_lenient(value: Column, kind: str) -> Column:
+    """Lenient reading of a VARIANT as ``kind``: 'int', 'long' or 'string' (see module notes)."""
+    if kind == "string":
+        return lenient_text(value)
+    if kind == "int":
+        number = lenient_number(value, "bigint")
+        in_range = (number >= F.lit(-(2**31))) & (number <= F.lit(2**31 - 1))
+        return F.coalesce(F.when(in_range, number.cast("int")), F.lit(0))
+    if kind == "long":
+        return lenient_number(value, "bigint")
+    raise ValueError(f"kind must be 'int', 'long' or 'string', not {kind!r}")

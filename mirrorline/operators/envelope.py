@@ -173,14 +173,10 @@ def _decode_field(f: ImageField, mode: str) -> Column:
 
 def _narrow_to_int(number: Column, mode: str) -> Column:
     # An int field keeps the number when it fits; otherwise it falls back to the default (or NULL).
-    as_int = F.when(is_int_range(number), number.cast("int"))
+    as_int = F.when((number >= F.lit(-(2**31))) & (number <= F.lit(2**31 - 1)), number.cast("int"))
     return F.coalesce(as_int, F.lit(0)) if mode == "lenient" else as_int
 
 
-def is_int_range(number: Column) -> Column:
-    return (number >= F.lit(-(2**31))) & (number <= F.lit(2**31 - 1))
-
-
 def decode_image(image: Sequence[ImageField], mode: str) -> list[Column]:
     """Typed image columns. Lenient mode fills defaults (0, '', 'null', 1970-01-01); strict keeps NULL.
 

@@ -40,7 +40,6 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     try:
-        os.environ.setdefault("TZ", "UTC")
         rows = df.collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
