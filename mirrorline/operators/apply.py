@@ -4,9 +4,9 @@ The last change to arrive wins: the larger offset within the key's topic partiti
 key value occurs in several topic partitions, the larger topic, then partition. Callers may pass
 another order. Nothing is ever ordered by ``updated_at`` or by broker time.
 
-``latest_per_key`` is a grouped ``max_by``. Spark computes it in two phases: each map task keeps
-one row per key before the shuffle, so a key holding a third of all changes still sends only one
-row per task across the network, and the reduce side merges those few rows.
+``latest_per_key`` is a grouped maximum of (order, values). Spark computes it in two phases:
+each map task keeps one row per key before the shuffle, so a key holding a third of all changes
+still sends only one row per task across the network, and the reduce side merges those few rows.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ def latest_per_key(
     day-partitioned changelog.
     """
     keys = list(keys)
-    values = [c for c in changes.columns if c not in keys]
-    grouped = changes.groupBy(*keys)
-    winner = grouped.agg(F.max_by(F.struct(*values), F.struct(*order)).alias(_WINNER))
+    values = [c for c in changes.columns if c not in keys and c not in order]
+    # One struct, order columns first: its maximum is the latest change, and every column is
+    # carried once through the shuffle. Fields after the order only break ties between copies.
+    winner = changes.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias(_WINNER))
     return winner.select(*keys, f"{_WINNER}.*").select(*changes.columns)
 
 

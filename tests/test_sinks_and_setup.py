@@ -41,5 +41,5 @@ def test_table_setup_twice_changes_nothing(spark, sf0001):
 
 def test_created_table_has_requested_columns(spark, sf0001):
     setup.table_setup(spark, sf0001)
-    cols = {c.name: c.dataType for c in spark.catalog.listColumns("customers_eu", "crm_mirror")}
+    cols = {c.name: c.dataType for c in spark.catalog.listColumns("crm_mirror.customers_eu")}
     assert cols["updated_at"] == "timestamp_ntz" and cols["day"] == "date"
