@@ -16,7 +16,7 @@ def test_decoding_runs_without_python_workers(spark, sf0001):
 
 def test_latest_change_reduces_before_the_shuffle(spark, sf0001):
     plan = plan_text(state.latest_change_per_key(spark, sf0001))
-    assert "partial_max_by" in plan
+    assert "partial_max(struct(" in plan
 
 
 def test_read_day_range_prunes_day_partitions(spark, sf0001):
