@@ -22,7 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirrorline.operators.apply import current_state
 from mirrorline.operators.catalog import ensure_table
-from mirrorline.operators.envelope import classify_op, decode_image, project_row_image, validate_changes
+from mirrorline.operators.envelope import (
+    classify_op,
+    decode_image,
+    project_row_image,
+    require_columns,
+    validate_changes,
+)
 from mirrorline.spec import POSITION, TableSpec
 
 # Production cadence: progress is committed every 120 seconds.
@@ -48,15 +54,26 @@ def split_decoded(records: DataFrame, spec: TableSpec, mode: str = "lenient") ->
     """Decode a batch or streaming DataFrame of change records.
 
     Returns ``(changelog, quarantine)``: changelog rows of decodable records, and the position,
-    broker time, reason, key and value of every undecodable one. Tombstones appear in neither.
+    broker time, reason, key and value of every record kept out. Undecodable records are kept
+    out; in strict mode, so are rows that leave a required column NULL (a DELETE only needs its
+    key columns), with reason ``required:<columns>``. Tombstones appear in neither.
     """
     flagged = validate_changes(records, on_error="flag")
+    raw = [*POSITION, "timestamp", "key", "value"]
     good = project_row_image(flagged.where(F.col("reason").isNull()), spec.image)
-    changelog = good.select(*POSITION, classify_op(F.col("op")).alias("row_kind"), *decode_image(spec.image, mode))
+    decoded = good.select(*raw, classify_op(F.col("op")).alias("row_kind"), *decode_image(spec.image, mode))
+    undecodable = flagged.where(F.col("reason").isNotNull()).select(*POSITION, "timestamp", "reason", "key", "value")
+    if mode == "strict":
+        checked = require_columns(decoded, spec.required_columns, spec.keys, on_error="flag")
+        violating = checked.where(F.col("null_columns").isNotNull()).select(
+            *POSITION, "timestamp", F.concat(F.lit("required:"), F.col("null_columns")).alias("reason"), "key", "value"
+        )
+        decoded = checked.where(F.col("null_columns").isNull())
+        undecodable = undecodable.unionByName(violating)
+    changelog = decoded.select(*POSITION, "row_kind", *spec.columns)
     if spec.partition_column:
         changelog = changelog.withColumn("day", F.to_date(F.col(spec.partition_column)))
-    quarantine = flagged.where(F.col("reason").isNotNull()).select(*POSITION, "timestamp", "reason", "key", "value")
-    return changelog, quarantine
+    return changelog, undecodable
 
 
 def quarantine_path(spec: TableSpec) -> str:

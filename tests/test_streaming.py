@@ -39,3 +39,22 @@ def test_pipeline_across_batches_restart_and_replay(spark, sf0001):
     assert log.count() == log.select("topic", "partition", "offset").distinct().count()
     rejected = validate_changes(records, on_error="flag").where("reason is not null")
     assert read_quarantine(spark, spec).count() == rejected.select("topic", "partition", "offset").distinct().count()
+
+
+def test_strict_pipeline_keeps_rows_missing_required_values_out(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from mirrorline.operators.envelope import require_columns
+
+    records = read_change_records(spark, sf0001)
+    spec = CUSTOMERS.with_location(tempfile.mkdtemp(prefix="mirrorline-strict-") + "/customers")
+    run_pipeline(spark, read_change_stream(spark, "parquet", paths=[os.path.join(sf0001, "change_records.parquet")]), spec, CATCH_UP_TRIGGER, mode="strict")
+    log = read_changelog(spark, spec)
+    for c in ("id", "updated_at"):
+        assert log.where(F.col(c).isNull()).count() == 0
+    assert log.where((F.col("row_kind") != "DELETE") & F.col("name").isNull()).count() == 0
+    strict = decode_changes(records, mode="strict").dropDuplicates(["topic", "partition", "offset"])
+    violating = require_columns(strict, spec.columns, spec.keys).where("null_columns is not null")
+    quarantined = read_quarantine(spark, spec).where(F.col("reason").startswith("required:"))
+    assert quarantined.count() == violating.count() > 0
+    assert log.count() + quarantined.count() == strict.count()
