@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from mirrorline.plans import decoding, pipelines, state
 
 
@@ -28,3 +30,22 @@ def test_id_filter_reaches_the_table_scan(spark, sf0001):
     plan = plan_text(pipelines.read_customers_range(spark, sf0001))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "GreaterThanOrEqual(id,1)" in pushed and "LessThanOrEqual(id,100)" in pushed
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window specs whose first item is a sort key, that is, windows with no partition columns."""
+    firsts = re.findall(r"windowspecdefinition\(([^,)]*)", plan)
+    return [f for f in firsts if " ASC NULLS" in f or " DESC NULLS" in f]
+
+
+def test_no_job_evaluates_python_or_windows_over_one_task(spark, sf0001):
+    from tests.test_jobs_match_sql import JOBS
+
+    # Windows over everything are allowed only where few rows remain: top-k reports number at
+    # most 20 rows, and the insert numbering sums one summary row per insert batch.
+    allowed = {"preview_customers", "hot_keys_top20", "bulk_insert_customers"}
+    for module, name in JOBS:
+        plan = plan_text(getattr(module, name)(spark, sf0001))
+        assert "EvalPython" not in plan, name
+        if name not in allowed:
+            assert unpartitioned_windows(plan) == [], name

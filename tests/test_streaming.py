@@ -58,3 +58,21 @@ def test_strict_pipeline_keeps_rows_missing_required_values_out(spark, sf0001):
     quarantined = read_quarantine(spark, spec).where(F.col("reason").startswith("required:"))
     assert quarantined.count() == violating.count() > 0
     assert log.count() + quarantined.count() == strict.count()
+
+
+def test_resume_after_losing_the_last_commit_marker(spark, sf0001):
+    records, chunks, incoming = split_into_files(spark, sf0001, 2)
+    spec = CUSTOMERS.with_location(tempfile.mkdtemp(prefix="mirrorline-crash-") + "/customers")
+    for i, chunk in enumerate(chunks):
+        chunk.write.parquet(os.path.join(incoming, f"part{i}"))
+        run_pipeline(spark, read_change_stream(spark, "parquet", paths=[incoming + "/*"]), spec, CATCH_UP_TRIGGER)
+    before = sorted(map(tuple, read_changelog(spark, spec).collect()))
+    # Simulate a crash after the last batch was written but before its commit was recorded.
+    commits = os.path.join(spec.location + "_checkpoints", "changelog", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    run_pipeline(spark, read_change_stream(spark, "parquet", paths=[incoming + "/*"]), spec, CATCH_UP_TRIGGER)
+    assert sorted(map(tuple, read_changelog(spark, spec).collect())) == before
