@@ -74,24 +74,40 @@ def _carry_join(rows: DataFrame, carry: DataFrame, group: Sequence[str]) -> Data
     return hot.unionByName(cold)
 
 
-def row_numbers(seg: DataFrame, group: Sequence[str], order: Sequence, out: str) -> DataFrame:
+def row_numbers(seg: DataFrame, group: Sequence[str], order: Sequence, out: str, block: int = 1024) -> DataFrame:
     """``row_number()`` over ``group`` in ``order``, on rows marked by :func:`mark_segments`."""
     local = seg.withColumn("_local_rn", F.row_number().over(_seg_window(group, order)))
     counts = seg.where(F.col(HOT)).groupBy(*group, SEG).count()
-    before = counts.withColumn(
-        "_rows_before",
-        F.coalesce(
-            F.sum("count").over(
-                Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("count")
-    joined = _carry_join(local, before, group)
+    joined = _carry_join(local, _rows_before_segments(counts, group, block), group)
     numbered = F.col("_local_rn") + F.coalesce(F.col("_rows_before"), F.lit(0))
     return joined.withColumn(out, numbered.cast("long")).drop("_local_rn", "_rows_before")
 
 
+def _rows_before_segments(counts: DataFrame, group: Sequence[str], block: int = 1024) -> DataFrame:
+    """Rows in earlier segments of the same group, from per-segment counts.
+
+    A two-level running sum: within blocks of ``block`` consecutive segments, then over block
+    totals, so no window holds more than one row per segment of a block or per block of a group.
+    """
+    blocks = counts.withColumn("_block", F.floor(F.col(SEG) / F.lit(block)))
+    before_in_block = F.sum("count").over(
+        Window.partitionBy(*group, "_block").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within = blocks.withColumn("_in_block", F.coalesce(before_in_block, F.lit(0)))
+    totals = blocks.groupBy(*group, "_block").agg(F.sum("count").alias("_total"))
+    before_block = F.sum("_total").over(
+        Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    block_offsets = totals.select(
+        *[F.col(g).alias(f"_b_{g}") for g in group],
+        F.col("_block").alias("_b_block"),
+        F.coalesce(before_block, F.lit(0)).alias("_block_before"),
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group] + [F.col("_block") == F.col("_b_block")]
+    joined = within.join(block_offsets, cond, "left")
+    return joined.select(*group, SEG, (F.col("_in_block") + F.col("_block_before")).alias("_rows_before"))
+
+
 def neighbour_values(
     seg: DataFrame,
     group: Sequence[str],

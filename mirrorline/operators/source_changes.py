@@ -1,7 +1,7 @@
 """Bulk changes to a source table: serial-id inserts and ``UPDATE ... SET ... WHERE id BETWEEN``.
 
 Both stay parallel at any size. Serial ids come from per-batch counts and their running sums
-(one small summary row per batch), never from one global window over all rows.
+(summed within blocks of batches, then over block totals), never from one window over all rows.
 
 Matching rows to requested id ranges never pairs every row with every range. Requests for the
 same column and range are first reduced to the latest one. A narrow range (fewer than

@@ -50,3 +50,19 @@ def test_max_before_matches_running_max(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert as_set(got, ["g", "o", "m"]) == as_set(want, ["g", "o", "m"])
+
+
+def test_row_numbers_across_blocks_of_segments(spark):
+    df = sample(spark)
+    seg = ordered.mark_segments(df, ["g"], ["o"], max_group_rows=50, segment_width=100)
+    got = ordered.row_numbers(seg, ["g"], ["o"], "rn", block=2)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("o")).cast("long"))
+    assert as_set(got, ["g", "o", "rn"]) == as_set(want, ["g", "o", "rn"])
+
+
+def test_row_numbers_without_groups(spark):
+    df = sample(spark).where("g is not null")
+    seg = df.withColumns({ordered.HOT: F.lit(True), ordered.SEG: F.floor(F.col("o") / 250).cast("long")})
+    got = ordered.row_numbers(seg, [], ["o", "g"], "rn", block=3)
+    want = df.withColumn("rn", F.row_number().over(Window.orderBy("o", "g")).cast("long"))
+    assert as_set(got, ["g", "o", "rn"]) == as_set(want, ["g", "o", "rn"])

@@ -42,7 +42,7 @@ def test_no_job_evaluates_python_or_windows_over_one_task(spark, sf0001):
     from tests.test_jobs_match_sql import JOBS
 
     # Windows over everything are allowed only where few rows remain: top-k reports number at
-    # most 20 rows, and the insert numbering sums one summary row per insert batch.
+    # most 20 rows, and the insert numbering sums one total per block of 1,024 insert batches.
     allowed = {"preview_customers", "hot_keys_top20", "bulk_insert_customers"}
     for module, name in JOBS:
         plan = plan_text(getattr(module, name)(spark, sf0001))
