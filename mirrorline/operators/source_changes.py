@@ -82,12 +82,12 @@ def update_where(
     ranged = requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull())
     latest_per_range = ranged.groupBy("column", "id_lo", "id_hi").agg(F.max_by(winner, order).alias("w"))
     matched = match_ranges(table.select(F.col(id_col).alias("_id")), latest_per_range)
-    per_row = matched.groupBy("_id").agg(
-        *[
-            F.max_by(F.when(F.col("column") == F.lit(c), F.col("w")), F.when(F.col("column") == F.lit(c), F.col("w.o"))).alias(c)
-            for c in converters
-        ]
-    )
+
+    def latest_for(c: str) -> Column:
+        mine = F.col("column") == F.lit(c)
+        return F.max_by(F.when(mine, F.col("w")), F.when(mine, F.col("w.o"))).alias(c)
+
+    per_row = matched.groupBy("_id").agg(*[latest_for(c) for c in converters])
     # Requests without bounds touch every row: per column, their latest is one scalar subquery.
     unbounded = requests.where(F.col("id_lo").isNull() & F.col("id_hi").isNull())
     everywhere = {

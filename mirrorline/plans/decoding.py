@@ -158,7 +158,8 @@ PROJECT_ROW_IMAGES_SQL = with_ctes(PARSED_CTE) + """
 )
 SELECT topic, "partition", "offset", image,
   img IS NULL OR json_type(img) = 'NULL' AS image_null,
-  CASE WHEN json_type(img, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(img, '$.id') AS BIGINT) END AS id,
+  CASE WHEN json_type(img, '$.id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract_string(img, '$.id') AS BIGINT) END AS id,
   CASE WHEN json_type(img, '$.name') = 'VARCHAR' THEN json_extract_string(img, '$.name') END AS name,
   CASE WHEN json_type(img, '$.date_of_joining') IN ('BIGINT', 'UBIGINT')
        THEN CAST(json_extract_string(img, '$.date_of_joining') AS INTEGER) END AS date_of_joining_days,
@@ -286,7 +287,8 @@ def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     key_id = coerce.json_number(coerce.field(F.col("_key"), "id"), "bigint")
     image_id = coerce.json_number(coerce.field(F.col(env.IMAGE), "id"), "bigint")
     out = projected.select(*POSITION, key_id.alias("key_id"), image_id.alias("image_id"))
-    out = out.where(~(F.col("key_id").isNotNull() & F.col("image_id").isNotNull() & (F.col("key_id") == F.col("image_id"))))
+    same = F.col("key_id").isNotNull() & F.col("image_id").isNotNull() & (F.col("key_id") == F.col("image_id"))
+    out = out.where(~same)
     return env.distinct_records(out)
 
 

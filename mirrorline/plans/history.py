@@ -119,7 +119,8 @@ def ineffective_deletes(spark: SparkSession, folder: str) -> DataFrame:
     hits = with_prev.where(
         (F.col("row_kind") == F.lit(DELETE)) & (F.col("prev").isNull() | (F.col("prev.row_kind") == F.lit(DELETE)))
     )
-    return hits.select(*POSITION, "id", "updated_at", F.coalesce("image_has_updated_at", F.lit(False)).alias("image_has_updated_at"))
+    has_ts = F.coalesce("image_has_updated_at", F.lit(False)).alias("image_has_updated_at")
+    return hits.select(*POSITION, "id", "updated_at", has_ts)
 
 
 INEFFECTIVE_DELETES_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE) + f"""

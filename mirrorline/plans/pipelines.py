@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mirrorline.operators.apply import preview, range_query
 from mirrorline.plans.common import with_ctes
 from mirrorline.plans.decoding import DECODED_LENIENT_CTE, PARSED_CTE
-from mirrorline.plans.state import CUSTOMERS_BY_ID_SQL, CUSTOMERS_TABLE_SQL, LATEST_FIRST
+from mirrorline.plans.state import CUSTOMERS_BY_ID_SQL, CUSTOMERS_TABLE_SQL
 from mirrorline.session import shared_dir
 from mirrorline.sources import read_change_stream, table_path
 from mirrorline.spec import CUSTOMERS, POSITION, TableSpec
@@ -119,7 +119,9 @@ def read_day_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 READ_DAY_RANGE_SQL = (
-    "SELECT * FROM (" + CUSTOMERS_TABLE_SQL + f") WHERE CAST(updated_at AS DATE) BETWEEN DATE '{WEEK[0]}' AND DATE '{WEEK[1]}'"
+    "SELECT * FROM ("
+    + CUSTOMERS_TABLE_SQL
+    + f") WHERE CAST(updated_at AS DATE) BETWEEN DATE '{WEEK[0]}' AND DATE '{WEEK[1]}'"
 )
 
 

@@ -241,10 +241,8 @@ def millisecond_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 MILLISECOND_KEY_COLLISIONS_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE) + """
 , raw AS (
   SELECT d.id, d.updated_at, d.topic, d."partition", d."offset",
-         CAST(json_extract_string(CASE WHEN d.row_kind = 'DELETE' THEN json_extract(d.j, '$.payload.before')
-                                      ELSE json_extract(d.j, '$.payload.after') END, '$.updated_at') AS BIGINT) AS micros,
-         json_type(CASE WHEN d.row_kind = 'DELETE' THEN json_extract(d.j, '$.payload.before')
-                        ELSE json_extract(d.j, '$.payload.after') END, '$.updated_at') AS t
+         CAST(json_extract_string(json_extract(d.j, '$.payload.after'), '$.updated_at') AS BIGINT) AS micros,
+         json_type(json_extract(d.j, '$.payload.after'), '$.updated_at') AS t
   FROM decoded d WHERE d.row_kind <> 'DELETE'
 )
 SELECT id, updated_at, count(DISTINCT micros) AS distinct_micros, count(*) AS changes

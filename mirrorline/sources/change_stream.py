@@ -65,8 +65,9 @@ def read_change_stream(
     ``source_format="kafka"`` subscribes to ``options["subscribe"]`` (comma-separated topics) from
     the earliest offset, reading committed records only, with topic partitions split into at
     least the session's default parallelism; bound micro-batches with ``maxOffsetsPerTrigger``.
-    It needs the Kafka connector on the classpath and is not exercised by the tests here. ``"parquet"`` streams the files under
-    each of ``paths`` (new files are picked up as they land) and unions them by name.
+    It needs the Kafka connector on the classpath and is not exercised by the tests here.
+    ``"parquet"`` streams the files under each of ``paths`` (new files are picked up as they
+    land) and unions them by name.
     """
     if source_format == "kafka":
         # A topic has few partitions; splitting their offset ranges lets every core parse JSON.

@@ -43,7 +43,12 @@ _locks_guard = threading.Lock()
 def changelog_columns(spec: TableSpec) -> list[tuple[str, str, bool]]:
     """Columns of the changelog behind ``spec``: position, row kind, image and day."""
     type_names = {"int": "int", "long": "bigint", "string": "string", "date": "date", "timestamp": "timestamp_ntz"}
-    cols = [("topic", "string", False), ("partition", "int", False), ("offset", "bigint", False), ("row_kind", "string", False)]
+    cols = [
+        ("topic", "string", False),
+        ("partition", "int", False),
+        ("offset", "bigint", False),
+        ("row_kind", "string", False),
+    ]
     cols += [(f.name, type_names[f.kind], False) for f in spec.image]
     if spec.partition_column:
         cols.append(("day", "date", False))

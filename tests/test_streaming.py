@@ -48,7 +48,8 @@ def test_strict_pipeline_keeps_rows_missing_required_values_out(spark, sf0001):
 
     records = read_change_records(spark, sf0001)
     spec = CUSTOMERS.with_location(tempfile.mkdtemp(prefix="mirrorline-strict-") + "/customers")
-    run_pipeline(spark, read_change_stream(spark, "parquet", paths=[os.path.join(sf0001, "change_records.parquet")]), spec, CATCH_UP_TRIGGER, mode="strict")
+    source = read_change_stream(spark, "parquet", paths=[os.path.join(sf0001, "change_records.parquet")])
+    run_pipeline(spark, source, spec, CATCH_UP_TRIGGER, mode="strict")
     log = read_changelog(spark, spec)
     for c in ("id", "updated_at"):
         assert log.where(F.col(c).isNull()).count() == 0
