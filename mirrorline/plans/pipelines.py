@@ -47,7 +47,8 @@ def job_dir(spark: SparkSession, folder: str, job: str, keys: Sequence[str] = ()
 
 
 def change_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_change_stream(spark, "parquet", paths=[table_path(folder, "change_records")], max_files_per_trigger=1)
+    """The folder's change records as a file stream; the source's own limits size micro-batches."""
+    return read_change_stream(spark, "parquet", paths=[table_path(folder, "change_records")])
 
 
 def customers_spec(spark: SparkSession, folder: str, keys: Sequence[str] = ("id", "updated_at")) -> TableSpec:
