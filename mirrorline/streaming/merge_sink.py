@@ -58,6 +58,7 @@ def merge_batch(
     keys: Sequence[str],
     columns: Sequence[str],
     buckets: int = 64,
+    bucket_spread: int = 8,
 ) -> None:
     """Merge decoded changes (position, row_kind, columns) into the bucketed table at ``path``."""
     spark = changes.sparkSession
@@ -73,9 +74,12 @@ def merge_batch(
         merged = latest_per_key(stored.unionByName(batch), [*keys, BUCKET], LATEST_ORDER)
     else:
         merged = batch
-    # The merged buckets are materialized in the shared checkpoint folder before their old files
-    # are replaced, so the write never reads the folders it overwrites.
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
+    # Each bucket is written by up to `bucket_spread` tasks, chosen by a second, independent hash
+    # of the key, so a large bucket is not rewritten by one task. The merged buckets are
+    # materialized in the shared checkpoint folder before their old files are replaced, so the
+    # write never reads the folders it overwrites.
+    spread = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(bucket_spread))
+    merged = merged.repartition(F.col(BUCKET), spread).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
