@@ -55,3 +55,31 @@ def test_scenario_shuffled_and_replayed(spark, label, events, by_version, by_id)
     replayed = list(reversed(rows)) + rows[:1]
     assert addresses(spark, replayed, ["id", "updated_at"]) == by_version
     assert addresses(spark, replayed, ["id"]) == by_id
+
+
+def test_delete_by_key_removes_rows_whose_latest_change_is_a_delete(spark):
+    from mirrorline.operators.apply import delete_by_key
+
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, address string")
+    changes = spark.createDataFrame(
+        [
+            ("t", 0, 1, "DELETE", 1),
+            ("t", 0, 2, "INSERT", 2),
+            ("t", 0, 3, "DELETE", 2),
+            ("t", 0, 4, "DELETE", 3),
+            ("t", 0, 5, "INSERT", 3),
+        ],
+        "topic string, partition int, offset long, row_kind string, id int",
+    )
+    kept = sorted(map(tuple, delete_by_key(base, changes, ["id"]).collect()))
+    assert kept == [(3, "c")]
+
+
+def test_merge_into_statement_applies_deletes_and_upserts():
+    from mirrorline.streaming.merge_sink import merge_into_sql
+
+    sql = merge_into_sql("lake.customers", "batch", ["id"], ["id", "name"])
+    assert sql.startswith("MERGE INTO lake.customers t USING batch s ON t.id = s.id")
+    assert "WHEN MATCHED AND s.row_kind = 'DELETE' THEN DELETE" in sql
+    assert "WHEN MATCHED THEN UPDATE SET t.id = s.id, t.name = s.name" in sql
+    assert "WHEN NOT MATCHED AND s.row_kind <> 'DELETE' THEN INSERT (id, name) VALUES (s.id, s.name)" in sql
