@@ -28,20 +28,26 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
+# Folders given to local-mode applications that have no spark.checkpoint.dir, by application id.
+_local_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor reaches. Only a local-mode session
-    with no setting gets a fresh folder of its own.
+    with no setting gets a fresh folder of its own, the same one for the application's lifetime
+    (the setting itself cannot change once the application runs).
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="mirrorline-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    if sc.applicationId not in _local_dirs:
+        _local_dirs[sc.applicationId] = tempfile.mkdtemp(prefix="mirrorline-")
+    return _local_dirs[sc.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

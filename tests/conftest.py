@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,8 +30,6 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = configure(builder).getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mirrorline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
