@@ -37,7 +37,9 @@ from mirrorline.llm.texts import documents, strings
 from mirrorline.session import new_run_dir
 
 LEXICON_WORDS = 65_536
-CACHED_WORDS = 400_000
+CACHED_CHUNKS = 400_000
+SHORT_WORD = 256
+CHUNK = regex.compile(r"\S+")
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -80,9 +82,18 @@ class BytePairs:
         self.final = [vocabulary[s + suffix] for s in symbols]
         self.byte_of = {s: b for b, s in enumerate(symbols)}
         self.merges = {
-            (vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])
+            (vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(model["merges"])
         }
 
+    @staticmethod
+    def chunks(text: str) -> list[str]:
+        """What stands between white space; words never reach beyond it. ASCII comes in lower case."""
+        if text.isascii():
+            text = text.lower()
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split alone
+            return CHUNK.findall(text)
+        return text.split()
+
     def words(self, text: str) -> list[str]:
         """The words of ``text``, which holds no special token."""
         if not text.isascii():
@@ -103,21 +114,37 @@ class BytePairs:
         """Token ids of one word: join the neighbours of lowest rank, leftmost first, until none can be joined."""
         ids = [self.inner[b] for b in word]
         ids[-1] = self.final[word[-1]]
+        if len(ids) > SHORT_WORD:
+            return self.merge_queued(ids)
+        find, none = self.merges.get, 1 << 62
+        joins = [find(pair, none) for pair in zip(ids, ids[1:])]  # rank and joined id of each neighbour pair
+        while joins and (best := min(joins)) < none:
+            i = joins.index(best)
+            ids[i] = best & 0xFFFFFFFF
+            del ids[i + 1], joins[i]
+            if i:
+                joins[i - 1] = find((ids[i - 1], ids[i]), none)
+            if i < len(joins):
+                joins[i] = find((ids[i], ids[i + 1]), none)
+        return ids
+
+    def merge_queued(self, ids: list[int]) -> list[int]:
+        """The same with a queue of possible joins, so that the time stays near-linear in a word's length."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        queue: list[tuple[int, int, int, int]] = []
+        queue: list[tuple[int, int]] = []
 
         def offer(left: int) -> None:
-            right = after[left]
-            if right < len(ids) and (found := self.merges.get((ids[left], ids[right]))):
-                heapq.heappush(queue, (found[0], left, right, found[1]))
+            if after[left] < len(ids) and (found := self.merges.get((ids[left], ids[after[left]]))):
+                heapq.heappush(queue, (found, left))
 
         for i in range(len(ids) - 1):
             offer(i)
         while queue:
-            rank, left, right, joined = heapq.heappop(queue)
-            if ids[left] < 0 or after[left] != right or self.merges.get((ids[left], ids[right])) != (rank, joined):
+            found, left = heapq.heappop(queue)
+            right = after[left]
+            if ids[left] < 0 or right >= len(ids) or self.merges.get((ids[left], ids[right])) != found:
                 continue  # one of the two has been joined with another neighbour
-            ids[left], ids[right] = joined, -1
+            ids[left], ids[right] = found & 0xFFFFFFFF, -1
             after[left] = after[right]
             if after[left] < len(ids):
                 before[after[left]] = left
@@ -181,7 +208,7 @@ def compile_lexicon(words: Iterable[tuple[bytes, tuple[int, ...]]]) -> bytes:
     root = settle(path[0])
 
     outputs: dict[tuple[int, ...], int] = {}
-    pool = [0]  # place 0 means that no word ends here
+    pool = [0]  # place 0: an arc that emits nothing, or a state where no word ends
 
     def place(ids: tuple[int, ...]) -> int:
         if ids not in outputs:
@@ -194,7 +221,7 @@ def compile_lexicon(words: Iterable[tuple[bytes, tuple[int, ...]]]) -> bytes:
         for label, target, out in arcs:
             labels.append(label)
             targets.append(target)
-            emitted.append(place(out))
+            emitted.append(place(out) if out else 0)
         first.append(len(labels))
         endings.append(0 if ending is None else place(ending))
     numbers = np.array([*first, *endings, *targets, *emitted, *pool], "<u4").tobytes()
@@ -216,45 +243,47 @@ class Lexicon:
         self.first, self.endings, self.targets, self.emitted, self.pool = parts
         self.labels = at
 
-    def output(self, place: int) -> list[int]:
-        return self.pool[place + 1 : place + 1 + self.pool[place]].tolist()
-
     def get(self, word: bytes) -> list[int] | None:
         """The word's ids, or None if the lexicon does not hold it."""
-        state, ids = self.root, []
+        find, first, pool, labels, state = self.map.find, self.first, self.pool, self.labels, self.root
+        ids: list[int] = []
         for i in range(len(word)):
-            at = self.map.find(word[i : i + 1], self.labels + self.first[state], self.labels + self.first[state + 1])
-            if at < 0:
+            arc = find(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
+            if arc < 0:
                 return None
-            arc = at - self.labels
-            ids += self.output(self.emitted[arc])
+            if place := self.emitted[arc]:
+                ids += pool[place + 1 : place + 1 + pool[place]]
             state = self.targets[arc]
-        return ids + self.output(self.endings[state]) if self.endings[state] else None
+        place = self.endings[state]
+        return ids + list(pool[place + 1 : place + 1 + pool[place]]) if place else None
 
 
 class Encoder(dict):
-    """Turns texts into ids; as a dict, it keeps the ids (as bytes) of words met lately."""
+    """Turns texts into ids; as a dict, it keeps the ids (as bytes) of the chunks met lately."""
 
     def __init__(self, pairs: BytePairs, lexicon: Lexicon):
         super().__init__()
         self.pairs, self.lexicon = pairs, lexicon
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= CACHED_CHUNKS:
             self.clear()
-        key = word.encode()
-        ids = self.lexicon.get(key)
-        self[word] = found = np.array(self.pairs.merge(key) if ids is None else ids, "<u4").tobytes()
+        ids: list[int] = []
+        for word in self.pairs.words(chunk):
+            key = word.encode()
+            known = self.lexicon.get(key)
+            ids += self.pairs.merge(key) if known is None else known
+        self[chunk] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian 32-bit integers."""
         pairs, out, at = self.pairs, [], 0
-        for match in pairs.special_pattern.finditer(text) if pairs.special else ():
-            out += map(self.__getitem__, pairs.words(text[at : match.start()]))
+        for match in pairs.special_pattern.finditer(text) if any(token in text for token in pairs.special) else ():
+            out += map(self.__getitem__, pairs.chunks(text[at : match.start()]))
             out.append(struct.pack("<I", pairs.special[match[0]]))
             at = match.end()
-        out += map(self.__getitem__, pairs.words(text[at:] if at else text))
+        out += map(self.__getitem__, pairs.chunks(text[at:]))
         return b"".join(out)
 
 
@@ -274,9 +303,13 @@ def word_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shipped_pairs(tokenizer)
         for batch in batches:
-            counts: Counter[str] = Counter()
+            chunks: Counter[str] = Counter()
             for t in strings(batch.column(0)):
-                counts.update(pairs.words(pairs.special_pattern.sub(" ", t)))
+                chunks.update(pairs.chunks(t))
+            counts: Counter[str] = Counter()
+            for chunk, n in chunks.items():
+                for word in pairs.words(chunk):
+                    counts[word] += n
             yield pa.RecordBatch.from_pydict({"word": list(counts), "n": pa.array(counts.values(), pa.int64())})
 
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -307,11 +340,10 @@ class Codec:
         pairs = BytePairs(tokenizer)
         top = word_counts(docs, self.tokenizer, text).orderBy(F.desc("n"), "word").limit(lexicon_words)
         lexicon = compile_lexicon((w, tuple(pairs.merge(w))) for w in (r.word.encode() for r in top.collect()))
-        self.lexicon = f"{hashlib.sha256(lexicon).hexdigest()}.lexicon"
-        path = f"{new_run_dir(spark, 'lexicon')}/{self.lexicon}"
-        write_shared(spark, path, lexicon)
-        self.lexicon_path = path
-        spark.sparkContext.addFile(path)
+        folder = new_run_dir(spark, "lexicon")
+        self.lexicon = f"{os.path.basename(folder)}.lexicon"
+        write_shared(spark, f"{folder}/{self.lexicon}", lexicon)
+        spark.sparkContext.addFile(f"{folder}/{self.lexicon}")
 
     def encode(self, text: Column) -> Column:
         """Token ids of each text, as ARRAY<INT>."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mirrorline.sources import read_parquet_table
 
@@ -30,3 +31,20 @@ def use_text_batches(spark: SparkSession) -> None:
 def strings(column: pa.Array) -> list[str]:
     """The column's texts, with null read as empty."""
     return [t or "" for t in column.to_pylist()]
+
+
+def is_held_out(doc_id: Column, parts: int, part: int) -> Column:
+    """Whether a document belongs to the share kept away from training: crc32 of its id, as text, modulo ``parts``."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """Up to ``rows`` whole texts for each value of ``label`` (``text``, ``label``), to fit a model on the driver.
+
+    ``labels`` holds ``doc_id`` and ``label``; rows with a null in either are ignored. Which documents
+    are taken depends on a hash of their ids only. The ids are chosen first, so no text is sorted.
+    """
+    labels = labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label")
