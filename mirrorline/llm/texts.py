@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mirrorline.session import new_run_dir
 from mirrorline.sources import read_parquet_table
 
 DEFAULT_BATCH_ROWS = "10000"
@@ -48,3 +49,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and safe when executors are lost."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
