@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 from mirrorline.llm.texts import documents, strings
 from mirrorline.session import new_run_dir
 
-LEXICON_WORDS = 65_536
+LEXICON_WORDS = 16_384
 CACHED_CHUNKS = 400_000
 SHORT_WORD = 256
 CHUNK = regex.compile(r"\S+")
@@ -243,37 +243,52 @@ class Lexicon:
         self.first, self.endings, self.targets, self.emitted, self.pool = parts
         self.labels = at
 
+        self.arcs: dict[int, dict[int, tuple[int, list[int]]]] = {}
+
+    def output(self, place: int) -> list[int]:
+        return self.pool[place + 1 : place + 1 + self.pool[place]].tolist()
+
+    def leaving(self, state: int) -> dict[int, tuple[int, list[int]]]:
+        """The arcs of a state by label: target and ids. States that words pass through are kept unpacked."""
+        span = range(self.first[state], self.first[state + 1])
+        self.arcs[state] = found = {
+            self.map[self.labels + arc]: (self.targets[arc], self.output(self.emitted[arc])) for arc in span
+        }
+        return found
+
     def get(self, word: bytes) -> list[int] | None:
         """The word's ids, or None if the lexicon does not hold it."""
-        find, first, pool, labels, state = self.map.find, self.first, self.pool, self.labels, self.root
-        ids: list[int] = []
-        for i in range(len(word)):
-            arc = find(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
-            if arc < 0:
+        state, ids, arcs = self.root, [], self.arcs
+        for label in word:
+            arc = (arcs.get(state) or self.leaving(state)).get(label)
+            if arc is None:
                 return None
-            if place := self.emitted[arc]:
-                ids += pool[place + 1 : place + 1 + pool[place]]
-            state = self.targets[arc]
-        place = self.endings[state]
-        return ids + list(pool[place + 1 : place + 1 + pool[place]]) if place else None
+            state, out = arc
+            if out:
+                ids += out
+        return ids + self.output(self.endings[state]) if self.endings[state] else None
 
 
 class Encoder(dict):
-    """Turns texts into ids; as a dict, it keeps the ids (as bytes) of the chunks met lately."""
+    """Turns texts into ids; as a dict, it keeps the ids (as bytes) of the chunks met lately, and those of their words."""
 
     def __init__(self, pairs: BytePairs, lexicon: Lexicon):
         super().__init__()
         self.pairs, self.lexicon = pairs, lexicon
+        self.known: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
-        ids: list[int] = []
-        for word in self.pairs.words(chunk):
-            key = word.encode()
-            known = self.lexicon.get(key)
-            ids += self.pairs.merge(key) if known is None else known
-        self[chunk] = found = struct.pack(f"<{len(ids)}I", *ids)
+            self.known.clear()
+        words = self.pairs.words(chunk)
+        self[chunk] = found = b"".join([self.known.get(w) or self.word(w) for w in words])
+        return found
+
+    def word(self, word: str) -> bytes:
+        key = word.encode()
+        ids = self.lexicon.get(key) or self.pairs.merge(key)
+        self.known[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -302,15 +317,21 @@ def word_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shipped_pairs(tokenizer)
-        for batch in batches:
-            chunks: Counter[str] = Counter()
-            for t in strings(batch.column(0)):
-                chunks.update(pairs.chunks(t))
+        def totals(chunks: Counter[str]) -> pa.RecordBatch:
             counts: Counter[str] = Counter()
             for chunk, n in chunks.items():
                 for word in pairs.words(chunk):
                     counts[word] += n
-            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": pa.array(counts.values(), pa.int64())})
+            return pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+        chunks: Counter[str] = Counter()
+        for batch in batches:
+            for t in strings(batch.column(0)):
+                chunks.update(pairs.chunks(t))
+            if len(chunks) >= CACHED_CHUNKS:
+                yield totals(chunks)
+                chunks.clear()
+        yield totals(chunks)
 
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
