@@ -23,6 +23,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +75,9 @@ class BytePairs:
             raise ValueError(f"{path}: only BPE files with an end-of-word suffix and no decoder are supported")
         vocabulary, suffix, symbols = model["vocab"], model["end_of_word_suffix"], byte_symbols()
         self.library = Tokenizer.from_file(path)
-        self.tokens = {i: token for token, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens.update({i: token for token, i in self.special.items()})
+        tokens = {i: token for token, i in (vocabulary | self.special).items()}
+        self.tokens = np.array([tokens.get(i) for i in range(max(tokens) + 1)], object)
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.inner = [vocabulary[s] for s in symbols]
         self.final = [vocabulary[s + suffix] for s in symbols]
@@ -112,12 +113,12 @@ class BytePairs:
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: join the neighbours of lowest rank, leftmost first, until none can be joined."""
-        ids = [self.inner[b] for b in word]
+        ids = list(map(self.inner.__getitem__, word))
         ids[-1] = self.final[word[-1]]
         if len(ids) > SHORT_WORD:
             return self.merge_queued(ids)
         find, none = self.merges.get, 1 << 62
-        joins = [find(pair, none) for pair in zip(ids, ids[1:])]  # rank and joined id of each neighbour pair
+        joins = list(map(find, zip(ids, ids[1:]), repeat(none)))  # rank and joined id of each neighbour pair
         while joins and (best := min(joins)) < none:
             i = joins.index(best)
             ids[i] = best & 0xFFFFFFFF
@@ -279,8 +280,9 @@ class Encoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
-            self.clear()
-            self.known.clear()
+            for kept in (self, self.known):  # what came first is mostly what is frequent
+                for rare in list(kept)[CACHED_CHUNKS // 4 :]:
+                    del kept[rare]
         words = self.pairs.words(chunk)
         self[chunk] = found = b"".join([self.known.get(w) or self.word(w) for w in words])
         return found
@@ -385,18 +387,13 @@ class Codec:
 
         @F.arrow_udf("string")
         def decoded(rows: pa.Array) -> pa.Array:
-            token = shipped_pairs(tokenizer).tokens.__getitem__
-            return pa.array([None if r is None else " ".join(map(token, r)) for r in id_rows(rows)], pa.string())
+            tokens = shipped_pairs(tokenizer).tokens
+            ids = (row.values.to_numpy(zero_copy_only=False) if row.is_valid else None for row in rows)
+            return pa.array([None if i is None else " ".join(tokens[i].tolist()) for i in ids], pa.string())
 
         return decoded(ids)
 
 
-def id_rows(rows: pa.Array) -> Iterator[list[int] | None]:
-    """Row by row, so that only one row's ids are Python objects at a time."""
-    for row in rows:
-        yield row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else None
-
-
 @F.arrow_udf(StringType())
 def ids_sha256(rows: pa.Array) -> pa.Array:
     """SHA-256 of each row's ids as little-endian unsigned 32-bit integers, in lowercase hex."""

@@ -27,7 +27,7 @@ from mirrorline.sources import read_parquet_table
 
 WINDOW_WORDS = 8
 DICTIONARY_BYTES = 8192
-TRAINING_TEXTS = 3000  # of each label
+TRAINING_TEXTS = 1000  # of each label
 CANDIDATES = 600  # wordings weighed for the toxic dictionary
 LEAST_SAVING = 0.3  # bytes in a window, on average
 LEAST_SPREAD = 0.25  # of the most widespread wording's texts; leaves out what only a group of similar texts repeats
@@ -120,8 +120,11 @@ def toxic_wordings(toxic: list[list[bytes]], plain: list[list[bytes]], ordinary:
     return [wording for texts, wording in sorted(found) if texts > least]
 
 
-def train(rows: Sequence[tuple[str, int]]) -> ToxicityModel:
-    """Fit dictionaries and weights on labelled texts (1: toxic). Without texts of both labels, every score is 0."""
+def train(rows: Sequence[tuple[str, int]], share: float | None = None) -> ToxicityModel:
+    """Fit dictionaries and weights on labelled texts (1: toxic). Without texts of both labels, every score is 0.
+
+    ``share`` is the share of toxic texts at large, if the rows hold another.
+    """
     cut = sorted({(t, int(y)) for t, y in rows if t and t.strip()})  # copies count once
     toxic, plain = ([windows(t) for t, y in cut if y == label] for label in (1, 0))
     if not toxic or not plain:
@@ -140,19 +143,24 @@ def train(rows: Sequence[tuple[str, int]]) -> ToxicityModel:
     weights[1:] = np.maximum.accumulate(weights[1:])  # a larger saving never counts less
     model = ToxicityModel(ordinary, typical, tuple(weights.tolist()))
     evidence = np.array([model.evidence(t) for t, _ in cut])
-    return replace(model, **calibrated(np.clip(evidence, -10, 10), np.array([y for _, y in cut])))
+    return replace(model, **calibrated(np.clip(evidence, -10, 10), np.array([y for _, y in cut]), share))
 
 
-def calibrated(evidence: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
-    """Scale and offset of the logistic curve through the labels, the scale slightly held down (Newton's method)."""
-    at = np.array([0.0, math.log(toxic.sum() / (1 - toxic).sum())])
+def calibrated(evidence: np.ndarray, labels: np.ndarray, share: float | None) -> dict[str, float]:
+    """Scale and offset of the logistic curve through the labels, the scale slightly held down (Newton's method).
+
+    If label 1 has another ``share`` at large than here, the offset is moved by the difference in log-odds.
+    """
+    odds = math.log(labels.sum() / (1 - labels).sum())
+    at = np.array([0.0, odds])
     inputs = np.column_stack([evidence, np.ones(len(evidence))])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ at, -30, 30)))
-        slope = inputs.T @ (toxic - p) - at * [1.0, 0.0]
+        slope = inputs.T @ (labels - p) - at * [1.0, 0.0]
         bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + np.diag([1.0, 1e-9])
         at = at + np.linalg.solve(bend, slope)
-    return {"scale": float(at[0]), "offset": float(at[1])}
+    moved = math.log(share / (1 - share)) - odds if share and share < 1 else 0.0
+    return {"scale": float(at[0]), "offset": float(at[1]) + moved}
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
@@ -168,7 +176,8 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_TEXTS) -> ToxicityModel:
     """Train on up to ``rows`` documents of each value of ``labels.toxic``, leaving out the held-out quarter."""
     labels = labels.where(~is_held_out(F.col("doc_id"), 4, 2))
-    return train([(r.text, r.label) for r in training_sample(docs, labels, "toxic", rows).collect()])
+    share = labels.agg(F.avg("toxic")).first()[0]
+    return train([(r.text, r.label) for r in training_sample(docs, labels, "toxic", rows).collect()], share)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
