@@ -5,7 +5,8 @@ the smallest hash is its anchor, so equal windows have equal anchors. Anchors th
 with. Around each other anchor a region is cut out that holds every window it can stand for, and equal
 regions are counted as one. The regions of one anchor are lined up on it; only columns in which they
 differ can tell their windows apart. A suffix array over the symbols of those columns gives, for each
-region and column, the longest agreement with any other region, and hence which windows repeat.
+region and column, the longest agreement with any other region, and hence which windows repeat. Windows
+that hold eight bytes which no other region has in that place are left out of it beforehand.
 """
 
 from __future__ import annotations
@@ -111,26 +112,53 @@ def repeated_windows(anchor: np.ndarray, missing: np.ndarray, regions: list[byte
     width, starts = 2 * length - GRAM, np.arange(length - GRAM + 1)
     sizes = np.array([len(r) for r in regions])
     padded = b"".join((bytes(m) + r).ljust(width, b"\0") for m, r in zip(missing.tolist(), regions))
-    table = np.frombuffer(padded, np.uint8).reshape(-1, width).astype(np.int64)
+    data = np.frombuffer(padded, np.uint8).reshape(-1, width)
     column = np.arange(width)
     outside = (column < missing[:, None]) | (column >= (missing + sizes)[:, None])
-    table = np.where(outside, 256 + np.arange(len(table))[:, None], table)  # equal to no other region's
 
     heads = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(anchor))))
-    telling = np.logical_or.reduceat(table != table[heads[number]], heads, axis=0)[number]
+    alone = np.zeros((len(data), width), bool)  # by the first of eight bytes
+    alone[:, : width // 8 * 8 : 8] = only_ones(data[:, : width // 8 * 8].copy().view(np.uint64), number)
+    open_windows = (within(alone, starts, length - 7) == 0) & (within(outside, starts, length) == 0)
+
+    covered = np.zeros((len(data), width + 1), np.int32)
+    covered[:, starts] += open_windows
+    covered[:, starts + length] -= open_windows
+    telling = np.logical_or.reduceat(data != data[heads[number]], heads, axis=0)[number]
+    telling |= np.logical_or.reduceat(outside, heads, axis=0)[number]
+    telling &= covered.cumsum(axis=1)[:, :-1] > 0
     row, at = np.nonzero(telling)
-    symbols = np.unique((number[row] * width + at) * (256 + len(table)) + table[row, at], return_inverse=True)[1]
+    values = np.where(outside[row, at], 256 + row, data[row, at])  # nothing equals what lies outside a text
+    symbols = np.unique((number[row] * width + at) * (256 + len(data)) + values, return_inverse=True)[1]
     order = suffix_array(symbols)
     shared = np.append(shared_prefixes(symbols, order), 0)
     longest = np.zeros(len(symbols) + 1, np.int64)
     longest[order] = np.maximum(shared[:-1], shared[1:])
 
-    passed = np.concatenate([np.zeros((len(table), 1), np.int64), telling.cumsum(axis=1)], axis=1)
-    needed = passed[:, starts + length] - passed[:, starts]
+    passed = np.concatenate([np.zeros((len(data), 1), np.int64), telling.cumsum(axis=1)], axis=1)
     offset = np.concatenate([[0], passed[:-1, -1].cumsum()])
     agreed = longest[offset[:, None] + passed[:, starts]]
-    return (copies[:, None] > 1) | (needed <= agreed)
+    return (copies[:, None] > 1) | open_windows & (within(telling, starts, length) <= agreed)
+
+
+def within(marked: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """How many of ``length`` columns from each start on are marked, for every row."""
+    passed = np.concatenate([np.zeros((len(marked), 1), np.int32), marked.cumsum(axis=1, dtype=np.int32)], axis=1)
+    return passed[:, starts + length] - passed[:, starts]
+
+
+def only_ones(words: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Whether no other row of the same group has an entry's value in its column."""
+    mixed = (words ^ words >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93) + number[:, None].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    order = np.argsort(mixed, axis=0)
+    same = np.diff(np.take_along_axis(mixed, order, axis=0), axis=0) == 0
+    paired = np.zeros(words.shape, bool)
+    paired[1:] |= same
+    paired[:-1] |= same
+    result = np.empty(words.shape, bool)
+    np.put_along_axis(result, order, ~paired, axis=0)
+    return result
 
 
 def sorted_repeats(kinds: DataFrame, length: int) -> DataFrame:
