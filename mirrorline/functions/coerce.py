@@ -59,8 +59,10 @@ def json_text(value: Column) -> Column:
 
 
 def lenient_number(value: Column, spark_type: str) -> Column:
-    """Numbers and numeric strings as ``spark_type``; null, absent or anything else gives 0."""
-    return F.coalesce(F.try_variant_get(value, "$", spark_type), F.lit(0).cast(spark_type))
+    """Numbers and numeric strings as ``spark_type``, fractions cut off; null, absent or anything else gives 0."""
+    whole = F.try_variant_get(value, "$", spark_type)
+    cut = F.try_variant_get(value, "$", "double").try_cast(spark_type)
+    return F.coalesce(whole, cut, F.lit(0).cast(spark_type))
 
 
 def lenient_text(value: Column) -> Column:

@@ -21,8 +21,8 @@ def div_toward_zero(value: Column, divisor: int) -> Column:
 
 
 def epoch_days_to_date(days: Column) -> Column:
-    """Days since 1970-01-01 as a DATE."""
-    return F.date_from_unix_date(days.cast("int"))
+    """Days since 1970-01-01 as a DATE; NULL for a count that no DATE can hold."""
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def date_to_epoch_days(date: Column) -> Column:

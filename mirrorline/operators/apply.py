@@ -68,14 +68,16 @@ def upsert_by_key(
     """Apply changes to a table by equality key: the latest change per key decides.
 
     A DELETE removes the base row with that key, if any; any other kind replaces it or inserts
-    it. Keys without changes keep their base row. Both joins are on the key, which is unique on
-    each side once the changes are reduced, so no key can skew them.
+    it. Keys without changes keep their base row. One join on the key, which is unique on each side
+    once the changes are reduced, so no key can skew it.
     """
     columns = base.columns
     latest = latest_per_key(changes.select(*set_order(columns, keys), *order, "row_kind"), keys, order)
-    untouched = base.join(latest.select(*keys), list(keys), "left_anti").select(*columns)
-    upserts = latest.where(F.col("row_kind") != F.lit(DELETE)).select(*columns)
-    return untouched.unionByName(upserts)
+    rest = [c for c in columns if c not in keys]
+    changed = latest.select(*keys, "row_kind", *[F.col(c).alias(f"_new_{c}") for c in rest])
+    both = base.join(changed, list(keys), "full_outer").where(~F.col("row_kind").eqNullSafe(F.lit(DELETE)))
+    now = [F.when(F.col("row_kind").isNull(), F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c) for c in rest]
+    return both.select(*keys, *now).select(*columns)
 
 
 def delete_by_key(

@@ -28,18 +28,26 @@ REJECT_REASONS = ("empty", "bad_json", "no_payload", "no_op", "bad_op")
 
 ENVELOPE = "_envelope"
 IMAGE = "_image"
+_WRAPPED = "_wrapped"
 
 
 def with_parsed_json(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``: the binary ``column`` parsed as UTF-8 JSON into a VARIANT (NULL if invalid).
 
+    Spark's parser stops after the first value, so the text is parsed as a member of an object that must go
+    on behind it; anything after the value then breaks the object. Of repeated members the last counts.
+
     The parse sits behind a one-element explode: filters on the parsed value cannot be pushed
     below it, so the optimizer never copies the parse into each filter condition and every value
     is parsed exactly once.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(column)
-    parsed = F.when(F.is_valid_utf8(raw), F.try_parse_json(raw.cast("string")))
-    return df.select("*", F.explode(F.array(parsed)).alias(name))
+    wrapped = F.concat(F.lit('{"value":'), raw.cast("string"), F.lit(',"end":1}'))
+    parsed = F.when(F.is_valid_utf8(raw), F.try_parse_json(wrapped))
+    whole = df.select("*", F.explode(F.array(parsed)).alias(_WRAPPED))
+    value = F.when(F.variant_get(_WRAPPED, "$.end", "variant").isNotNull(), F.variant_get(_WRAPPED, "$.value", "variant"))
+    return whole.withColumn(name, value).drop(_WRAPPED)
 
 
 def drop_tombstones(records: DataFrame) -> DataFrame:
@@ -163,7 +171,8 @@ def _decode_field(f: ImageField, mode: str) -> Column:
     else:
         number = coerce.json_number(value, "bigint")
     if f.kind == "date":
-        return epoch_days_to_date(number)
+        date = epoch_days_to_date(number)
+        return F.coalesce(date, epoch_days_to_date(F.lit(0))) if mode == "lenient" else date
     if f.kind == "timestamp":
         return epoch_micros_to_timestamp(number)
     if f.kind == "int":
@@ -177,6 +186,20 @@ def _narrow_to_int(number: Column, mode: str) -> Column:
     return F.coalesce(as_int, F.lit(0)) if mode == "lenient" else as_int
 
 
+def out_of_range_fields(image: Sequence[ImageField]) -> Column:
+    """Names of the INT and DATE fields whose number is too large for them, comma-joined; NULL when there are none.
+
+    Decoding gives such a field its default (or NULL), so the record itself is worth keeping.
+    """
+    names = []
+    for f in image:
+        if f.kind in ("int", "date"):
+            number = coerce.lenient_number(coerce.field(F.col(IMAGE), f.name), "bigint")
+            names.append(F.when(number.try_cast("int").isNull(), F.lit(f.name)))
+    listed = F.concat_ws(",", *names)
+    return F.when(listed != F.lit(""), listed)
+
+
 def decode_image(image: Sequence[ImageField], mode: str) -> list[Column]:
     """Typed image columns. Lenient mode fills defaults (0, '', 'null', 1970-01-01); strict keeps NULL.
 

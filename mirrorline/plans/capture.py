@@ -88,7 +88,7 @@ def encode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").isNull().alias("is_tombstone"),
         "op",
         F.when(F.col("value").isNotNull(), fields[1]).alias("image_name"),
-        F.when(F.col("value").isNotNull(), fields[2]).cast("int").alias("image_date_of_joining_days"),
+        F.when(F.col("value").isNotNull(), fields[2]).try_cast("int").alias("image_date_of_joining_days"),
         F.when(F.col("value").isNotNull(), fields[3]).alias("image_updated_at_micros"),
         F.when(F.col("value").isNotNull(), fields[4]).alias("image_address"),
     )

@@ -142,7 +142,7 @@ def project_row_images(spark: SparkSession, folder: str) -> DataFrame:
         "image_null",
         fields[0].alias("id"),
         fields[1].alias("name"),
-        fields[2].cast("int").alias("date_of_joining_days"),
+        fields[2].try_cast("int").alias("date_of_joining_days"),
         fields[3].alias("updated_at_micros"),
         fields[4].alias("address"),
         "missing_fields",

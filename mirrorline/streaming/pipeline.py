@@ -25,6 +25,7 @@ from mirrorline.operators.catalog import ensure_table
 from mirrorline.operators.envelope import (
     classify_op,
     decode_image,
+    out_of_range_fields,
     project_row_image,
     require_columns,
     validate_changes,
@@ -59,15 +60,19 @@ def split_decoded(records: DataFrame, spec: TableSpec, mode: str = "lenient") ->
     """Decode a batch or streaming DataFrame of change records.
 
     Returns ``(changelog, quarantine)``: changelog rows of decodable records, and the position,
-    broker time, reason, key and value of every record kept out. Undecodable records are kept
-    out; in strict mode, so are rows that leave a required column NULL (a DELETE only needs its
-    key columns), with reason ``required:<columns>``. Tombstones appear in neither.
+    broker time, reason, key and value of every record worth a look. Undecodable records are kept
+    out of the changelog; in strict mode, so are rows that leave a required column NULL (a DELETE only
+    needs its key columns), with reason ``required:<columns>``. A record with a number too large for its
+    column is in both: decoded with the column's default (or NULL), and as received, with reason
+    ``out_of_range:<columns>``. Tombstones appear in neither.
     """
-    flagged = validate_changes(records, on_error="flag")
+    flagged = project_row_image(validate_changes(records, on_error="flag"), spec.image)
     raw = [*POSITION, "timestamp", "key", "value"]
-    good = project_row_image(flagged.where(F.col("reason").isNull()), spec.image)
+    good = flagged.where(F.col("reason").isNull())
     decoded = good.select(*raw, classify_op(F.col("op")).alias("row_kind"), *decode_image(spec.image, mode))
-    undecodable = flagged.where(F.col("reason").isNotNull()).select(*POSITION, "timestamp", "reason", "key", "value")
+    noted = F.coalesce("reason", F.concat(F.lit("out_of_range:"), out_of_range_fields(spec.image)))
+    undecodable = flagged.withColumn("reason", noted).where(F.col("reason").isNotNull())
+    undecodable = undecodable.select(*POSITION, "timestamp", "reason", "key", "value")
     if mode == "strict":
         checked = require_columns(decoded, spec.required_columns, spec.keys, on_error="flag")
         violating = checked.where(F.col("null_columns").isNotNull()).select(

@@ -58,6 +58,19 @@ CASES = [
         [("INSERT", *ROW)],
         [("INSERT", *ROW)],
     ),
+    (
+        "repeated member, the last one counts",
+        envelope("c", after=image()).replace('"op"', '"op": "d", "op"', 1),
+        [("INSERT", *ROW)],
+        [("INSERT", *ROW)],
+    ),
+    ("fraction as text", envelope("c", after=image(id_="12.7")), [("INSERT", 12, *ROW[1:])], [("INSERT", None, *ROW[1:])]),
+    (
+        "id and date out of range",
+        envelope("c", after={**image(), "id": 3_000_000_000, "date_of_joining": 2**40}),
+        [("INSERT", 0, "Ada", EPOCH_DAY, *ROW[3:])],
+        [("INSERT", None, "Ada", None, *ROW[3:])],
+    ),
 ]
 
 
@@ -77,6 +90,9 @@ REJECTED = [
     ("D15 bad json", '{"payload": {"op": "c", "after": {"id": 1, "name": "', "bad_json"),
     ("D15 invalid utf-8", b'{"payload": {"op": "c", "after": {"name": "\xff"}}}', "bad_json"),
     ("D16 empty", b"", "empty"),
+    ("text after the value", envelope("c", after=image()) + " trailing", "bad_json"),
+    ("two values", envelope("c", after=image()) + "{}", "bad_json"),
+    ("a closing bracket too many", envelope("c", after=image()) + "}", "bad_json"),
 ]
 
 

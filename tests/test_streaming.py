@@ -10,6 +10,7 @@ from mirrorline.operators.envelope import decode_changes, validate_changes
 from mirrorline.sources import read_change_records, read_change_stream
 from mirrorline.spec import CUSTOMERS
 from mirrorline.streaming.pipeline import CATCH_UP_TRIGGER, read_changelog, read_quarantine, read_table, run_pipeline
+from tests.records import envelope, image, record_rows, records_df
 
 
 def split_into_files(spark, folder, parts):
@@ -77,3 +78,16 @@ def test_resume_after_losing_the_last_commit_marker(spark, sf0001):
         os.remove(checksum)
     run_pipeline(spark, read_change_stream(spark, "parquet", paths=[incoming + "/*"]), spec, CATCH_UP_TRIGGER)
     assert sorted(map(tuple, read_changelog(spark, spec).collect())) == before
+
+
+def test_out_of_range_numbers_never_stop_the_pipeline(spark, tmp_path):
+    values = [envelope("c", after={**image(), "id": i}) for i in (1, 2, 3)]
+    values.append(envelope("c", after={**image(), "id": 4, "date_of_joining": 2**40}))
+    values.append(envelope("c", after={**image(), "id": 3_000_000_000}))
+    spec = CUSTOMERS.with_location(str(tmp_path / "customers"))
+    for part in ("first", "second"):  # the second run resumes
+        records_df(spark, record_rows(values, part)).write.parquet(f"{tmp_path}/incoming/{part}")
+        run_pipeline(spark, read_change_stream(spark, "parquet", paths=[f"{tmp_path}/incoming/*"]), spec, CATCH_UP_TRIGGER)
+    assert read_changelog(spark, spec).count() == 10
+    reasons = [r.reason for r in read_quarantine(spark, spec).collect()]
+    assert sorted(reasons) == ["out_of_range:date_of_joining"] * 2 + ["out_of_range:id"] * 2
