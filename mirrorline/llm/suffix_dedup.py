@@ -125,21 +125,38 @@ def repeated_windows(anchor: np.ndarray, missing: np.ndarray, regions: list[byte
     covered = np.zeros((len(data), width + 1), np.int32)
     covered[:, starts] += open_windows
     covered[:, starts + length] -= open_windows
-    telling = np.logical_or.reduceat(data != data[heads[number]], heads, axis=0)[number]
-    telling |= np.logical_or.reduceat(outside, heads, axis=0)[number]
-    telling &= covered.cumsum(axis=1)[:, :-1] > 0
+    live = covered.cumsum(axis=1)[:, :-1] > 0
+    new = new_columns(data, live, heads, number)
+    telling = live & np.logical_or.reduceat(live & (data != data[heads[number]]), heads, axis=0)[number] & new[number]
     row, at = np.nonzero(telling)
-    values = np.where(outside[row, at], 256 + row, data[row, at])  # nothing equals what lies outside a text
-    symbols = np.unique((number[row] * width + at) * (256 + len(data)) + values, return_inverse=True)[1]
+    symbols = np.unique((number[row] * width + at) << 8 | data[row, at], return_inverse=True)[1]
     order = suffix_array(symbols)
     shared = np.append(shared_prefixes(symbols, order), 0)
     longest = np.zeros(len(symbols) + 1, np.int64)
     longest[order] = np.maximum(shared[:-1], shared[1:])
 
     passed = np.concatenate([np.zeros((len(data), 1), np.int64), telling.cumsum(axis=1)], axis=1)
+    begins = np.maximum.accumulate(np.where(new, column, 0), axis=1)[:, starts][number]  # of the run that a start is in
+    skipped = np.take_along_axis(passed, begins, axis=1)
     offset = np.concatenate([[0], passed[:-1, -1].cumsum()])
-    agreed = longest[offset[:, None] + passed[:, starts]]
-    return (copies[:, None] > 1) | open_windows & (within(telling, starts, length) <= agreed)
+    agreed = longest[offset[:, None] + skipped]
+    return (copies[:, None] > 1) | open_windows & (passed[:, starts + length] - skipped <= agreed)
+
+
+def new_columns(data: np.ndarray, live: np.ndarray, heads: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Per group, the columns that may tell live rows apart in another way than the column before.
+
+    Where live rows have no more than two values, one of them the first row's, a column repeats the one before
+    if the same rows are live and the same rows have the first row's value. One symbol then stands for both.
+    """
+    first = data == data[heads[number]]
+    other = live & ~first
+    low = np.minimum.reduceat(np.where(other, data, 255), heads, axis=0)
+    plain = low >= np.maximum.reduceat(np.where(other, data, 0), heads, axis=0)
+    alike = (live[:, 1:] == live[:, :-1]) & (~live[:, 1:] | (first[:, 1:] == first[:, :-1]))
+    new = np.ones(low.shape, bool)
+    new[:, 1:] = ~(np.logical_and.reduceat(alike, heads, axis=0) & plain[:, 1:] & plain[:, :-1])
+    return new
 
 
 def within(marked: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from mirrorline.sources import read_parquet_table
 
 DEFAULT_BATCH_ROWS = "10000"
 TEXT_BATCH_ROWS = "512"
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, and safe when executors are lost."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """``df`` written to the shared folder and read back: computed once, and safe when executors are lost.
+
+    What was shuffled to compute it is no longer needed then, so Spark is told to remove those files at once.
+    """
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before or "false")
+    return spark.read.parquet(path)
