@@ -5,7 +5,7 @@ Change events are flat rows: ``op`` and the key, then ``before_*`` and ``after_*
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,3 +114,16 @@ def encode_changes(
     part = partition if partition is not None else F.lit(0)
     exploded = wire.select(F.explode(recs).alias("r"), part.cast("int").alias("partition"))
     return exploded.select("r.key", "r.value", F.lit(topic).alias("topic"), "partition", "r.offset")
+
+
+def publish_changes(records: DataFrame, fmt: str, options: Mapping[str, str]) -> None:
+    """Append encoded change records to a topic, tombstones included.
+
+    ``fmt="parquet"`` appends to the folder in ``options["path"]``. ``fmt="kafka"`` sends key and value to each
+    record's topic and partition through Spark's Kafka sink, which assigns the offsets; records of one key stay
+    in order because they are sorted within the task that sends their partition.
+    """
+    if fmt == "kafka":
+        records = records.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+        records = records.select("key", "value", "topic", "partition")
+    records.write.format(fmt).mode("append").options(**options).save()

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from mirrorline.spec import TableSpec
+from mirrorline.spec import DELETE, TableSpec
 
 # Spark SQL names of the column types a table request may use.
 SQL_TYPES = {"int": "INT", "bigint": "BIGINT", "string": "STRING", "date": "DATE", "timestamp_ntz": "TIMESTAMP_NTZ"}
@@ -16,10 +16,19 @@ def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted(name: str) -> str:
+    """A name of one or more parts (catalog, namespace, table) for use in SQL."""
+    return ".".join(map(_ident, name.split(".")))
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ensure_namespace(spark: SparkSession, name: str) -> bool:
     """Create namespace ``name`` if it does not exist; return whether it was created."""
     existed = spark.catalog.databaseExists(name)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_ident(name)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(name)}")
     return not existed
 
 
@@ -34,13 +43,12 @@ def table_ddl(
     cols = ", ".join(
         f"{_ident(n)} {SQL_TYPES.get(t, t)}{' NOT NULL' if req else ''}" for n, t, req in columns
     )
-    ns, table = qualified.rsplit(".", 1)
-    ddl = f"CREATE TABLE IF NOT EXISTS {_ident(ns)}.{_ident(table)} ({cols}) USING parquet"
+    ddl = f"CREATE TABLE IF NOT EXISTS {quoted(qualified)} ({cols}) USING parquet"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(_ident(c) for c in partition_by) + ")"
-    ddl += f" LOCATION '{location}'"
+    ddl += f" LOCATION {_text(location)}"
     if properties:
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        props = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in properties.items())
         ddl += f" TBLPROPERTIES ({props})"
     return ddl
 
@@ -48,10 +56,27 @@ def table_ddl(
 def ensure_table(spark: SparkSession, spec: TableSpec, changelog_columns: Sequence[tuple[str, str, bool]]) -> bool:
     """Create the namespace and the table of ``spec`` if absent; return whether the table was new.
 
-    An existing table is accepted as it is, whatever its schema; errors are raised, never printed.
+    The table's name is a view of its current rows, for SQL; the changelog behind it is stored as
+    ``<name>_changelog``. An existing table is accepted as it is, whatever its schema; errors are raised,
+    never printed.
     """
     ensure_namespace(spark, spec.namespace)
     existed = spark.catalog.tableExists(spec.name)
     partition_by = ["day"] if spec.partition_column else []
-    spark.sql(table_ddl(spec.name, changelog_columns, spec.location, partition_by, spec.properties))
+    changelog = f"{spec.name}_changelog"
+    spark.sql(table_ddl(changelog, changelog_columns, spec.location, partition_by, spec.properties))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {quoted(spec.name)} AS {current_rows_sql(spec, changelog)}")
     return not existed
+
+
+def current_rows_sql(spec: TableSpec, changelog: str) -> str:
+    """The latest change per key of ``changelog``, without deletes."""
+    groups = [*spec.keys, *(["day"] if spec.partition_column in spec.keys else [])]
+    rest = [c for c in spec.columns if c not in spec.keys]
+    latest = ", ".join(["topic", "partition", "offset", "row_kind", *map(_ident, rest)])
+    columns = ", ".join(_ident(c) if c in spec.keys else f"latest.{_ident(c)}" for c in spec.columns)
+    keys = ", ".join(map(_ident, groups))
+    return (
+        f"SELECT {columns} FROM (SELECT {keys}, max(struct({latest})) AS latest FROM {quoted(changelog)} GROUP BY {keys}) "
+        f"WHERE latest.row_kind <> {_text(DELETE)}"
+    )

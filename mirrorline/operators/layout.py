@@ -13,16 +13,14 @@ def with_day(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumn("day", F.to_date(F.col(spec.partition_column)))
 
 
-def write_partitioned(df: DataFrame, spec: TableSpec, mode: str = "append", day_spread: int = 4) -> None:
+def write_partitioned(df: DataFrame, spec: TableSpec, mode: str = "append") -> None:
     """Write ``df`` to ``spec.location`` under ``day=`` folders of the partition column's day.
 
-    Rows of one day go to at most ``day_spread`` tasks, chosen by a hash of the key, so a write
-    makes a few files per day instead of one per day per task, and a busy day is still written by
-    several tasks. An unpartitioned spec writes plain Parquet.
+    Rows are gathered by day, so a quiet day gets one file; adaptive execution splits a busy day among as
+    many tasks as its size needs. An unpartitioned spec writes plain Parquet.
     """
     if not spec.partition_column:
         df.write.mode(mode).parquet(spec.location)
         return
     dated = df if "day" in df.columns else with_day(df, spec)
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in spec.keys]), F.lit(day_spread))
-    dated.repartition(F.col("day"), salt).write.mode(mode).partitionBy("day").parquet(spec.location)
+    dated.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(spec.location)

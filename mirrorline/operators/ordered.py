@@ -45,7 +45,7 @@ def mark_segments(
         .select(*[F.col(g).alias(f"_k_{g}") for g in group], F.lit(True).alias(HOT))
     )
     cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group]
-    joined = df.join(F.broadcast(hot), cond, "left").drop(*[f"_k_{g}" for g in group])
+    joined = df.join(hot, cond, "left").drop(*[f"_k_{g}" for g in group])
     is_hot = F.coalesce(F.col(HOT), F.lit(False))
     lead_col = F.col(order[0]).cast("long")
     return joined.withColumns(
@@ -78,12 +78,12 @@ def row_numbers(seg: DataFrame, group: Sequence[str], order: Sequence, out: str,
     """``row_number()`` over ``group`` in ``order``, on rows marked by :func:`mark_segments`."""
     local = seg.withColumn("_local_rn", F.row_number().over(_seg_window(group, order)))
     counts = seg.where(F.col(HOT)).groupBy(*group, SEG).count()
-    joined = _carry_join(local, _rows_before_segments(counts, group, block), group)
+    joined = _carry_join(local, rows_before_segments(counts, group, block), group)
     numbered = F.col("_local_rn") + F.coalesce(F.col("_rows_before"), F.lit(0))
     return joined.withColumn(out, numbered.cast("long")).drop("_local_rn", "_rows_before")
 
 
-def _rows_before_segments(counts: DataFrame, group: Sequence[str], block: int = 1024) -> DataFrame:
+def rows_before_segments(counts: DataFrame, group: Sequence[str], block: int = 1024) -> DataFrame:
     """Rows in earlier segments of the same group, from per-segment counts.
 
     A two-level running sum: within blocks of ``block`` consecutive segments, then over block

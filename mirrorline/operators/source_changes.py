@@ -1,13 +1,11 @@
 """Bulk changes to a source table: serial-id inserts and ``UPDATE ... SET ... WHERE id BETWEEN``.
 
-Both stay parallel at any size. Serial ids come from per-batch counts and their running sums
-(summed within blocks of batches, then over block totals), never from one window over all rows.
-
-Matching rows to requested id ranges never pairs every row with every range. Requests for the
-same column and range are first reduced to the latest one. A narrow range (fewer than
-``NARROW_RANGE`` ids) is expanded to its ids and joined on the exact id, so a row meets only the
-ranges that contain it. A wide range is expanded to the id buckets it overlaps and joined on the
-bucket; only wide ranges, each covering many ids, meet a bucket's rows.
+Both stay parallel at any size. Serial ids come from row counts per segment of a batch and their
+running sums, never from one window over all rows of a batch.
+
+Rows are never paired with the ranges that hold them. A range is cut into aligned blocks of 1, 16, 256, ...
+ids: at most 30 of a size, however wide the range. Requests that share a block are reduced to the latest,
+and each row then looks up the one block of each size that it lies in.
 """
 
 from __future__ import annotations
@@ -19,50 +17,75 @@ from pyspark.sql import functions as F
 
 from mirrorline.operators import ordered
 
-# Ranges narrower than this are matched id by id; wider ones by buckets of ID_BUCKET ids.
-NARROW_RANGE = 1_024
-ID_BUCKET = 65_536
+SEGMENT_ROWS = 65_536
+BITS = 4  # each size of block is 2**BITS times the one below
+SIZES = 64 // BITS
 
 
 def insert_rows(base: DataFrame, rows: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
     """Append ``rows`` to ``base``, giving the k-th row in ``order`` the id ``max(base id) + k``.
 
-    An empty ``rows`` changes nothing. ``order[0]`` is the batch column: rows are numbered
-    within a batch and the batches' sizes are summed in batch order.
+    An empty ``rows`` changes nothing. ``order`` names the batch column and an integral row number:
+    rows are numbered within ranges of it, and range and batch sizes are summed in order.
     """
+    batch, row = order
     start = F.coalesce(base.select(F.max(id_col)).scalar(), F.lit(0))  # the current largest id
-    seg = rows.withColumns({ordered.HOT: F.lit(True), ordered.SEG: F.col(order[0]).cast("long")})
-    numbered = ordered.row_numbers(seg, [], list(order), "_k")
-    inserted = numbered.withColumn(id_col, (start + F.col("_k")).cast(base.schema[id_col].dataType))
+    segments = rows.withColumns({ordered.HOT: F.lit(True), ordered.SEG: F.floor(F.col(row) / SEGMENT_ROWS)})
+    numbered = ordered.row_numbers(segments, [batch], [row], "_k")
+    sizes = rows.groupBy(F.col(batch).cast("long").alias(ordered.SEG)).count()
+    before = ordered.rows_before_segments(sizes, []).toDF("_batch", "_earlier")
+    placed = numbered.join(before, numbered[batch] == before["_batch"])
+    inserted = placed.withColumn(id_col, (start + F.col("_earlier") + F.col("_k")).cast(base.schema[id_col].dataType))
     return base.unionByName(inserted.select(*base.columns))
 
 
-def _bucket(c: Column) -> Column:
-    return F.floor(c / F.lit(ID_BUCKET)).cast("long")
+def _bits(size: Column) -> Column:
+    return (size * BITS).cast("int")
 
 
-def _covering(ranges: DataFrame) -> DataFrame:
-    """One row per (wide range, id bucket it overlaps); bounds are non-null."""
-    buckets = F.sequence(_bucket(F.col("id_lo")), _bucket(F.col("id_hi")))
-    return ranges.withColumn("_bucket", F.explode(buckets))
+def _block(value: Column, size: Column) -> Column:
+    return F.call_function("shiftright", value, _bits(size))
 
 
-def _is_narrow() -> Column:
-    return (F.col("id_hi") - F.col("id_lo")) < F.lit(NARROW_RANGE)
+def _blocks_inside(lo: Column, hi: Column, size: Column) -> tuple[Column, Column]:
+    """First and last block of a size that lie within lo to hi; the first is larger if none does."""
+    low_bits = F.call_function("shiftleft", F.lit(1).cast("long"), _bits(size)) - 1
+    first = _block(lo, size) + (lo.bitwiseAND(low_bits) != 0).cast("long")
+    last = _block(hi, size) - (hi.bitwiseAND(low_bits) != low_bits).cast("long")
+    return first, last
 
 
-def match_ranges(ids: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Pairs of an id (column ``_id``) and a range (``id_lo <= _id <= id_hi``) that contains it."""
-    valid = ranges.where(F.col("id_lo") <= F.col("id_hi"))
-    narrow = valid.where(_is_narrow()).withColumn("_id", F.explode(F.sequence("id_lo", "id_hi")))
-    by_id = narrow.join(ids, "_id")
-    wide = _covering(valid.where(~_is_narrow()))
-    by_bucket = (
-        wide.join(ids.withColumn("_bucket", _bucket(F.col("_id"))), "_bucket")
-        .where(F.col("_id").between(F.col("id_lo"), F.col("id_hi")))
-        .drop("_bucket")
-    )
-    return by_id.unionByName(by_bucket)
+def _between(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def with_blocks(ranges: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
+    """One row per range and block (``_size``, ``_block``) of its ids; the blocks of a range never overlap.
+
+    Ranges are first cut to the ids that the table has, so open-ended ones cost no more than others.
+    """
+    ends = table.agg(F.min(id_col), F.max(id_col)).first()
+    lo, hi = F.greatest(F.col("id_lo"), F.lit(ends[0]).cast("long")), F.least(F.col("id_hi"), F.lit(ends[1]).cast("long"))
+    cut = ranges.withColumns({"_lo": lo, "_hi": hi}).where("id_lo <= id_hi and _lo <= _hi")
+
+    def of_size(size: Column) -> Column:
+        first, last = _blocks_inside(F.col("_lo"), F.col("_hi"), size)
+        wider = _blocks_inside(F.col("_lo"), F.col("_hi"), size + 1)
+        has_wider = (size < SIZES - 1) & (wider[0] <= wider[1])
+        left = _between(first, F.when(has_wider, wider[0] * 2**BITS - 1).otherwise(last))
+        right = F.when(has_wider, _between((wider[1] + 1) * 2**BITS, last)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(F.concat(left, right), lambda block: F.struct(size.alias("_size"), block.alias("_block")))
+
+    blocks = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(SIZES - 1)), of_size))
+    return cut.withColumn("_b", F.explode(blocks)).select("*", "_b._size", "_b._block").drop("_b", "_lo", "_hi")
+
+
+def ids_by_block(table: DataFrame, id_col: str, blocks: DataFrame) -> DataFrame:
+    """Each id (``_id``) with its block of every size that occurs in ``blocks``, at most 16 sizes."""
+    sizes = [r[0] for r in blocks.select("_size").distinct().collect()]
+    mine = [F.struct(F.lit(s).alias("_size"), _block(F.col(id_col).cast("long"), F.lit(s)).alias("_block")) for s in sizes]
+    own = F.explode(F.array(*mine) if mine else F.array().cast("array<struct<_size:int,_block:bigint>>"))
+    return table.select(F.col(id_col).alias("_id"), own.alias("_b")).select("_id", "_b.*")
 
 
 def update_where(
@@ -80,8 +103,8 @@ def update_where(
     order = F.col("_order")
     winner = F.struct(F.col("set_value").alias("v"), order.alias("o"))
     ranged = requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull())
-    latest_per_range = ranged.groupBy("column", "id_lo", "id_hi").agg(F.max_by(winner, order).alias("w"))
-    matched = match_ranges(table.select(F.col(id_col).alias("_id")), latest_per_range)
+    latest = with_blocks(ranged, table, id_col).groupBy("column", "_size", "_block").agg(F.max_by(winner, order).alias("w"))
+    matched = ids_by_block(table, id_col, latest).join(latest, ["_size", "_block"])
 
     def latest_for(c: str) -> Column:
         mine = F.col("column") == F.lit(c)
@@ -109,33 +132,12 @@ def update_where(
 def rows_affected(table: DataFrame, requests: DataFrame, id_col: str) -> DataFrame:
     """Rows each request matches: ids in ``[id_lo, id_hi]``, or every row when both are NULL.
 
-    Counted once per distinct range. Narrow ranges count the ids they meet one by one; a wide
-    range sums per-bucket totals for the buckets it covers whole and meets ids only in its one or
-    two edge buckets.
+    Counted once per distinct range, from the number of ids in each of its blocks.
     """
-    ids = table.select(F.col(id_col).alias("_id"))
-    ranges = (
-        requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull())
-        .select("id_lo", "id_hi")
-        .distinct()
-        .where(F.col("id_lo") <= F.col("id_hi"))
-    )
-    narrow = ranges.where(_is_narrow()).withColumn("_id", F.explode(F.sequence("id_lo", "id_hi")))
-    narrow_counts = narrow.join(ids, "_id").groupBy("id_lo", "id_hi").agg(F.count(F.lit(1)).alias("_n"))
-    wide = _covering(ranges.where(~_is_narrow()))
-    whole = (F.col("_bucket") > _bucket(F.col("id_lo"))) & (F.col("_bucket") < _bucket(F.col("id_hi")))
-    per_bucket = ids.groupBy(_bucket(F.col("_id")).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-    interior = wide.where(whole).join(per_bucket, "_bucket").groupBy("id_lo", "id_hi").agg(F.sum("_n").alias("_n"))
-    edges = (
-        wide.where(~whole)
-        .join(ids.withColumn("_bucket", _bucket(F.col("_id"))), "_bucket")
-        .where(F.col("_id").between(F.col("id_lo"), F.col("id_hi")))
-        .groupBy("id_lo", "id_hi")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    per_range = narrow_counts.unionByName(interior).unionByName(edges).groupBy("id_lo", "id_hi").agg(
-        F.sum("_n").alias("_matched")
-    )
+    ranges = requests.where(F.col("id_lo").isNotNull() & F.col("id_hi").isNotNull()).select("id_lo", "id_hi").distinct()
+    blocks = with_blocks(ranges, table, id_col)
+    filled = ids_by_block(table, id_col, blocks).groupBy("_size", "_block").agg(F.count("*").alias("_n"))
+    per_range = blocks.join(filled, ["_size", "_block"]).groupBy("id_lo", "id_hi").agg(F.sum("_n").alias("_matched"))
     total = table.select(F.count(F.lit(1))).scalar()  # rows matched by a request without bounds
     with_counts = requests.join(per_range, ["id_lo", "id_hi"], "left")
     everything = F.col("id_lo").isNull() & F.col("id_hi").isNull()

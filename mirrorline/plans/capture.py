@@ -12,6 +12,7 @@ from mirrorline.operators.apply import range_query, upsert_by_key
 from mirrorline.operators.capture import rows_equal
 from mirrorline.operators.source_changes import insert_rows, rows_affected, update_where
 from mirrorline.plans.common import table
+from mirrorline.session import new_run_dir
 from mirrorline.spec import CUSTOMER_IMAGE
 
 COLUMNS = [f.name for f in CUSTOMER_IMAGE]
@@ -73,9 +74,23 @@ WHERE o.id IS NULL OR n.id IS NULL
 """
 
 
+def published(records: DataFrame) -> DataFrame:
+    """Write change records to a new topic folder in the shared storage, and read the topic back."""
+    path = new_run_dir(records.sparkSession, "topic")
+    capture.publish_changes(records, "parquet", {"path": path})
+    return records.sparkSession.read.parquet(path)
+
+
+def stored_table(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table's rows to the shared storage, and read the table back."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def published_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The dump-to-dump diff as change records on the customers topic, tombstones included."""
-    return capture.encode_changes(diff_as_changes(spark, folder), ["id"], TOPIC, F.col("id"))
+    """The dump-to-dump diff, published as change records on the customers topic, tombstones included."""
+    return published(capture.encode_changes(diff_as_changes(spark, folder), ["id"], TOPIC, F.col("id")))
 
 
 def encode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +127,7 @@ def replicate_via_diff(spark: SparkSession, folder: str) -> DataFrame:
     mirror = table(spark, folder, "crm_customers_prev").select(*COLUMNS)
     decoded = env.decode_changes(published_diff(spark, folder), CUSTOMER_IMAGE, "strict")
     changes = decoded.withColumn("id", F.col("id").cast("bigint"))
-    return upsert_by_key(mirror, changes, ["id"])
+    return stored_table(upsert_by_key(mirror, changes, ["id"]), "customers_mirror")
 
 
 REPLICATE_VIA_DIFF_SQL = "WITH diff AS (" + DIFF_AS_CHANGES_SQL + """)
@@ -212,10 +227,10 @@ def demo_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     upd = capture.as_change_events(update_then_capture(spark, folder), ["id"]).withColumn("_phase", F.lit(1))
     events = snap.unionByName(upd)
     seq = F.col("_phase") * F.lit(PHASE_SHIFT) + F.col("id")
-    recs = capture.encode_changes(events, ["id"], TOPIC, seq, with_before=False)
+    recs = published(capture.encode_changes(events, ["id"], TOPIC, seq, with_before=False))
     decoded = env.decode_changes(recs, CUSTOMER_IMAGE, "lenient")
     empty = decoded.limit(0).select(*COLUMNS)
-    table_now = upsert_by_key(empty, decoded, ["id", "updated_at"])
+    table_now = stored_table(upsert_by_key(empty, decoded, ["id", "updated_at"]), "customers_demo")
     return range_query(table_now, "id", 1, 100)
 
 

@@ -52,10 +52,10 @@ def change_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_spec(spark: SparkSession, folder: str, keys: Sequence[str] = ("id", "updated_at")) -> TableSpec:
-    name = CUSTOMERS.name if tuple(keys) == ("id", "updated_at") else CUSTOMERS.name + "_by_" + "_".join(keys)
+    location = job_dir(spark, folder, "changelog", keys)
     spec = TableSpec(
-        name=name,
-        location=job_dir(spark, folder, "changelog", keys),
+        name=f"mirror_{location.split('/')[-2]}.{CUSTOMERS.table}",  # one namespace for each job
+        location=location,
         keys=tuple(keys),
         properties=CUSTOMERS.properties,
     )
@@ -173,9 +173,9 @@ def merge_sink_by_id(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{base}/table"
     spec = CUSTOMERS.with_location(path).with_keys("id")
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         changelog, _ = split_decoded(batch, spec)
-        merge_batch(changelog, path, ["id"], COLUMNS)
+        merge_batch(changelog, path, ["id"], COLUMNS, batch_id)
 
     query = (
         change_stream(spark, folder)
@@ -185,7 +185,7 @@ def merge_sink_by_id(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     await_all([query])
-    return read_merged(spark, path, COLUMNS)
+    return read_merged(spark, path, ["id"], COLUMNS)
 
 
 MERGE_SINK_BY_ID_SQL = CUSTOMERS_BY_ID_SQL

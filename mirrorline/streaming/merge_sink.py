@@ -1,29 +1,29 @@
-"""A keyed table kept current by merging each micro-batch into it (copy-on-write by key bucket).
+"""A keyed table kept current by merging each micro-batch into it.
 
-Where the table format supports ``MERGE INTO`` (Delta Lake, Iceberg), :func:`merge_into_sql` is
-the statement to run from ``foreachBatch``. Plain Parquet has no merge, so :func:`merge_batch`
-does the same work with DataFrames: the table is stored in ``bucket=`` folders by a hash of the
-key, and a micro-batch rewrites only the buckets it touches, by dynamic partition overwrite.
+Where the table format supports ``MERGE INTO`` (Delta Lake, Iceberg), :func:`merge_into` runs it from
+``foreachBatch``. Plain Parquet has no merge, so :func:`merge_batch` writes the latest change per key of each
+micro-batch to a folder of its own, ``batch=<id>-<attempt>``, and readers resolve the latest change over all folders.
+Every so many batches everything so far is folded into one folder, ``folded=<id>-<attempt>``, which replaces what came
+up to that batch for readers once it is complete.
 
-Each stored row keeps the position of the change that produced it, and deletes are stored as
-markers, so a merge is "latest change per key" over the stored rows and the batch together. That
-makes a replayed or out-of-order batch harmless: merging the same batch twice gives the same
-table, which is what lets ``foreachBatch`` offer exactly-once results after a crash.
+No folder is ever changed or removed. A crash can only leave an incomplete one, which readers skip; the
+replayed batch writes a new one with the same rows. Replaced folders stay until the storage's retention removes them, so
+running reads are never cut off.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from mirrorline.operators.apply import latest_per_key
-from mirrorline.session import ensure_checkpoint_dir
+from mirrorline.operators.catalog import quoted
 from mirrorline.spec import DELETE, LATEST_ORDER, POSITION
 
-BUCKET = "bucket"
+FOLD_EVERY = 16
 
 
 def merge_into_sql(target: str, source_view: str, keys: Sequence[str], columns: Sequence[str]) -> str:
@@ -33,61 +33,54 @@ def merge_into_sql(target: str, source_view: str, keys: Sequence[str], columns:
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
     return (
-        f"MERGE INTO {target} t USING {source_view} s ON {on} "
+        f"MERGE INTO {quoted(target)} t USING {source_view} s ON {on} "
         f"WHEN MATCHED AND s.row_kind = '{DELETE}' THEN DELETE "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED AND s.row_kind <> '{DELETE}' THEN INSERT ({cols}) VALUES ({vals})"
     )
 
 
-def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def merge_into(changes: DataFrame, target: str, keys: Sequence[str], columns: Sequence[str]) -> None:
+    """Merge one micro-batch of decoded changes into ``target``, a table (catalog.namespace.name) with ``MERGE``."""
+    latest_per_key(changes.select(*POSITION, "row_kind", *columns), keys, LATEST_ORDER).createOrReplaceTempView("_merge_batch")
+    changes.sparkSession.sql(merge_into_sql(target, "_merge_batch", keys, columns))
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None before the first merge has written it."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """For each id, one folder of ``kind`` under ``path`` that was written to the end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        name, _, number = status.getPath().getName().partition("=")
+        if name == kind and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(number.partition("-")[0])] = status.getPath().toString()
+    return found
+
+
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The newest folded folder, and those of later batches."""
+    folded, batches = _complete(spark, path, "folded"), _complete(spark, path, "batch")
+    last = max(folded, default=-1)
+    return [folded[i] for i in folded if i == last] + [batches[i] for i in sorted(batches) if i > last]
 
 
 def merge_batch(
-    changes: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    buckets: int = 64,
-    bucket_spread: int = 8,
+    changes: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str], batch_id: int, fold_every: int = FOLD_EVERY
 ) -> None:
-    """Merge decoded changes (position, row_kind, columns) into the bucketed table at ``path``."""
+    """Merge decoded changes (position, row_kind, columns) into the table at ``path``. A replay changes nothing."""
     spark = changes.sparkSession
-    ensure_checkpoint_dir(spark)
-    stored_cols = [*POSITION, "row_kind", *columns]
-    batch = latest_per_key(changes.select(*stored_cols), keys, LATEST_ORDER).withColumn(BUCKET, _bucket(keys, buckets))
-    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    stored = _read_stored(spark, path)
-    if stored is not None:
-        stored = stored.where(F.col(BUCKET).isin(touched)).select(*stored_cols, BUCKET)
-        merged = latest_per_key(stored.unionByName(batch), [*keys, BUCKET], LATEST_ORDER)
-    else:
-        merged = batch
-    # Each bucket is written by up to `bucket_spread` tasks, chosen by a second, independent hash
-    # of the key, so a large bucket is not rewritten by one task. The merged buckets are
-    # materialized in the shared checkpoint folder before their old files are replaced, so the
-    # write never reads the folders it overwrites.
-    spread = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(bucket_spread))
-    merged = merged.repartition(F.col(BUCKET), spread).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Current rows of a merged table: stored rows that are not delete markers."""
-    return spark.read.parquet(path).where(F.col("row_kind") != F.lit(DELETE)).select(*columns)
+    latest = latest_per_key(changes.select(*POSITION, "row_kind", *columns), keys, LATEST_ORDER)
+    latest.write.parquet(f"{path}/batch={batch_id}-{uuid.uuid4().hex}")
+    folders = _current_folders(spark, path)
+    if len(folders) > fold_every:
+        rows = latest_per_key(spark.read.parquet(*folders), keys, LATEST_ORDER)
+        last = max(_complete(spark, path, "batch"))
+        rows.write.parquet(f"{path}/folded={last}-{uuid.uuid4().hex}")
+
+
+def read_merged(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Current rows of a merged table: the latest change per key, without deletes."""
+    rows = latest_per_key(spark.read.parquet(*_current_folders(spark, path)), keys, LATEST_ORDER)
+    return rows.where(F.col("row_kind") != F.lit(DELETE)).select(*columns)

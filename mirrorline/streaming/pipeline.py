@@ -37,6 +37,9 @@ DEFAULT_TRIGGER = {"processingTime": "120 seconds"}
 # Process everything available now, in as many micro-batches as the source limits allow, then stop.
 CATCH_UP_TRIGGER = {"availableNow": True}
 
+# Offsets of a topic partition that one task writes for one day.
+OFFSETS_PER_TASK = 100_000
+
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
 
@@ -100,7 +103,6 @@ def start_pipeline(
     spec: TableSpec,
     trigger: dict | None = None,
     mode: str = "lenient",
-    day_spread: int = 4,
     dedupe: bool = True,
 ) -> list[StreamingQuery]:
     """Start the changelog and quarantine sinks of ``spec`` over the streaming ``source``.
@@ -115,11 +117,9 @@ def start_pipeline(
     trig = trigger or DEFAULT_TRIGGER
     deduped = changelog.dropDuplicates(list(POSITION)) if dedupe else changelog
     if spec.partition_column:
-        # Each day's rows go to at most `day_spread` tasks, chosen by a hash of the key: a
-        # micro-batch writes at most `day_spread` files per day it touches, instead of one per
-        # day per task, and a day holding most of a batch is still written by several tasks.
-        salt = F.pmod(F.xxhash64(*[F.col(k) for k in spec.keys]), F.lit(day_spread))
-        deduped = deduped.repartition(F.col("day"), salt)
+        # A day's rows go to one task for each range of offsets: one file per day in a small
+        # micro-batch, and more tasks the more records a busy day has.
+        deduped = deduped.repartition(F.col("day"), F.floor(F.col("offset") / OFFSETS_PER_TASK))
     writer = (
         deduped
         .writeStream.format("parquet")
@@ -169,9 +169,15 @@ def run_pipeline(
         queries = start_pipeline(spark, source, spec, trig, mode, dedupe=dedupe)
         if trig.get("availableNow") or trig.get("once"):
             await_all(queries)
+            refresh_table(spark, spec)
     return queries
 
 
+def refresh_table(spark: SparkSession, spec: TableSpec) -> None:
+    """Let SQL on the table's name see what was committed since this session first read it."""
+    spark.catalog.refreshTable(f"{spec.name}_changelog")
+
+
 def read_changelog(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """The committed changelog rows of ``spec`` (files listed in the sink's metadata log only)."""
     return spark.read.parquet(spec.location)

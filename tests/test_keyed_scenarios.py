@@ -79,7 +79,7 @@ def test_merge_into_statement_applies_deletes_and_upserts():
     from mirrorline.streaming.merge_sink import merge_into_sql
 
     sql = merge_into_sql("lake.customers", "batch", ["id"], ["id", "name"])
-    assert sql.startswith("MERGE INTO lake.customers t USING batch s ON t.id = s.id")
+    assert sql.startswith("MERGE INTO `lake`.`customers` t USING batch s ON t.id = s.id")
     assert "WHEN MATCHED AND s.row_kind = 'DELETE' THEN DELETE" in sql
     assert "WHEN MATCHED THEN UPDATE SET t.id = s.id, t.name = s.name" in sql
     assert "WHEN NOT MATCHED AND s.row_kind <> 'DELETE' THEN INSERT (id, name) VALUES (s.id, s.name)" in sql

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from mirrorline.operators.apply import current_state
 from mirrorline.operators.envelope import decode_changes
-from mirrorline.plans import setup
+from mirrorline.plans import pipelines, setup
 from mirrorline.sources import read_change_records
 from mirrorline.spec import CUSTOMERS
 from mirrorline.streaming.merge_sink import merge_batch, read_merged
+from tests.oracle import assert_same
 
 COLUMNS = CUSTOMERS.columns
 
@@ -21,22 +23,28 @@ def test_merge_batches_out_of_order_and_replayed(spark, sf0001):
     # Batches split by offset parity arrive out of arrival order; the first is replayed at the end.
     first = decoded.where(F.col("offset") % 2 == 1)
     second = decoded.where(F.col("offset") % 2 == 0)
-    path = tempfile.mkdtemp(prefix="mirrorline-merge-") + "/table"
-    for batch in (second, first, second):
-        merge_batch(batch, path, ["id"], COLUMNS, buckets=4)
-    merged = {tuple(r) for r in read_merged(spark, path, COLUMNS).collect()}
-    expected = {tuple(r) for r in current_state(decoded, ["id"], COLUMNS).collect()}
-    assert merged == expected
-
-
-def test_table_setup_twice_changes_nothing(spark, sf0001):
-    first = sorted(map(tuple, setup.table_setup(spark, sf0001).collect()))
-    tables_after_first = {(ns, t.name) for ns in ("default_database", "crm_mirror") for t in spark.catalog.listTables(ns)}
-    second = sorted(map(tuple, setup.table_setup(spark, sf0001).collect()))
-    tables_after_second = {(ns, t.name) for ns in ("default_database", "crm_mirror") for t in spark.catalog.listTables(ns)}
-    assert first == second
-    assert tables_after_first == tables_after_second
-    assert {"customers", "customers_by_id"} <= {name for _, name in tables_after_first}
+    for fold_every in (1, 16):
+        path = tempfile.mkdtemp(prefix="mirrorline-merge-") + "/table"
+        for number, batch in ((0, second), (1, first), (0, second), (1, first), (2, first)):
+            merge_batch(batch, path, ["id"], COLUMNS, number, fold_every)
+        # A merge that was interrupted leaves a folder without a success marker; it is replayed later.
+        first.select("topic", "partition", "offset", "row_kind", *COLUMNS).write.parquet(f"{path}/batch=3-torn")
+        os.remove(f"{path}/batch=3-torn/_SUCCESS")
+        merged = {tuple(r) for r in read_merged(spark, path, ["id"], COLUMNS).collect()}
+        assert merged == {tuple(r) for r in current_state(decoded, ["id"], COLUMNS).collect()}
+        merge_batch(first, path, ["id"], COLUMNS, 3, fold_every)
+        assert merged == {tuple(r) for r in read_merged(spark, path, ["id"], COLUMNS).collect()}
+
+
+def test_setup_lists_the_catalog_after_a_pipeline_run_and_twice(spark, sf0001):
+    current = {tuple(r) for r in pipelines.cdc_to_table(spark, sf0001).collect()}
+    name = pipelines.customers_spec(spark, sf0001).name
+    assert {tuple(r) for r in spark.table(name).collect()} == current
+    assert {tuple(r) for r in spark.sql(f"SELECT * FROM {name} WHERE id BETWEEN 1 AND 100").collect()} == {
+        r for r in current if 1 <= r[0] <= 100
+    }
+    assert_same(setup.table_setup(spark, sf0001), sf0001, setup.TABLE_SETUP_SQL)
+    assert_same(setup.table_setup(spark, sf0001), sf0001, setup.TABLE_SETUP_SQL)
 
 
 def test_created_table_has_requested_columns(spark, sf0001):

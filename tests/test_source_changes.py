@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from mirrorline.operators import source_changes
@@ -14,13 +13,6 @@ from mirrorline.operators.source_changes import insert_rows, rows_affected, upda
 CONVERTERS = {"name": lambda v: v, "address": lambda v: v}
 
 
-@pytest.fixture()
-def small_buckets(monkeypatch):
-    # Tiny widths so that narrow, wide, edge and interior paths all run on a few hundred ids.
-    monkeypatch.setattr(source_changes, "NARROW_RANGE", 4)
-    monkeypatch.setattr(source_changes, "ID_BUCKET", 16)
-
-
 def make_requests(rnd, n):
     reqs = []
     t0 = dt.datetime(2026, 10, 1)
@@ -33,6 +25,8 @@ def make_requests(rnd, n):
         elif kind < 0.2:
             lo = rnd.randint(50, 300)
             hi = lo - rnd.randint(1, 5)  # an inverted range matches nothing
+        elif kind < 0.25:
+            lo, hi = rnd.choice([(-(2**63), 2**63 - 1), (rnd.randint(1, 300), 2**63 - 1), (-5, 2**48)])
         elif kind < 0.6:
             lo = rnd.randint(1, 300)
             hi = lo + rnd.randint(0, 2)
@@ -45,7 +39,7 @@ def make_requests(rnd, n):
     return reqs
 
 
-def test_update_where_matches_brute_force(spark, small_buckets):
+def test_update_where_matches_brute_force(spark):
     rnd = random.Random(3)
     ids = sorted(rnd.sample(range(1, 320), 200))
     table = spark.createDataFrame([(i, f"n{i}", f"a{i}") for i in ids], "id bigint, name string, address string")
@@ -80,7 +74,8 @@ def test_update_where_matches_brute_force(spark, small_buckets):
         assert counts[rid] == expect, (rid, lo, hi)
 
 
-def test_insert_rows_numbers_in_batch_order(spark):
+def test_insert_rows_numbers_in_batch_order(spark, monkeypatch):
+    monkeypatch.setattr(source_changes, "SEGMENT_ROWS", 2)  # one batch is numbered in several segments
     base = spark.createDataFrame([(5, "a"), (9, "b")], "id bigint, name string")
     rows = [(b, r, f"x{b}-{r}") for b in (3, 1, 7) for r in (2, 0, 1)]
     new = spark.createDataFrame(rows, "batch_id bigint, row_no bigint, name string")
