@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mirrorline.plans import capture, decoding, history, pipelines, setup, state, stream_health
+from mirrorline.plans import capture, decoding, history, pipelines, setup, state, stream_health, upkeep
 from tests.oracle import assert_same
 
 JOBS = [
@@ -66,6 +66,9 @@ JOBS = [
     (pipelines, "changes_per_hour"),
     (pipelines, "read_change_stream_counts"),
     (pipelines, "quarantine_by_reason"),
+    (upkeep, "customer_growth_per_day"),
+    (upkeep, "purge_deleted_customers"),
+    (upkeep, "mirror_with_new_column"),
 ]
 
 
