@@ -40,9 +40,26 @@ def lyndon_groups(order: list[int], place: list[int], group: list[int], ends: li
     end = len(order)
     while end:
         start = group[order[end - 1]]
+        if start == end - 1:  # most groups have one member, which follows one suffix at most
+            before = order[start] - 1
+            while before >= 0 and group[before] > start:
+                before = smaller[before]
+            smaller[order[start]] = before
+            if before >= 0:
+                old, at = group[before], place[before]
+                top = ends[old]
+                last = top - 1
+                other = order[last]
+                order[at], place[other] = other, at
+                order[last], place[before] = before, last
+                ends[old] = last
+                ends[last] = top
+                group[before] = last
+            end = start
+            continue
         copies: dict[int, int] = {}  # how often this group's prefix follows in a row, by what it follows
         repeats: dict[int, int] = {}
-        for suffix in sorted(order[start:end]) if end - start > 1 else order[start:end]:
+        for suffix in sorted(order[start:end]):
             before = suffix - 1
             while before >= 0 and group[before] > start:
                 before = smaller[before]

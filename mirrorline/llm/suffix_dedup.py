@@ -126,6 +126,7 @@ def repeated_windows(anchor: np.ndarray, missing: np.ndarray, regions: list[byte
     covered[:, starts] += open_windows
     covered[:, starts + length] -= open_windows
     live = covered.cumsum(axis=1)[:, :-1] > 0
+    live &= np.logical_or.reduceat(live & (copies[:, None] == 1), heads, axis=0)[number]  # copies need no proof
     new = new_columns(data, live, heads, number)
     telling = live & np.logical_or.reduceat(live & (data != data[heads[number]]), heads, axis=0)[number] & new[number]
     row, at = np.nonzero(telling)
@@ -249,7 +250,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     hits = regions.drop("region", "missing").join(repeats, ["anchor", "id"]).where("from <= last and to >= first")
     start = F.col("start") + F.greatest("from", "first")
     end = F.col("start") + F.least("to", "last") + length
-    return hits.groupBy("key").agg(F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
+    spans = hits.groupBy("key").agg(F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
+    return stored(spans, "repeated-spans")
 
 
 def with_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
