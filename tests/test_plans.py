@@ -42,8 +42,9 @@ def test_no_job_evaluates_python_or_windows_over_one_task(spark, sf0001):
     from tests.test_jobs_match_sql import JOBS
 
     # Windows over everything are allowed only where few rows remain: top-k reports number at
-    # most 20 rows, and the insert numbering sums one total per block of 1,024 insert batches.
-    allowed = {"preview_customers", "hot_keys_top20", "bulk_insert_customers"}
+    # most 20 rows, the insert numbering sums one total per block of 1,024 insert batches, and the
+    # growth report sums one row per calendar day.
+    allowed = {"preview_customers", "hot_keys_top20", "bulk_insert_customers", "customer_growth_per_day"}
     for module, name in JOBS:
         plan = plan_text(getattr(module, name)(spark, sf0001))
         assert "EvalPython" not in plan, name
