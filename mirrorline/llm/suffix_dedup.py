@@ -3,10 +3,10 @@
 Equal strings are brought together by content. Of the short byte runs in a 200-byte window, the one with
 the smallest hash is its anchor, so equal windows have equal anchors. Anchors that occur once are done
 with. Around each other anchor a region is cut out that holds every window it can stand for, and equal
-regions are counted as one. The regions of one anchor are lined up on it; only columns in which they
-differ can tell their windows apart. A suffix array over the symbols of those columns gives, for each
-region and column, the longest agreement with any other region, and hence which windows repeat. Windows
-that hold eight bytes which no other region has in that place are left out of it beforehand.
+regions are counted as one. The regions of one anchor are lined up on it. A suffix array over their
+symbols, one for each run of columns that tell them apart alike, gives for each region and column the
+longest agreement with any other region, and hence which windows repeat. Windows that hold eight bytes
+which no other region has in that place are left out of it beforehand.
 """
 
 from __future__ import annotations
@@ -128,18 +128,19 @@ def repeated_windows(anchor: np.ndarray, missing: np.ndarray, regions: list[byte
     live = covered.cumsum(axis=1)[:, :-1] > 0
     live &= np.logical_or.reduceat(live & (copies[:, None] == 1), heads, axis=0)[number]  # copies need no proof
     new = new_columns(data, live, heads, number)
-    telling = live & np.logical_or.reduceat(live & (data != data[heads[number]]), heads, axis=0)[number] & new[number]
-    row, at = np.nonzero(telling)
-    symbols = np.unique((number[row] * width + at) << 8 | data[row, at], return_inverse=True)[1]
+    telling = live & new[number]  # also where live rows agree: a row that is live alone there has no partner
+    row, at = np.nonzero(np.pad(telling, ((0, 0), (0, 1)), constant_values=True))
+    values = (number[row] * width + at) << 8 | data[row, np.minimum(at, width - 1)]
+    symbols = np.unique(np.where(at < width, values, -1 - row), return_inverse=True)[1]  # each row ends in a symbol of its own
     order = suffix_array(symbols)
     shared = np.append(shared_prefixes(symbols, order), 0)
-    longest = np.zeros(len(symbols) + 1, np.int64)
+    longest = np.zeros(len(symbols), np.int64)
     longest[order] = np.maximum(shared[:-1], shared[1:])
 
     passed = np.concatenate([np.zeros((len(data), 1), np.int64), telling.cumsum(axis=1)], axis=1)
     begins = np.maximum.accumulate(np.where(new, column, 0), axis=1)[:, starts][number]  # of the run that a start is in
     skipped = np.take_along_axis(passed, begins, axis=1)
-    offset = np.concatenate([[0], passed[:-1, -1].cumsum()])
+    offset = np.concatenate([[0], (passed[:-1, -1] + 1).cumsum()])
     agreed = longest[offset[:, None] + skipped]
     return (copies[:, None] > 1) | open_windows & (passed[:, starts + length] - skipped <= agreed)
 
@@ -147,10 +148,11 @@ def repeated_windows(anchor: np.ndarray, missing: np.ndarray, regions: list[byte
 def new_columns(data: np.ndarray, live: np.ndarray, heads: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Per group, the columns that may tell live rows apart in another way than the column before.
 
-    Where live rows have no more than two values, one of them the first row's, a column repeats the one before
-    if the same rows are live and the same rows have the first row's value. One symbol then stands for both.
+    Where live rows have no more than two values, a column repeats the one before if the same rows are live and
+    the same rows have the first live row's value. One symbol then stands for both.
     """
-    first = data == data[heads[number]]
+    leading = np.minimum.reduceat(np.where(live, np.arange(len(data))[:, None], len(data) - 1), heads, axis=0)
+    first = data == np.take_along_axis(data, leading, axis=0)[number]
     other = live & ~first
     low = np.minimum.reduceat(np.where(other, data, 255), heads, axis=0)
     plain = low >= np.maximum.reduceat(np.where(other, data, 0), heads, axis=0)

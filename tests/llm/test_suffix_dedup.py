@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from mirrorline.llm import suffix_dedup
@@ -37,7 +38,32 @@ def made_texts() -> list[str | None]:
     around = [prose(rng.randint(0, 300)) + passage + prose(rng.randint(0, 300)) for _ in range(30)]
     cut = [prose(99) + passage[: rng.randint(150, 260)] + "!" for _ in range(10)]
     odd = ["", None, "ab" * 5000, "a" * 1000, passage, passage, long[100:299], long[100:300], prose(200_000) + passage]
-    return [long, *edited, *around, *cut, *odd, prose(150)]
+    passages = [prose(rng.randint(60, 190)) for _ in range(12)]
+    recombined = [prose(120) + "".join(rng.sample(passages, 4)) + prose(120) for _ in range(30)]
+    return [long, *edited, *around, *cut, *odd, prose(150), *recombined]
+
+
+def test_recombined_passages():
+    """Texts that share passages of 60 to 190 bytes in new combinations, around one anchor."""
+    rng, length, before = random.Random(4), 200, 200 - suffix_dedup.GRAM
+    width = before + length
+    for _ in range(400):
+        sources = [bytes(rng.choices(b"abcdefgh", k=width)) for _ in range(rng.randint(2, 4))]
+        anchor = bytes(rng.choices(b"abcdefgh", k=suffix_dedup.GRAM))
+        sources = [s[:before] + anchor + s[length:] for s in sources]
+        regions = set(sources)
+        for _ in range(rng.randint(1, 3)):
+            made = bytearray(rng.choices(b"abcdefgh", k=width))
+            left, right = (rng.randint(60, 190) for _ in range(2))
+            made[length - left : length] = rng.choice(sources)[length - left : length]
+            made[before : before + right] = rng.choice(sources)[before : before + right]
+            made[before:length] = anchor
+            regions.add(bytes(made))
+        regions = rng.sample(sorted(regions), len(regions))
+        ones, none = np.ones(len(regions), np.int64), np.zeros(len(regions), np.int64)
+        got = suffix_dedup.repeated_windows(none, none, regions, ones, length)
+        counts = Counter((i, r[i : i + length]) for r in regions for i in range(before + 1))
+        assert got.tolist() == [[counts[i, r[i : i + length]] > 1 for i in range(before + 1)] for r in regions]
 
 
 @pytest.mark.parametrize("crowded", [50_000, 5])
