@@ -29,6 +29,17 @@ def test_notice_over_several_lines_and_odd_texts(spark):
     assert got == {1: [("Apache-2.0", 2, 4)], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_full_texts_headers_and_notices_within_passages():
+    known = licences.Templates([*licences.TEMPLATES.items(), *licences.HEADERS, *licences.full_texts()], licences.SIMILARITY)
+    other = "\n".join(f"line {i} holds word{i} and word{i + 1}" for i in range(300))
+    for licence, text in [*licences.HEADERS, *licences.full_texts()]:
+        for whole in (text, f"{other}\n{text}\n{other}", f"{other} {' '.join(text.split())} {other}"):
+            found = known.scan(whole)
+            assert max(found, key=lambda m: m[1])[0] == licence, (licence, found)
+    assert known.scan(f"{other}\nsome words before it. Released under the\nMIT License. And many more words that follow\n{other}") == [("MIT", 1.0, 300, 301)]
+    assert known.scan(other) == []
+
+
 def test_audit_finds_exactly_the_damage(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     records = warc_fixity.stored(warc_fixity.warc_records(pages, 20), "records")
