@@ -126,25 +126,48 @@ def linked_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFr
     return own.join(near, "key").where((F.col("a") < F.col("b")) & (differing <= most_bits)).select("a", "b").distinct()
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc`` (all columns of ``docs``) and a ``key`` that only rows with equal id and text share."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
+
+
+def linked_groups(docs: DataFrame, shingle_words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``key`` and ``fp`` per document, and per fingerprint its first document and its component's.
+
+    The first document (``unnamed``, ``doc_id``, ``key``) is the one of the smallest id, any id coming before none.
+    """
+    prints = keyed(docs).select("doc.doc_id", "key", fingerprints(F.col("doc.text"), shingle_words).alias("fp"))
+    prints = stored(prints, "fingerprints")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "key")
+    first = stored(prints.groupBy("fp").agg(F.min(identity).alias("first")), "distinct-fingerprints")
+    links = linked_fingerprints(first.select("fp"), most_bits)
+    links = links.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("first_a", "first_b")
+    roots = components(links).toDF("first", "root")
+    return prints, first.join(roots, "first", "left").select("fp", "first", F.coalesce("root", "first").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` (hex), ``component_id``, the smallest id linked to it, directly or not.
 
     ``docs`` needs ``doc_id`` and ``text``. Equal fingerprints count as one throughout, so large groups
     of copies cost one row. A document without an id is in its component but never names it.
     """
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    first = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    links = linked_fingerprints(first.select("fp"), most_bits)
-    links = links.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("first_a", "first_b")
-    roots = components(links.dropna())
-    named = first.join(roots.toDF("first", "root"), "first", "left").select("fp", F.coalesce("root", "first").alias("component_id"))
+    prints, groups = linked_groups(docs, shingle_words, most_bits)
+    named = groups.select("fp", F.when(~F.col("root.unnamed"), F.col("root.doc_id")).alias("component_id"))
     return prints.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` without those linked to a smaller id. Documents without an id stay."""
-    found = near_duplicates(docs, shingle_words, most_bits)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of linked documents: that of the smallest id, or any if none has an id."""
+    prints, groups = linked_groups(docs, shingle_words, most_bits)
+    kept = groups.where("first = root").select("first.key")
+    copied = prints.groupBy("key").count().where("count > 1").select("key")
+    copied = stored(kept.join(copied, "key", "left_semi"), "kept-copies")
+    rows = keyed(docs)
+    if copied.isEmpty():
+        return rows.join(kept, "key", "left_semi").select("doc.*")
+    single = rows.join(kept.join(copied, "key", "left_anti"), "key", "left_semi")
+    return single.union(rows.join(copied, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

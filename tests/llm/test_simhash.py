@@ -54,7 +54,7 @@ def test_documents(spark, sf0001):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, fp string")
     got = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got == {(3, 3), (7, 3), (5, 5), (9, 5), (11, 11), (None, 3)}
-    assert simhash.drop_near_duplicates(docs).count() == 4
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [3, 5, 11]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
@@ -64,6 +64,15 @@ def test_documents(spark, sf0001):
     assert {r.doc_id: r.component_id for r in found} == brute_force(prints)
 
 
+def test_one_row_stays_of_repeated_rows_and_of_copies_without_an_id(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "other words under one id"), (None, "no id here"), (None, "no id here"), (None, "NO ID here"), (2, "e f g")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [(0, "no id here"), (1, "a b c d"), (1, "other words under one id"), (2, "e f g")]
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     rng = np.random.default_rng(1)
     order = rng.permutation(300).tolist()
