@@ -4,7 +4,8 @@ Text is cut into windows of eight words. Each window is compressed by zstandard
 dictionary of ordinary prose, and with the same dictionary extended by what training found typical of
 toxic text. Where the second is shorter by some bytes, the window holds toxic wording. How much each
 saving counts is calibrated on labelled documents, so one window that is shorter by chance does not
-condemn a long text.
+condemn a long text. A text counts as toxic as a whole or for its most toxic run of windows, however much
+ordinary text surrounds that.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ CANDIDATES = 600  # wordings weighed for the toxic dictionary
 LEAST_SAVING = 0.3  # bytes in a window, on average
 LEAST_SPREAD = 0.25  # of the most widespread wording's texts; leaves out what only a group of similar texts repeats
 LARGEST_SAVING = 12
+RUN_HANDICAP = 8.0  # log-odds taken off the most toxic run, as the best of thousands of runs has some by chance
 THRESHOLD = 0.3
 WORDING = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]{4,24}")
 
@@ -66,7 +68,7 @@ def lengths(dictionary: bytes, chunks: Sequence[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the weight of a window by the bytes saved, and how the sum of weights becomes log-odds."""
+    """Two dictionaries, the weight of a window by the bytes saved, and how evidence becomes log-odds."""
 
     ordinary: bytes
     toxic: bytes
@@ -75,8 +77,13 @@ class ToxicityModel:
     offset: float = 0.0
 
     def evidence(self, text: str) -> float:
+        """The sum of all windows' weights, or that of the run with the largest sum less a handicap, if that is more."""
         chunks = windows(text)
-        return float(np.take(self.weights, savings(self.ordinary, self.toxic, chunks)).sum()) if chunks else 0.0
+        if not chunks:
+            return 0.0
+        sums = np.concatenate([[0.0], np.take(self.weights, savings(self.ordinary, self.toxic, chunks)).cumsum()])
+        strongest = (sums[1:] - np.minimum.accumulate(sums[:-1])).max()
+        return float(max(sums[-1], strongest - RUN_HANDICAP))
 
     def score(self, text: str) -> float:
         """Probability, from 0 to 1, that the text is toxic."""

@@ -32,6 +32,14 @@ def test_held_out_texts(model):
     assert sum(model.score(prose(rng, 90)) >= toxicity.THRESHOLD for _ in range(100)) <= 3
 
 
+def test_a_toxic_passage_counts_however_long_the_rest_is(model):
+    rng = random.Random(10)
+    for words in (1000, 20_000):
+        before, after = prose(rng, words), prose(rng, words)
+        assert model.score(f"{before} {after}") < toxicity.THRESHOLD
+        assert model.score(f"{before} {prose(rng, 90, 12)} {after}") >= toxicity.THRESHOLD
+
+
 def test_documents_keep_their_columns_and_odd_texts_are_kept(spark, model):
     rng = random.Random(9)
     rows = [(1, prose(rng, 60), "a"), (2, prose(rng, 60, 8), "b"), (3, None, None), (4, "", "c"), (None, prose(rng, 5000), "d"), (1, "word", "e")]
