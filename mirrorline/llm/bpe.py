@@ -103,7 +103,9 @@ class BytePairs:
             except UnicodeEncodeError:
                 if unassigned().search(text):
                     return self.library_words(text)
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final-sigma rule
+            if not unicodedata.is_normalized("NFC", text):  # the two sets of tables may order marks differently
+                return self.library_words(text)
+            text = text.replace("Σ", "σ")  # no final-sigma rule
         return WORD.findall(text.lower())
 
     def library_words(self, text: str) -> list[str]:
@@ -369,17 +371,19 @@ class Codec:
         spark.sparkContext.addFile(f"{folder}/{self.lexicon}")
 
     def encode(self, text: Column) -> Column:
-        """Token ids of each text, as ARRAY<INT>."""
+        """Token ids of each text, as ARRAY<INT>.
+
+        Spark is told that the function is not deterministic, or it would run it again for each use of the ids.
+        """
         tokenizer, lexicon = self.tokenizer, self.lexicon
 
-        @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
             encoder = shipped_encoder(tokenizer, lexicon)
             rows = [encoder.encode(t) for t in strings(texts)]
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
-        return encoded(text)
+        return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text that the tokenizer's library gives for these ids: their tokens, joined by spaces."""

@@ -25,6 +25,7 @@ TEXTS = [
     "we'll they've 'tis can't \x1c \x85   end",
     "same words same words",
     "same words same words",
+    "marks in an order of their own: \u09fe\u0327 e\u0301\u0327",
 ]
 
 
@@ -44,6 +45,11 @@ def test_encoding_and_decoding_equal_the_library(spark, library, words):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_each_text_is_encoded_once(spark, sf0001):
+    plan = bpe.encoding_digests(spark, sf0001, PATH)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encoded(text") == 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, ids string")
     codec = bpe.Codec(docs, PATH)
