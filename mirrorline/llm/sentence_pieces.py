@@ -67,7 +67,8 @@ class Pieces(dict):
                 self.spaced[i], self.bytes[i] = name.startswith(SPACE), name.replace(SPACE, " ").encode()
                 self.automaton.add_word(name, (i, len(name)))
         self.automaton.make_automaton()
-        self.names = names
+        self.names, self.lengths = names, list(map(len, names))
+        self.packed = [struct.pack("<i", i) for i in range(len(names))]
         self.control = {i for i in range(len(names)) if model.is_control(i)}
         self.after: list[dict[int, bool]] = [{} for _ in range(len(names) + 1)]  # the last one is for NOTHING
         self.known_pairs = 0
@@ -77,14 +78,16 @@ class Pieces(dict):
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by the definition: join the neighbours of best score, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, find, none = list(text), self.scores.get, -np.inf
+        joins = [find(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joins and (best := max(joins)) > none:
+            at = joins.index(best)
+            parts[at] += parts.pop(at + 1)
+            del joins[at]
+            if at:
+                joins[at - 1] = find(parts[at - 1] + parts[at], none)
+            if at < len(joins):
+                joins[at] = find(parts[at] + parts[at + 1], none)
         return parts
 
     def compatible(self, left: int, right: int) -> bool:
@@ -107,16 +110,20 @@ class Pieces(dict):
                     last[at] = piece
         return last
 
-    def word_ids(self, word: str) -> list[int]:
-        last, at, found = self.prefix_table(word), len(word) - 1, []
+    def word_ids(self, word: str) -> bytes:
+        """Ids of one word, read backwards from the table."""
+        last, lengths, packed = self.prefix_table(word), self.lengths, self.packed
+        at, found = len(word) - 1, []
         while at >= 0:
-            if last[at] == NOTHING:
-                found += [self.of_byte[b] for b in reversed(word[at].encode())]
+            piece = last[at]
+            if piece == NOTHING:
+                found += [packed[self.of_byte[b]] for b in reversed(word[at].encode())]
                 at -= 1
             else:
-                found.append(last[at])
-                at -= len(self.names[last[at]])
-        return found[::-1]
+                found.append(packed[piece])
+                at -= lengths[piece]
+        found.reverse()
+        return b"".join(found)
 
     def split(self, text: str) -> list[str]:
         """Words with the blanks before them; no piece reaches from one into another."""
@@ -126,17 +133,16 @@ class Pieces(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.word_ids(word)
-        packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:  # what came first is mostly what is frequent
                 for rare in list(self)[CACHED_WORDS // 4 :]:
                     del self[rare]
-            self[word] = packed
-        return packed
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text and the end id, as little-endian 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.split(text) if text else ())) + struct.pack("<i", self.end)
+        return b"".join(map(self.__getitem__, self.split(text) if text else ())) + self.packed[self.end]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of any ids; bytes that form no character become U+FFFD each."""
