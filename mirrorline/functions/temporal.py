@@ -39,6 +39,11 @@ def epoch_micros_to_timestamp(micros: Column) -> Column:
     return F.timestamp_add("MILLISECOND", div_toward_zero(micros.cast("long"), 1000), epoch_ntz())
 
 
+def epoch_micros_to_exact_timestamp(micros: Column) -> Column:
+    """Microseconds since the epoch as a TIMESTAMP_NTZ, none of them cut off."""
+    return F.timestamp_add("MICROSECOND", micros.cast("long"), epoch_ntz())
+
+
 def timestamp_to_epoch_micros(ts: Column) -> Column:
     """A TIMESTAMP_NTZ as microseconds since 1970-01-01 00:00:00."""
     return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)

@@ -53,30 +53,14 @@ def table_ddl(
     return ddl
 
 
-def ensure_table(spark: SparkSession, spec: TableSpec, changelog_columns: Sequence[tuple[str, str, bool]]) -> bool:
-    """Create the namespace and the table of ``spec`` if absent; return whether the table was new.
-
-    The table's name is a view of its current rows, for SQL; the changelog behind it is stored as
-    ``<name>_changelog``. An existing table is accepted as it is, whatever its schema; errors are raised,
-    never printed.
-    """
-    ensure_namespace(spark, spec.namespace)
-    existed = spark.catalog.tableExists(spec.name)
-    partition_by = ["day"] if spec.partition_column else []
-    changelog = f"{spec.name}_changelog"
-    spark.sql(table_ddl(changelog, changelog_columns, spec.location, partition_by, spec.properties))
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {quoted(spec.name)} AS {current_rows_sql(spec, changelog)}")
-    return not existed
-
-
-def current_rows_sql(spec: TableSpec, changelog: str) -> str:
-    """The latest change per key of ``changelog``, without deletes."""
+def current_rows_sql(spec: TableSpec, history: str) -> str:
+    """The latest change per key of ``history``, without deletes."""
     groups = [*spec.keys, *(["day"] if spec.partition_column in spec.keys else [])]
     rest = [c for c in spec.columns if c not in spec.keys]
     latest = ", ".join(["topic", "partition", "offset", "row_kind", *map(_ident, rest)])
     columns = ", ".join(_ident(c) if c in spec.keys else f"latest.{_ident(c)}" for c in spec.columns)
     keys = ", ".join(map(_ident, groups))
     return (
-        f"SELECT {columns} FROM (SELECT {keys}, max(struct({latest})) AS latest FROM {quoted(changelog)} GROUP BY {keys}) "
+        f"SELECT {columns} FROM (SELECT {keys}, max(struct({latest})) AS latest FROM {quoted(history)} GROUP BY {keys}) "
         f"WHERE latest.row_kind <> {_text(DELETE)}"
     )

@@ -34,8 +34,8 @@ _WRAPPED = "_wrapped"
 def with_parsed_json(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``: the binary ``column`` parsed as UTF-8 JSON into a VARIANT (NULL if invalid).
 
-    Spark's parser stops after the first value, so the text is parsed as a member of an object that must go
-    on behind it; anything after the value then breaks the object. Of repeated members the last counts.
+    Spark's parser stops after the first value, so the text is parsed as the first of two elements of an array.
+    Text that holds more or less than one value gives another number of elements. Of repeated members the last counts.
 
     The parse sits behind a one-element explode: filters on the parsed value cannot be pushed
     below it, so the optimizer never copies the parse into each filter condition and every value
@@ -43,11 +43,11 @@ def with_parsed_json(df: DataFrame, column: str, name: str) -> DataFrame:
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(column)
-    wrapped = F.concat(F.lit('{"value":'), raw.cast("string"), F.lit(',"end":1}'))
+    wrapped = F.concat(F.lit("["), raw.cast("string"), F.lit(",1]"))
     parsed = F.when(F.is_valid_utf8(raw), F.try_parse_json(wrapped))
     whole = df.select("*", F.explode(F.array(parsed)).alias(_WRAPPED))
-    value = F.when(F.variant_get(_WRAPPED, "$.end", "variant").isNotNull(), F.variant_get(_WRAPPED, "$.value", "variant"))
-    return whole.withColumn(name, value).drop(_WRAPPED)
+    first, second, third = (F.variant_get(_WRAPPED, f"$[{i}]", "variant") for i in range(3))
+    return whole.withColumn(name, F.when(second.isNotNull() & third.isNull(), first)).drop(_WRAPPED)
 
 
 def drop_tombstones(records: DataFrame) -> DataFrame:
@@ -164,6 +164,8 @@ def raw_image_fields(projected: DataFrame, image: Sequence[ImageField] = CUSTOME
 
 def _decode_field(f: ImageField, mode: str) -> Column:
     value = coerce.field(F.col(IMAGE), f.name)
+    if f.kind == "text":
+        return coerce.json_text(value)
     if f.kind == "string":
         return coerce.lenient_text(value) if mode == "lenient" else coerce.json_text(value)
     if mode == "lenient":
@@ -200,6 +202,18 @@ def out_of_range_fields(image: Sequence[ImageField]) -> Column:
     return F.when(listed != F.lit(""), listed)
 
 
+def undeclared_text(image: Sequence[ImageField]) -> Column:
+    """The text fields of a row image that ``image`` does not declare, as a JSON object; NULL if there are none.
+
+    Kept beside the row, they let a column be declared later without losing what came before.
+    """
+    fields = F.try_variant_get(F.col(IMAGE), "$", "map<string,variant>")
+    declared = [f.name for f in image]
+    others = F.map_filter(fields, lambda k, v: ~k.isin(declared) & coerce.is_json_string(v))
+    text = F.transform_values(others, lambda k, v: F.variant_get(v, "$", "string"))
+    return F.when(F.size(others) > 0, F.to_json(text))
+
+
 def decode_image(image: Sequence[ImageField], mode: str) -> list[Column]:
     """Typed image columns. Lenient mode fills defaults (0, '', 'null', 1970-01-01); strict keeps NULL.
 

@@ -158,5 +158,19 @@ def max_before(seg: DataFrame, group: Sequence[str], order: Sequence[str], value
     return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_local", "_carry")
 
 
+def last_values(seg: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Fill NULLs in ``values`` with the latest value of the same column among earlier rows of the group."""
+    so_far = _seg_window(group, list(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = seg.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in values})
+    place = F.struct(*order)
+    at_end = [F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in values]
+    ends = seg.where(F.col(HOT)).groupBy(*group, SEG).agg(*at_end)
+    earlier = Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*group, SEG, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in values])
+    joined = _carry_join(filled, carry, group)
+    carried = joined.withColumns({c: F.coalesce(c, f"_before_{c}") for c in values})
+    return carried.drop(*[f"_before_{c}" for c in values])
+
+
 def strip_segments(df: DataFrame) -> DataFrame:
     return df.drop(SEG, HOT)

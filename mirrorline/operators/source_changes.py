@@ -15,11 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorline.functions.temporal import timestamp_to_epoch_micros
 from mirrorline.operators import ordered
 
 SEGMENT_ROWS = 65_536
 BITS = 4  # each size of block is 2**BITS times the one below
 SIZES = 64 // BITS
+DAY_MICROS = 86_400_000_000
 
 
 def insert_rows(base: DataFrame, rows: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
@@ -129,6 +131,32 @@ def update_where(
     return updated.select(*out)
 
 
+def every_change(
+    table: DataFrame, requests: DataFrame, id_col: str, converters: Mapping[str, callable], max_group_rows: int = 1_000_000
+) -> DataFrame:
+    """Every state that a row goes through while the requests run, as log-based capture would report them.
+
+    ``table`` holds the rows before any request and, in ``op``, how each came about. The result has these rows as
+    ``version`` 1 and, for each request and row that it matches, an update (``op`` 'u') with the row after it, even if no
+    value changes. ``requests`` are those of :func:`update_where`, with ``requested_at`` and ``request_id`` for order.
+    An id with very many changes is followed in several tasks, each over a day's requests.
+    """
+    everywhere = F.col("id_lo").isNull() & F.col("id_hi").isNull()
+    least, most = F.lit(-(2**62)), F.lit(2**62)
+    bounds = {"id_lo": F.when(everywhere, least).otherwise(F.col("id_lo")), "id_hi": F.when(everywhere, most).otherwise(F.col("id_hi"))}
+    blocks = with_blocks(requests.withColumns(bounds), table, id_col)
+    matched = ids_by_block(table, id_col, blocks).join(blocks, ["_size", "_block"])
+    at = timestamp_to_epoch_micros(F.col("requested_at"))
+    set_by = {c: F.when(F.col("column") == c, F.struct(convert(F.col("set_value")).alias("v"))) for c, convert in converters.items()}
+    updates = matched.select(F.lit("u").alias("op"), F.col("_id").alias(id_col), at.alias("_at"), "request_id", *[v.alias(c) for c, v in set_by.items()])
+    first = [F.lit(-(2**62)).alias("_at"), F.lit(0).cast("bigint").alias("request_id")]
+    states = table.select("op", id_col, *first, *[F.struct(F.col(c).alias("v")).alias(c) for c in converters]).unionByName(updates)
+    segments = ordered.mark_segments(states, [id_col], ["_at"], max_group_rows, segment_width=DAY_MICROS)
+    followed = ordered.last_values(segments, [id_col], ["_at", "request_id"], list(converters))
+    numbered = ordered.row_numbers(followed, [id_col], ["_at", "request_id"], "version")
+    return numbered.select("op", id_col, "version", *[F.col(c)["v"].alias(c) for c in table.columns if c in converters])
+
+
 def rows_affected(table: DataFrame, requests: DataFrame, id_col: str) -> DataFrame:
     """Rows each request matches: ids in ``[id_lo, id_hi]``, or every row when both are NULL.
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.functions import coerce
+from mirrorline.functions.temporal import epoch_days_to_date, epoch_micros_to_exact_timestamp
 from mirrorline.operators import capture, envelope as env
 from mirrorline.operators.apply import range_query, upsert_by_key
 from mirrorline.operators.capture import rows_equal
-from mirrorline.operators.source_changes import insert_rows, rows_affected, update_where
+from mirrorline.operators.source_changes import every_change, insert_rows, rows_affected, update_where
 from mirrorline.plans.common import table
 from mirrorline.session import new_run_dir
 from mirrorline.spec import CUSTOMER_IMAGE
@@ -38,6 +39,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     reqs = table(spark, folder, "update_requests").dropDuplicates(["request_id"])
     return reqs.select(
         "request_id",
+        "requested_at",
         F.lower("set_column").alias("column"),
         "set_value",
         "id_lo",
@@ -221,6 +223,100 @@ WHERE u.name IS DISTINCT FROM c.name OR u.date_of_joining IS DISTINCT FROM c.dat
 """
 
 
+def capture_every_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every source row, published on the customers topic in commit order and read back.
+
+    The source starts as the customers table; the bulk inserts run, then the UPDATE requests. Offsets of the topic rise with
+    an id's versions: each is made of the version and the id.
+    """
+    base = table(spark, folder, "crm_customers").select(*COLUMNS, F.lit("r").alias("op"))
+    rows = table(spark, folder, "insert_batches").select("batch_id", "row_no", *COLUMNS[1:], F.lit("c").alias("op"))
+    source = stored_table(insert_rows(base, rows, "id", ["batch_id", "row_no"]), "customers_source")
+    states = every_change(source, _requests(spark, folder), "id", CONVERTERS)
+    events = capture.as_change_events(states, ["id"]).withColumnRenamed("after_version", "_version").drop("before_version")
+    recs = published(capture.encode_changes(events, ["id"], TOPIC, F.col("_version") * PHASE_SHIFT + F.col("id"), with_before=False))
+    read = env.project_row_image(env.parse_envelope(recs))
+    fields = env.raw_image_fields(read)
+    return read.select(
+        fields[0].alias("id"),
+        F.floor(F.col("offset") / (2 * PHASE_SHIFT)).alias("version"),
+        "op",
+        fields[1].alias("name"),
+        epoch_days_to_date(fields[2]).alias("date_of_joining"),
+        epoch_micros_to_exact_timestamp(fields[3]).alias("updated_at"),
+        fields[4].alias("address"),
+    )
+
+
+# DuckDB: for each row and event, the last value that was set in every column so far.
+CAPTURE_EVERY_CHANGE_SQL = """
+WITH source AS (
+  SELECT 'r' AS op, id, name, date_of_joining, updated_at, address FROM crm_customers
+  UNION ALL
+  SELECT 'c', (SELECT max(id) FROM crm_customers) + row_number() OVER (ORDER BY batch_id, row_no),
+         name, date_of_joining, updated_at, address
+  FROM insert_batches
+), reqs AS (
+  SELECT DISTINCT request_id, requested_at, lower(set_column) AS col, set_value, id_lo, id_hi FROM update_requests
+), events AS (
+  SELECT op, id, TIMESTAMP '0001-01-01' AS moment, 0 AS request_id, {'v': name} AS name, {'v': date_of_joining} AS date_of_joining,
+         {'v': updated_at} AS updated_at, {'v': address} AS address
+  FROM source
+  UNION ALL
+  SELECT 'u', s.id, r.requested_at, r.request_id,
+         CASE WHEN col = 'name' THEN {'v': set_value} END,
+         CASE WHEN col = 'date_of_joining' THEN {'v': CAST(set_value AS DATE)} END,
+         CASE WHEN col = 'updated_at' THEN {'v': CAST(set_value AS TIMESTAMP)} END,
+         CASE WHEN col = 'address' THEN {'v': set_value} END
+  FROM source s JOIN reqs r ON (r.id_lo IS NULL AND r.id_hi IS NULL) OR (s.id BETWEEN r.id_lo AND r.id_hi)
+)
+SELECT id, row_number() OVER w AS version, op,
+  (last_value(name IGNORE NULLS) OVER w).v AS name,
+  (last_value(date_of_joining IGNORE NULLS) OVER w).v AS date_of_joining,
+  (last_value(updated_at IGNORE NULLS) OVER w).v AS updated_at,
+  (last_value(address IGNORE NULLS) OVER w).v AS address
+FROM events
+WINDOW w AS (PARTITION BY id ORDER BY moment, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def undo_updates_without_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that UPDATE requests without a WHERE clause damaged, as they would be without those requests.
+
+    The restored rows are published as update events, so that mirrors follow, and written into the damaged table.
+    """
+    source, requests = _customers(spark, folder), _requests(spark, folder)
+    meant = requests.where(F.col("id_lo").isNotNull() | F.col("id_hi").isNotNull())
+    damaged = stored_table(update_where(source, requests, "id", CONVERTERS), "customers_damaged")
+    repaired = update_where(source, meant, "id", CONVERTERS)
+    wrong = damaged.select("id", *[F.col(c).alias(f"_now_{c}") for c in COLUMNS[1:]])
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"_now_{c}")), F.lit(c)) for c in COLUMNS[1:]]
+    both = repaired.join(wrong, "id").withColumn("restored_columns", F.concat_ws(",", *differing))
+    restored = stored_table(both.where("restored_columns <> ''").select("id", "restored_columns", *COLUMNS[1:]), "customers_restored")
+    events = capture.as_change_events(restored.drop("restored_columns").withColumn("op", F.lit("u")), ["id"])
+    published(capture.encode_changes(events, ["id"], TOPIC, F.col("id"), with_before=False))
+    untouched = damaged.join(restored, "id", "left_anti")
+    stored_table(untouched.unionByName(restored.drop("restored_columns")), "customers_repaired")
+    return restored
+
+
+UNDO_UPDATES_WITHOUT_WHERE_SQL = "WITH " + UPDATED_CUSTOMERS_CTE + ", " + (
+    UPDATED_CUSTOMERS_CTE.replace("hits AS", "meant_hits AS").replace("FROM hits", "FROM meant_hits")
+    .replace("win AS", "meant_win AS").replace("JOIN win", "JOIN meant_win").replace("updated AS (", "repaired AS (")
+    .replace("reqs AS", "meant AS").replace("JOIN reqs", "JOIN meant")
+    .replace("FROM update_requests", "FROM update_requests WHERE id_lo IS NOT NULL OR id_hi IS NOT NULL")
+) + """
+SELECT r.id, concat_ws(',',
+    CASE WHEN r.name IS DISTINCT FROM d.name THEN 'name' END,
+    CASE WHEN r.date_of_joining IS DISTINCT FROM d.date_of_joining THEN 'date_of_joining' END,
+    CASE WHEN r.updated_at IS DISTINCT FROM d.updated_at THEN 'updated_at' END,
+    CASE WHEN r.address IS DISTINCT FROM d.address THEN 'address' END) AS restored_columns,
+  r.name, r.date_of_joining, r.updated_at, r.address
+FROM repaired r JOIN updated d USING (id)
+WHERE restored_columns <> ''
+"""
+
+
 def demo_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot, update, capture, publish, decode and upsert; then read ids 1 to 100."""
     snap = capture.as_change_events(snapshot_as_changes(spark, folder), ["id"]).withColumn("_phase", F.lit(0))

@@ -192,38 +192,6 @@ def decode_changes_strict(spark: SparkSession, folder: str) -> DataFrame:
 DECODE_CHANGES_STRICT_SQL = with_ctes(PARSED_CTE, DECODED_STRICT_CTE) + f"SELECT {DECODED_COLUMNS} FROM decoded"
 
 
-def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be decoded, with the first reason that applies: the quarantine."""
-    flagged = env.validate_changes(records(spark, folder), on_error="flag")
-    return env.distinct_records(flagged.where(F.col("reason").isNotNull()).select(*POSITION, "reason"))
-
-
-VALIDATE_CHANGES_SQL = with_ctes(PARSED_CTE) + """
-SELECT topic, "partition", "offset", reason FROM checked WHERE reason IS NOT NULL
-"""
-
-
-def require_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Strictly decoded rows that break the target's required columns under key (id, updated_at)."""
-    strict = decoded_distinct(spark, folder, "strict")
-    flagged = env.require_columns(strict, DECLARED, ("id", "updated_at"), on_error="flag")
-    return flagged.where(F.col("null_columns").isNotNull()).select(*POSITION, "row_kind", "null_columns")
-
-
-REQUIRE_COLUMNS_SQL = with_ctes(PARSED_CTE, DECODED_STRICT_CTE) + """
-, flagged AS (
-  SELECT topic, "partition", "offset", row_kind, concat_ws(',',
-    CASE WHEN id IS NULL THEN 'id' END,
-    CASE WHEN name IS NULL AND row_kind <> 'DELETE' THEN 'name' END,
-    CASE WHEN date_of_joining IS NULL AND row_kind <> 'DELETE' THEN 'date_of_joining' END,
-    CASE WHEN updated_at IS NULL THEN 'updated_at' END,
-    CASE WHEN address IS NULL AND row_kind <> 'DELETE' THEN 'address' END) AS null_columns
-  FROM decoded
-)
-SELECT * FROM flagged WHERE null_columns <> ''
-"""
-
-
 def lenient_coercion_report(spark: SparkSession, folder: str) -> DataFrame:
     """How often lenient decoding filled a default or parsed a string, per field and case."""
     parsed = env.with_reject_reason(_parsed(spark, folder)).where(F.col("reason").isNull())

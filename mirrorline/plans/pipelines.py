@@ -16,22 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.operators.apply import preview, range_query
+from mirrorline.operators.envelope import REJECT_REASONS
 from mirrorline.plans.common import with_ctes
-from mirrorline.plans.decoding import DECODED_LENIENT_CTE, PARSED_CTE
+from mirrorline.plans.decoding import DECODED_LENIENT_CTE, DECODED_STRICT_CTE, PARSED_CTE
 from mirrorline.plans.state import CUSTOMERS_BY_ID_SQL, CUSTOMERS_TABLE_SQL
 from mirrorline.session import shared_dir
 from mirrorline.sources import read_change_stream, table_path
 from mirrorline.spec import CUSTOMERS, POSITION, TableSpec
 from mirrorline.streaming import monitors
-from mirrorline.streaming.merge_sink import merge_batch, read_merged
 from mirrorline.streaming.pipeline import (
     CATCH_UP_TRIGGER,
+    REQUIRED,
     await_all,
     read_changelog,
     read_quarantine,
     read_table,
     run_pipeline,
-    split_decoded,
 )
 
 _PROCESS_RUN = uuid.uuid4().hex[:12]
@@ -51,22 +51,24 @@ def change_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_change_stream(spark, "parquet", paths=[table_path(folder, "change_records")])
 
 
-def customers_spec(spark: SparkSession, folder: str, keys: Sequence[str] = ("id", "updated_at")) -> TableSpec:
-    location = job_dir(spark, folder, "changelog", keys)
-    spec = TableSpec(
-        name=f"mirror_{location.split('/')[-2]}.{CUSTOMERS.table}",  # one namespace for each job
-        location=location,
-        keys=tuple(keys),
-        properties=CUSTOMERS.properties,
-    )
+def customers_spec(
+    spark: SparkSession, folder: str, keys: Sequence[str] = ("id", "updated_at"), job: str = "customers"
+) -> TableSpec:
+    """The customers table of one job over one set of change records, in a namespace of its own."""
+    location = job_dir(spark, folder, job, keys)
+    name = f"mirror_{location.split('/')[-2]}_{job}.{CUSTOMERS.table}"
+    return TableSpec(name=name, location=location, keys=tuple(keys), properties=CUSTOMERS.properties)
+
+
+def synced(spark: SparkSession, folder: str, spec: TableSpec, **options) -> TableSpec:
+    """Run the change pipeline over the folder's change records until ``spec`` has caught up."""
+    run_pipeline(spark, change_stream(spark, folder), spec, CATCH_UP_TRIGGER, **options)
     return spec
 
 
 def synced_table(spark: SparkSession, folder: str, keys: Sequence[str] = ("id", "updated_at")) -> TableSpec:
-    """Run the change pipeline over the folder's change records until caught up."""
-    spec = customers_spec(spark, folder, keys)
-    run_pipeline(spark, change_stream(spark, folder), spec, CATCH_UP_TRIGGER)
-    return spec
+    """The customers table that most jobs read, after catching up."""
+    return synced(spark, folder, customers_spec(spark, folder, keys))
 
 
 def cdc_to_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,23 +171,7 @@ PREVIEW_CUSTOMERS_SQL = (
 
 def merge_sink_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """A table keyed by id, kept current by merging each micro-batch of decoded changes into it."""
-    base = job_dir(spark, folder, "merge_sink", ("id",))
-    path = f"{base}/table"
-    spec = CUSTOMERS.with_location(path).with_keys("id")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changelog, _ = split_decoded(batch, spec)
-        merge_batch(changelog, path, ["id"], COLUMNS, batch_id)
-
-    query = (
-        change_stream(spark, folder)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(**CATCH_UP_TRIGGER)
-        .start()
-    )
-    await_all([query])
-    return read_merged(spark, path, ["id"], COLUMNS)
+    return read_table(spark, synced(spark, folder, customers_spec(spark, folder, ["id"], "merged"), merge=True))
 
 
 MERGE_SINK_BY_ID_SQL = CUSTOMERS_BY_ID_SQL
@@ -275,3 +261,35 @@ QUARANTINE_BY_REASON_SQL = with_ctes(PARSED_CTE) + """
 SELECT topic, reason, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset
 FROM checked WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+
+def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the pipeline could not decode and set aside, with the first reason that applies."""
+    quarantined = read_quarantine(spark, synced_table(spark, folder))
+    return quarantined.where(F.col("reason").isin(*REJECT_REASONS)).select(*POSITION, "reason")
+
+
+VALIDATE_CHANGES_SQL = with_ctes(PARSED_CTE) + """
+SELECT topic, "partition", "offset", reason FROM checked WHERE reason IS NOT NULL
+"""
+
+
+def require_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that strict decoding kept out of the table because a required column is NULL, with those columns."""
+    spec = synced(spark, folder, customers_spec(spark, folder, job="strict"), mode="strict")
+    violating = read_quarantine(spark, spec).where(F.col("reason").startswith(REQUIRED))
+    return violating.select(*POSITION, "row_kind", F.replace("reason", F.lit(REQUIRED), F.lit("")).alias("null_columns"))
+
+
+REQUIRE_COLUMNS_SQL = with_ctes(PARSED_CTE, DECODED_STRICT_CTE) + """
+, flagged AS (
+  SELECT topic, "partition", "offset", row_kind, concat_ws(',',
+    CASE WHEN id IS NULL THEN 'id' END,
+    CASE WHEN name IS NULL AND row_kind <> 'DELETE' THEN 'name' END,
+    CASE WHEN date_of_joining IS NULL AND row_kind <> 'DELETE' THEN 'date_of_joining' END,
+    CASE WHEN updated_at IS NULL THEN 'updated_at' END,
+    CASE WHEN address IS NULL AND row_kind <> 'DELETE' THEN 'address' END) AS null_columns
+  FROM decoded
+)
+SELECT * FROM flagged WHERE null_columns <> ''
+"""

@@ -1,4 +1,4 @@
-"""Jobs that look after the mirror: growth per day, purging deleted customers, columns added at the source."""
+"""Jobs that look after the mirror: growth, compaction, expiry, erasing deleted customers, columns added at the source."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from mirrorline.functions import coerce
 from mirrorline.functions.temporal import epoch_days_to_date
 from mirrorline.operators import envelope as env
 from mirrorline.operators import ordered
-from mirrorline.operators.apply import current_state
-from mirrorline.plans.common import decoded_distinct, records, with_ctes
+from mirrorline.operators.apply import latest_per_key
+from mirrorline.plans.common import records, with_ctes
 from mirrorline.plans.decoding import DECODED_LENIENT_CTE, PARSED_CTE
-from mirrorline.session import new_run_dir
-from mirrorline.spec import CUSTOMER_IMAGE, DELETE, LATEST_ORDER, POSITION
+from mirrorline.plans.pipelines import customers_spec, synced, synced_table
+from mirrorline.spec import CUSTOMER_IMAGE, DELETE, POSITION
+from mirrorline.streaming import storage
+from mirrorline.streaming.pipeline import read_table
 
 COLUMNS = [f.name for f in CUSTOMER_IMAGE]
 MAX_GROUP_ROWS = 1_000_000
 DAY_MILLIS = 86_400_000
+EXPIRED_BEFORE_MS = 1_796_083_200_000  # 2026-12-01 00:00:00 UTC
 
 
 def customer_growth_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,19 +74,57 @@ FROM days WHERE added + updated + removed > 0
 """
 
 
+def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers table after its stored history was reduced to current rows, with the change each row comes from."""
+    spec = synced_table(spark, folder)
+    storage.compact(spark, spec, stream_running=False)
+    latest = latest_per_key(storage.read_history(spark, spec), ["day", *spec.keys])
+    return latest.where(F.col("row_kind") != DELETE).select(*POSITION, *COLUMNS, "day")
+
+
+COMPACT_CHANGELOG_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE) + """
+, latest AS (
+  SELECT * FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY topic DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT topic, "partition", "offset", id, name, date_of_joining, updated_at, address, CAST(updated_at AS DATE) AS day
+FROM latest WHERE row_kind <> 'DELETE'
+"""
+
+
+def expire_history(spark: SparkSession, folder: str, before_ms: int = EXPIRED_BEFORE_MS) -> DataFrame:
+    """The stored changes that remain when history from before 2026-12-01 expires.
+
+    The table at that time or later can still be worked out from them.
+    """
+    spec = synced(spark, folder, customers_spec(spark, folder, job="expiring"))
+    storage.expire(spark, spec, before_ms, stream_running=False)
+    return storage.read_history(spark, spec).select(*POSITION, "row_kind", *COLUMNS, "day")
+
+
+EXPIRE_HISTORY_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE) + f"""
+, timed AS (
+  SELECT d.*, (topic, "partition", "offset") AS place,
+    coalesce(json_type(j, '$.payload.source.ts_ms') IN ('BIGINT', 'UBIGINT')
+             AND CAST(json_extract_string(j, '$.payload.source.ts_ms') AS BIGINT) < {EXPIRED_BEFORE_MS}, false) AS old
+  FROM decoded d
+), ends AS (
+  SELECT id, max(place) FILTER (WHERE old) AS latest, min(place) FILTER (WHERE NOT old) AS newer FROM timed GROUP BY id
+)
+SELECT topic, "partition", "offset", row_kind, t.id, name, date_of_joining, updated_at, address, CAST(updated_at AS DATE) AS day
+FROM timed t JOIN ends e ON e.id = t.id
+WHERE NOT old OR (place = latest AND (row_kind <> 'DELETE' OR coalesce(newer < place, false)))
+"""
+
+
 def purge_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The (id, updated_at) keyed table without anything from before a customer's last delete.
 
-    The remaining changelog is written anew, so names and addresses of deleted customers are in neither the
-    table nor the history that it is read from.
+    The stored history is replaced by one that holds no name or address of a deleted customer.
     """
-    changes = decoded_distinct(spark, folder, "lenient")
-    place = F.struct(*LATEST_ORDER)
-    last_delete = changes.where(F.col("row_kind") == DELETE).groupBy("id").agg(F.max(place).alias("_deleted"))
-    kept = changes.join(last_delete, "id", "left").where(F.col("_deleted").isNull() | (place > F.col("_deleted")))
-    path = new_run_dir(spark, "purged_changelog")
-    kept.drop("_deleted").withColumn("day", F.to_date("updated_at")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
-    return current_state(spark.read.parquet(path), ["id", "updated_at"], COLUMNS)
+    spec = synced(spark, folder, customers_spec(spark, folder, job="purged"))
+    storage.erase_deleted(spark, spec, stream_running=False)
+    return read_table(spark, spec)
 
 
 PURGE_DELETED_CUSTOMERS_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE) + """
@@ -99,17 +140,11 @@ QUALIFY row_number() OVER (PARTITION BY d.id, updated_at ORDER BY topic DESC, "p
 def mirror_with_new_column(spark: SparkSession, folder: str, column: str = "loyalty_tier") -> DataFrame:
     """The id-keyed mirror with a text column that the source table gained later on.
 
-    The column comes from the image of each id's latest change; images without it, or with anything but text in
-    it, give NULL. Changes without it are stored with the old columns, as those from before the addition are, and
-    the table is read with the columns of all its files.
+    The table is filled without the column, gains it, and the stream goes on. Rows stored before then get theirs from the
+    text that was kept beside them; images without the field, or with anything but text in it, give NULL.
     """
-    parsed = env.project_row_image(env.validate_changes(records(spark, folder), on_error="drop"))
-    added = coerce.json_text(coerce.field(F.col(env.IMAGE), column)).alias(column)
-    changes = parsed.select(*POSITION, env.classify_op(F.col("op")).alias("row_kind"), *env.decode_image(CUSTOMER_IMAGE, "lenient"), added)
-    path = new_run_dir(spark, "widened_changelog")
-    changes.where(F.col(column).isNull()).drop(column).write.parquet(path)
-    changes.where(F.col(column).isNotNull()).write.mode("append").parquet(path)
-    return current_state(spark.read.option("mergeSchema", "true").parquet(path), ["id"], [*COLUMNS, column])
+    spec = synced(spark, folder, customers_spec(spark, folder, ["id"], "widened"))
+    return read_table(spark, synced(spark, folder, spec.with_text_column(column)))
 
 
 MIRROR_WITH_NEW_COLUMN_SQL = with_ctes(PARSED_CTE, DECODED_LENIENT_CTE) + """

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings this library's jobs are written for. Adaptive execution re-plans joins from measured
 # sizes (a side is broadcast only once its real size is known to be small), merges small shuffle
-# partitions and splits skewed ones; RocksDB keeps streaming state off the JVM heap.
+# partitions and splits skewed ones; RocksDB keeps streaming state off the JVM heap. A table with thousands
+# of day folders is listed by a few dozen tasks, not by one for each folder.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

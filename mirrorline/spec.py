@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 #   string     -> JSON string
 #   date       -> JSON number of days since 1970-01-01
 #   timestamp  -> JSON number of microseconds since 1970-01-01 00:00:00, kept to milliseconds
+#   text       -> JSON string, or NULL for anything else: a column that the source gained later
 FIELD_TYPES = {
     "int": T.IntegerType(),
     "long": T.LongType(),
     "string": T.StringType(),
+    "text": T.StringType(),
     "date": T.DateType(),
     "timestamp": T.TimestampNTZType(),
 }
@@ -89,7 +91,7 @@ class TableSpec:
 
     @property
     def required_columns(self) -> tuple[str, ...]:
-        return tuple(self.columns) if self.required is None else self.required
+        return tuple(f.name for f in self.image if f.kind != "text") if self.required is None else self.required
 
     @property
     def schema(self) -> T.StructType:
@@ -103,6 +105,10 @@ class TableSpec:
     def with_keys(self, *keys: str) -> "TableSpec":
         return replace(self, keys=tuple(keys))
 
+    def with_text_column(self, name: str) -> "TableSpec":
+        """The same table with a text column that the source gained; NULL where a row image has none."""
+        return replace(self, image=(*self.image, ImageField(name, "text")))
+
 
 # The project's target table: keyed by (id, updated_at), partitioned by day(updated_at).
 CUSTOMERS = TableSpec(

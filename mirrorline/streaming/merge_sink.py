@@ -1,30 +1,19 @@
-"""A keyed table kept current by merging each micro-batch into it.
+"""Merging micro-batches into tables of a format that supports ``MERGE INTO``, such as Delta Lake or Iceberg.
 
-Where the table format supports ``MERGE INTO`` (Delta Lake, Iceberg), :func:`merge_into` runs it from
-``foreachBatch``. Plain Parquet has no merge, so :func:`merge_batch` writes the latest change per key of each
-micro-batch to a folder of its own, ``batch=<id>-<attempt>``, and readers resolve the latest change over all folders.
-Every so many batches everything so far is folded into one folder, ``folded=<id>-<attempt>``, which replaces what came
-up to that batch for readers once it is complete.
-
-No folder is ever changed or removed. A crash can only leave an incomplete one, which readers skip; the
-replayed batch writes a new one with the same rows. Replaced folders stay until the storage's retention removes them, so
-running reads are never cut off.
+Plain Parquet has no merge. There, the change pipeline with ``merge=True`` stores the latest change per key of each
+micro-batch, and the table's view resolves them on reading.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from mirrorline.operators.apply import latest_per_key
 from mirrorline.operators.catalog import quoted
 from mirrorline.spec import DELETE, LATEST_ORDER, POSITION
 
-FOLD_EVERY = 16
-
 
 def merge_into_sql(target: str, source_view: str, keys: Sequence[str], columns: Sequence[str]) -> str:
     """``MERGE INTO`` for table formats that support it: latest change per key, deletes applied."""
@@ -41,46 +30,6 @@ def merge_into_sql(target: str, source_view: str, keys: Sequence[str], columns:
 
 
 def merge_into(changes: DataFrame, target: str, keys: Sequence[str], columns: Sequence[str]) -> None:
-    """Merge one micro-batch of decoded changes into ``target``, a table (catalog.namespace.name) with ``MERGE``."""
+    """Merge one micro-batch of decoded changes into ``target`` (catalog.namespace.name), from ``foreachBatch``."""
     latest_per_key(changes.select(*POSITION, "row_kind", *columns), keys, LATEST_ORDER).createOrReplaceTempView("_merge_batch")
     changes.sparkSession.sql(merge_into_sql(target, "_merge_batch", keys, columns))
-
-
-def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
-    """For each id, one folder of ``kind`` under ``path`` that was written to the end."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = {}
-    for status in fs.listStatus(folder) if fs.exists(folder) else []:
-        name, _, number = status.getPath().getName().partition("=")
-        if name == kind and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found[int(number.partition("-")[0])] = status.getPath().toString()
-    return found
-
-
-def _current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The newest folded folder, and those of later batches."""
-    folded, batches = _complete(spark, path, "folded"), _complete(spark, path, "batch")
-    last = max(folded, default=-1)
-    return [folded[i] for i in folded if i == last] + [batches[i] for i in sorted(batches) if i > last]
-
-
-def merge_batch(
-    changes: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str], batch_id: int, fold_every: int = FOLD_EVERY
-) -> None:
-    """Merge decoded changes (position, row_kind, columns) into the table at ``path``. A replay changes nothing."""
-    spark = changes.sparkSession
-    latest = latest_per_key(changes.select(*POSITION, "row_kind", *columns), keys, LATEST_ORDER)
-    latest.write.parquet(f"{path}/batch={batch_id}-{uuid.uuid4().hex}")
-    folders = _current_folders(spark, path)
-    if len(folders) > fold_every:
-        rows = latest_per_key(spark.read.parquet(*folders), keys, LATEST_ORDER)
-        last = max(_complete(spark, path, "batch"))
-        rows.write.parquet(f"{path}/folded={last}-{uuid.uuid4().hex}")
-
-
-def read_merged(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current rows of a merged table: the latest change per key, without deletes."""
-    rows = latest_per_key(spark.read.parquet(*_current_folders(spark, path)), keys, LATEST_ORDER)
-    return rows.where(F.col("row_kind") != F.lit(DELETE)).select(*columns)

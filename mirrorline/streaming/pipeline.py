@@ -1,14 +1,12 @@
-"""The change pipeline: change stream -> decode -> append-only changelog, exactly once.
+"""The change pipeline: change stream -> decode -> stored changes, exactly once.
 
-Each decodable record becomes one changelog row holding its position, row kind, decoded image
-and ``day`` (the calendar day of the partition column). Spark's Parquet streaming sink appends the
-rows under ``day=`` folders and records every committed file in its ``_spark_metadata`` log;
-together with the checkpointed source offsets and de-duplication state, a stopped, crashed or
-replayed run never loses a change or adds one twice. Undecodable records go to a quarantine with
-their reason instead of stopping the job.
+Repeated deliveries of a position are dropped by checkpointed state. Each micro-batch is decoded once and stored under
+its own number: decodable records as changes with their position, row kind and image, the others in a quarantine with
+their reason, instead of stopping the job. A micro-batch that is replayed after a crash overwrites what it had stored, so
+no change is lost or stored twice. One stream can feed several tables, each with its own columns and key.
 
-Current rows are resolved on read (:func:`read_table`): the latest change per key in arrival order,
-without DELETE winners. This is merge-on-read, so writes stay cheap appends.
+Current rows are resolved on read (:func:`read_table`): the latest change per key in arrival order, without DELETE
+winners. Writes thus stay cheap appends, and :mod:`mirrorline.streaming.storage` keeps reads cheap as history grows.
 """
 
 from __future__ import annotations
@@ -16,21 +14,34 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mirrorline.operators.apply import current_state
-from mirrorline.operators.catalog import ensure_table
+from mirrorline.functions import coerce
+from mirrorline.operators.apply import current_state, latest_per_key
 from mirrorline.operators.envelope import (
+    ENVELOPE,
     classify_op,
     decode_image,
     out_of_range_fields,
     project_row_image,
     require_columns,
+    undeclared_text,
     validate_changes,
 )
 from mirrorline.spec import POSITION, TableSpec
+from mirrorline.streaming.storage import (
+    BATCH,
+    UNDECLARED,
+    changelog_name,
+    ensure_table,
+    history_name,
+    quarantine_name,
+    read_history,
+    write_batch,
+)
 
 # Production cadence: progress is committed every 120 seconds.
 DEFAULT_TRIGGER = {"processingTime": "120 seconds"}
@@ -39,58 +50,69 @@ CATCH_UP_TRIGGER = {"availableNow": True}
 
 # Offsets of a topic partition that one task writes for one day.
 OFFSETS_PER_TASK = 100_000
+# How the reason of a row that leaves required columns NULL begins; their names follow.
+REQUIRED = "required:"
 
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
 
 
-def changelog_columns(spec: TableSpec) -> list[tuple[str, str, bool]]:
-    """Columns of the changelog behind ``spec``: position, row kind, image and day."""
-    type_names = {"int": "int", "long": "bigint", "string": "string", "date": "date", "timestamp": "timestamp_ntz"}
-    cols = [
-        ("topic", "string", False),
-        ("partition", "int", False),
-        ("offset", "bigint", False),
-        ("row_kind", "string", False),
-    ]
-    cols += [(f.name, type_names[f.kind], False) for f in spec.image]
-    if spec.partition_column:
-        cols.append(("day", "date", False))
-    return cols
-
-
-def split_decoded(records: DataFrame, spec: TableSpec, mode: str = "lenient") -> tuple[DataFrame, DataFrame]:
-    """Decode a batch or streaming DataFrame of change records.
-
-    Returns ``(changelog, quarantine)``: changelog rows of decodable records, and the position,
-    broker time, reason, key and value of every record worth a look. Undecodable records are kept
-    out of the changelog; in strict mode, so are rows that leave a required column NULL (a DELETE only
-    needs its key columns), with reason ``required:<columns>``. A record with a number too large for its
-    column is in both: decoded with the column's default (or NULL), and as received, with reason
-    ``out_of_range:<columns>``. Tombstones appear in neither.
+def decoded_records(records: DataFrame, spec: TableSpec, mode: str = "lenient") -> DataFrame:
+    """Every non-tombstone record once: its position, decoded row, whether it is ``accepted``, and a ``reason`` to look at it.
+
+    Undecodable records are not accepted; in strict mode, neither are rows that leave a required column NULL (a DELETE only
+    needs its key columns), with reason ``required:<columns>``. A record with a number too large for its column is accepted
+    with the column's default (or NULL) and has the reason ``out_of_range:<columns>``. Only records with a reason keep
+    their key and value.
     """
     flagged = project_row_image(validate_changes(records, on_error="flag"), spec.image)
-    raw = [*POSITION, "timestamp", "key", "value"]
-    good = flagged.where(F.col("reason").isNull())
-    decoded = good.select(*raw, classify_op(F.col("op")).alias("row_kind"), *decode_image(spec.image, mode))
-    noted = F.coalesce("reason", F.concat(F.lit("out_of_range:"), out_of_range_fields(spec.image)))
-    undecodable = flagged.withColumn("reason", noted).where(F.col("reason").isNotNull())
-    undecodable = undecodable.select(*POSITION, "timestamp", "reason", "key", "value")
+    captured = coerce.json_number(F.variant_get(F.col(ENVELOPE), "$.payload.source.ts_ms", "variant"), "bigint")
+    rows = flagged.select(
+        *POSITION,
+        "timestamp",
+        "key",
+        "value",
+        "reason",
+        captured.alias("source_ts_ms"),
+        classify_op(F.col("op")).alias("row_kind"),
+        *decode_image(spec.image, mode),
+        undeclared_text(spec.image).alias(UNDECLARED),
+        F.concat(F.lit("out_of_range:"), out_of_range_fields(spec.image)).alias("_range"),
+    )
+    wrong: Column = F.col("reason")
     if mode == "strict":
-        checked = require_columns(decoded, spec.required_columns, spec.keys, on_error="flag")
-        violating = checked.where(F.col("null_columns").isNotNull()).select(
-            *POSITION, "timestamp", F.concat(F.lit("required:"), F.col("null_columns")).alias("reason"), "key", "value"
-        )
-        decoded = checked.where(F.col("null_columns").isNull())
-        undecodable = undecodable.unionByName(violating)
-    changelog = decoded.select(*POSITION, "row_kind", *spec.columns)
-    if spec.partition_column:
-        changelog = changelog.withColumn("day", F.to_date(F.col(spec.partition_column)))
-    return changelog, undecodable
+        rows = require_columns(rows, spec.required_columns, spec.keys, on_error="flag")
+        wrong = F.coalesce(wrong, F.concat(F.lit(REQUIRED), F.col("null_columns")))
+    rows = rows.withColumns({"accepted": wrong.isNull(), "reason": F.coalesce(wrong, "_range")})
+    noted = F.col("reason").isNotNull()
+    return rows.withColumns({"key": F.when(noted, F.col("key")), "value": F.when(noted, F.col("value"))}).drop("_range", "null_columns")
 
 
-def quarantine_path(spec: TableSpec) -> str:
-    return spec.location.rstrip("/") + "_quarantine"
+def store_batch(
+    records: DataFrame, batch_id: int, specs: Sequence[TableSpec], mode: str = "lenient", merge: bool = False
+) -> None:
+    """Decode one micro-batch and store it in every table; what cannot be applied goes to the first one's quarantine.
+
+    Tables may declare different columns: the records are decoded once, with the columns of all of them. With ``merge``,
+    only the latest change per key is stored.
+    """
+    fields = {f.name: f for spec in specs for f in spec.image}
+    wide = specs[0] if len(specs) == 1 else TableSpec("", "", image=tuple(fields.values()), keys=())
+    rows = decoded_records(records, wide, mode).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for spec in specs:
+            changes = rows.where("accepted")
+            if merge:
+                changes = latest_per_key(changes, spec.keys)
+            if spec.partition_column:
+                # A day's rows go to one task for each range of offsets: one file per day in a small
+                # micro-batch, and more tasks the more records a busy day has.
+                changes = changes.withColumn("day", F.to_date(F.col(spec.partition_column)))
+                changes = changes.repartition(F.col("day"), F.floor(F.col("offset") / OFFSETS_PER_TASK))
+            write_batch(changes, changelog_name(spec), batch_id)
+        write_batch(rows.where("reason is not null"), quarantine_name(specs[0]), batch_id)
+    finally:
+        rows.unpersist()
 
 
 def checkpoint_path(spec: TableSpec, sink: str) -> str:
@@ -100,44 +122,32 @@ def checkpoint_path(spec: TableSpec, sink: str) -> str:
 def start_pipeline(
     spark: SparkSession,
     source: DataFrame,
-    spec: TableSpec,
+    spec: TableSpec | Sequence[TableSpec],
     trigger: dict | None = None,
     mode: str = "lenient",
     dedupe: bool = True,
+    merge: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the changelog and quarantine sinks of ``spec`` over the streaming ``source``.
+    """Start the stream from ``source`` into the table of ``spec``, or into several tables.
 
-    Creates the namespace and table if absent. With ``dedupe``, repeated deliveries of a position
-    are dropped with streaming state kept in the checkpoint, so a copy arriving after a restart is
-    dropped too. That state holds every position seen; a Kafka source reads each offset once per
-    checkpoint, so with Kafka ``dedupe=False`` gives the same changelog without the state.
+    Creates what is absent. Progress is kept beside the first table. With ``dedupe``, repeated deliveries of a position
+    are dropped with streaming state kept in the checkpoint, so a copy arriving after a restart is dropped too.
+    That state holds every position seen; a Kafka source reads each offset once per checkpoint, so with
+    Kafka ``dedupe=False`` stores the same changes without the state. With ``merge``, changes that a later one in the same
+    micro-batch replaces are not stored.
     """
-    ensure_table(spark, spec, changelog_columns(spec))
-    changelog, quarantine = split_decoded(source, spec, mode)
-    trig = trigger or DEFAULT_TRIGGER
-    deduped = changelog.dropDuplicates(list(POSITION)) if dedupe else changelog
-    if spec.partition_column:
-        # A day's rows go to one task for each range of offsets: one file per day in a small
-        # micro-batch, and more tasks the more records a busy day has.
-        deduped = deduped.repartition(F.col("day"), F.floor(F.col("offset") / OFFSETS_PER_TASK))
-    writer = (
-        deduped
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_path(spec, "changelog"))
-    )
-    if spec.partition_column:
-        writer = writer.partitionBy("day")
-    q_changes = writer.trigger(**trig).start(spec.location)
-    q_bad = (
-        (quarantine.dropDuplicates(list(POSITION)) if dedupe else quarantine)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_path(spec, "quarantine"))
-        .trigger(**trig)
-        .start(quarantine_path(spec))
+    specs = [spec] if isinstance(spec, TableSpec) else list(spec)
+    for each in specs:
+        ensure_table(spark, each)
+    records = source.where(F.col("value").isNotNull())
+    query = (
+        (records.dropDuplicates(list(POSITION)) if dedupe else records)
+        .writeStream.foreachBatch(lambda batch, batch_id: store_batch(batch, batch_id, specs, mode, merge))
+        .option("checkpointLocation", checkpoint_path(specs[0], "changelog"))
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
     )
-    return [q_changes, q_bad]
+    return [query]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -152,35 +162,40 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def run_pipeline(
     spark: SparkSession,
     source: DataFrame,
-    spec: TableSpec,
+    spec: TableSpec | Sequence[TableSpec],
     trigger: dict | None = None,
     mode: str = "lenient",
     dedupe: bool = True,
+    merge: bool = False,
 ) -> list[StreamingQuery]:
     """Run the pipeline; with a catch-up trigger, return once everything available is committed.
 
     Runs writing to one location are serialized within this process, since two queries may not
     share a checkpoint.
     """
+    specs = [spec] if isinstance(spec, TableSpec) else list(spec)
     with _locks_guard:
-        lock = _locks.setdefault(spec.location, threading.Lock())
+        lock = _locks.setdefault(specs[0].location, threading.Lock())
     trig = trigger or DEFAULT_TRIGGER
     with lock:
-        queries = start_pipeline(spark, source, spec, trig, mode, dedupe=dedupe)
+        queries = start_pipeline(spark, source, specs, trig, mode, dedupe, merge)
         if trig.get("availableNow") or trig.get("once"):
             await_all(queries)
-            refresh_table(spark, spec)
+            if any(progress.numInputRows for query in queries for progress in query.recentProgress):
+                for each in specs:
+                    refresh_table(spark, each)
     return queries
 
 
 def refresh_table(spark: SparkSession, spec: TableSpec) -> None:
-    """Let SQL on the table's name see what was committed since this session first read it."""
-    spark.catalog.refreshTable(f"{spec.name}_changelog")
+    """Let this session see what was committed since it first read the table."""
+    for name in (changelog_name(spec), quarantine_name(spec), history_name(spec), spec.name):
+        spark.catalog.refreshTable(name)
 
 
 def read_changelog(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The committed changelog rows of ``spec`` (files listed in the sink's metadata log only)."""
-    return spark.read.parquet(spec.location)
+    """Every change that the pipeline stored, whatever has been compacted since."""
+    return spark.table(changelog_name(spec)).drop(BATCH)
 
 
 def read_table(spark: SparkSession, spec: TableSpec, days: tuple | None = None) -> DataFrame:
@@ -191,19 +206,19 @@ def read_table(spark: SparkSession, spec: TableSpec, days: tuple | None = None)
     the day filter is applied before resolving and prunes the folders read. Otherwise a key's
     versions span days and the filter is applied after resolving.
     """
-    changelog = read_changelog(spark, spec)
+    history = read_history(spark, spec)
     keys = list(spec.keys)
     day_in_key = spec.partition_column is not None and spec.partition_column in keys
     if day_in_key:
         keys = ["day", *keys]
     if days is not None and day_in_key:
-        changelog = changelog.where(F.col("day").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
+        history = history.where(F.col("day").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
     columns = spec.columns + (["day"] if days is not None and not day_in_key else [])
-    current = current_state(changelog, keys, columns)
+    current = current_state(history, keys, columns)
     if days is not None and not day_in_key:
         current = current.where(F.col("day").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
     return current.select(*spec.columns)
 
 
 def read_quarantine(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return spark.read.parquet(quarantine_path(spec))
+    return spark.table(quarantine_name(spec)).drop(BATCH)

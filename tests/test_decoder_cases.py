@@ -93,6 +93,11 @@ REJECTED = [
     ("text after the value", envelope("c", after=image()) + " trailing", "bad_json"),
     ("two values", envelope("c", after=image()) + "{}", "bad_json"),
     ("a closing bracket too many", envelope("c", after=image()) + "}", "bad_json"),
+    ("a member after the value", envelope("c", after=image()) + ',"x":1', "bad_json"),
+    ("another value after the value", envelope("c", after=image()) + ',"value":' + envelope("d", before=image(2)), "bad_json"),
+    ("a comma after the value", envelope("c", after=image()) + ",", "bad_json"),
+    ("a closed array after the value", envelope("c", after=image()) + "],[1", "bad_json"),
+    ("white space only", "  ", "bad_json"),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mirrorline.plans import capture, decoding, history, pipelines, setup, state, stream_health, upkeep
+from mirrorline.plans import capture, decoding, history, pipelines, requested, setup, state, stream_health, upkeep
 from tests.oracle import assert_same
 
 JOBS = [
@@ -14,8 +14,8 @@ JOBS = [
     (decoding, "project_row_images"),
     (decoding, "decode_changes_lenient"),
     (decoding, "decode_changes_strict"),
-    (decoding, "validate_changes"),
-    (decoding, "require_columns"),
+    (pipelines, "validate_changes"),
+    (pipelines, "require_columns"),
     (decoding, "lenient_coercion_report"),
     (decoding, "decode_temporal_fields"),
     (decoding, "key_value_mismatch"),
@@ -69,6 +69,11 @@ JOBS = [
     (upkeep, "customer_growth_per_day"),
     (upkeep, "purge_deleted_customers"),
     (upkeep, "mirror_with_new_column"),
+    (upkeep, "compact_changelog"),
+    (upkeep, "expire_history"),
+    (requested, "load_requested_tables"),
+    (capture, "capture_every_change"),
+    (capture, "undo_updates_without_where"),
 ]
 
 
@@ -81,7 +86,7 @@ def test_job_matches_sql_on_smallest_tables(spark, sf0001, module, name):
 ODD_JOBS = [
     (decoding, "decode_changes_lenient"),
     (decoding, "decode_changes_strict"),
-    (decoding, "validate_changes"),
+    (pipelines, "validate_changes"),
     (decoding, "project_row_images"),
     (state, "latest_change_per_key"),
     (state, "upsert_onto_base"),

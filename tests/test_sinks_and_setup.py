@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -12,28 +11,25 @@ from mirrorline.operators.envelope import decode_changes
 from mirrorline.plans import pipelines, setup
 from mirrorline.sources import read_change_records
 from mirrorline.spec import CUSTOMERS
-from mirrorline.streaming.merge_sink import merge_batch, read_merged
+from mirrorline.streaming.pipeline import read_changelog, read_table, store_batch
+from mirrorline.streaming.storage import ensure_table
 from tests.oracle import assert_same
 
 COLUMNS = CUSTOMERS.columns
 
 
-def test_merge_batches_out_of_order_and_replayed(spark, sf0001):
-    decoded = decode_changes(read_change_records(spark, sf0001))
-    # Batches split by offset parity arrive out of arrival order; the first is replayed at the end.
-    first = decoded.where(F.col("offset") % 2 == 1)
-    second = decoded.where(F.col("offset") % 2 == 0)
-    for fold_every in (1, 16):
-        path = tempfile.mkdtemp(prefix="mirrorline-merge-") + "/table"
-        for number, batch in ((0, second), (1, first), (0, second), (1, first), (2, first)):
-            merge_batch(batch, path, ["id"], COLUMNS, number, fold_every)
-        # A merge that was interrupted leaves a folder without a success marker; it is replayed later.
-        first.select("topic", "partition", "offset", "row_kind", *COLUMNS).write.parquet(f"{path}/batch=3-torn")
-        os.remove(f"{path}/batch=3-torn/_SUCCESS")
-        merged = {tuple(r) for r in read_merged(spark, path, ["id"], COLUMNS).collect()}
-        assert merged == {tuple(r) for r in current_state(decoded, ["id"], COLUMNS).collect()}
-        merge_batch(first, path, ["id"], COLUMNS, 3, fold_every)
-        assert merged == {tuple(r) for r in read_merged(spark, path, ["id"], COLUMNS).collect()}
+def test_merge_batches_out_of_order_and_replayed(spark, sf0001, tmp_path):
+    records = read_change_records(spark, sf0001)
+    # Batches split by offset parity arrive out of arrival order; both are replayed, and one comes again later.
+    first, second = (records.where(F.col("offset") % 2 == part) for part in (1, 0))
+    spec = replace(CUSTOMERS, name="merged_batches.customers", location=str(tmp_path / "customers"), keys=("id",))
+    ensure_table(spark, spec)
+    for number, batch in ((0, second), (1, first), (0, second), (1, first), (2, first)):
+        store_batch(batch, number, [spec], merge=True)
+    decoded = decode_changes(records)
+    merged = {tuple(r) for r in read_table(spark, spec).collect()}
+    assert merged == {tuple(r) for r in current_state(decoded, ["id"], COLUMNS).collect()}
+    assert read_changelog(spark, spec).count() < decoded.count()
 
 
 def test_setup_lists_the_catalog_after_a_pipeline_run_and_twice(spark, sf0001):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from mirrorline.operators import source_changes
-from mirrorline.operators.source_changes import insert_rows, rows_affected, update_where
+from mirrorline.operators.source_changes import every_change, insert_rows, rows_affected, update_where
 
 CONVERTERS = {"name": lambda v: v, "address": lambda v: v}
 
@@ -89,3 +90,25 @@ def test_insert_of_nothing_changes_nothing(spark):
     base = spark.createDataFrame([(5, "a")], "id bigint, name string")
     empty = spark.createDataFrame([], "batch_id bigint, row_no bigint, name string")
     assert [tuple(r) for r in insert_rows(base, empty, "id", ["batch_id", "row_no"]).collect()] == [(5, "a")]
+
+
+@pytest.mark.parametrize("group_rows", [2, 1_000_000])
+def test_every_change_follows_overlapping_updates(spark, group_rows):
+    table = {i: {"name": f"n{i}", "address": None} for i in range(1, 41)}
+    draw, requests = random.Random(8), []
+    for number in range(50):
+        lo = draw.randint(-3, 45)
+        bounds = draw.choice([(lo, lo + draw.randint(0, 25)), (1, 1), (None, None), (lo, None), (lo, lo - 1)])
+        at = dt.datetime(2026, 1, 1) + dt.timedelta(hours=9 * draw.randint(0, 20))
+        requests.append((number, at, draw.choice(["name", "address"]), draw.choice([None, f"v{number}"]), *bounds))
+    want = [("r", i, 1, row["name"], row["address"]) for i, row in table.items()]
+    versions = dict.fromkeys(table, 1)
+    for _, _, column, value, lo, hi in sorted(requests, key=lambda r: (r[1], r[0])):
+        for i, row in table.items():
+            if (lo is None and hi is None) or (lo is not None and hi is not None and lo <= i <= hi):
+                row[column], versions[i] = value, versions[i] + 1
+                want.append(("u", i, versions[i], row["name"], row["address"]))
+    start = spark.createDataFrame([("r", i, f"n{i}", None) for i in table], "op string, id long, name string, address string")
+    asked = spark.createDataFrame(requests, "request_id long, requested_at timestamp_ntz, column string, set_value string, id_lo long, id_hi long")
+    got = every_change(start, asked, "id", CONVERTERS, max_group_rows=group_rows)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 from mirrorline.operators.apply import current_state
 from mirrorline.operators.envelope import decode_changes, validate_changes
@@ -23,7 +24,7 @@ def split_into_files(spark, folder, parts):
 
 def test_pipeline_across_batches_restart_and_replay(spark, sf0001):
     records, chunks, incoming = split_into_files(spark, sf0001, 3)
-    spec = CUSTOMERS.with_location(tempfile.mkdtemp(prefix="mirrorline-table-") + "/customers")
+    spec = replace(CUSTOMERS, name="stream_table.customers", location=tempfile.mkdtemp(prefix="mirrorline-table-") + "/customers")
     for i, chunk in enumerate(chunks):
         chunk.write.parquet(os.path.join(incoming, f"part{i}"))
         # Each run is a restart: it resumes from the checkpoint and reads only the new folder.
@@ -48,7 +49,7 @@ def test_strict_pipeline_keeps_rows_missing_required_values_out(spark, sf0001):
     from mirrorline.operators.envelope import require_columns
 
     records = read_change_records(spark, sf0001)
-    spec = CUSTOMERS.with_location(tempfile.mkdtemp(prefix="mirrorline-strict-") + "/customers")
+    spec = replace(CUSTOMERS, name="stream_strict.customers", location=tempfile.mkdtemp(prefix="mirrorline-strict-") + "/customers")
     source = read_change_stream(spark, "parquet", paths=[os.path.join(sf0001, "change_records.parquet")])
     run_pipeline(spark, source, spec, CATCH_UP_TRIGGER, mode="strict")
     log = read_changelog(spark, spec)
@@ -64,7 +65,7 @@ def test_strict_pipeline_keeps_rows_missing_required_values_out(spark, sf0001):
 
 def test_resume_after_losing_the_last_commit_marker(spark, sf0001):
     records, chunks, incoming = split_into_files(spark, sf0001, 2)
-    spec = CUSTOMERS.with_location(tempfile.mkdtemp(prefix="mirrorline-crash-") + "/customers")
+    spec = replace(CUSTOMERS, name="stream_crash.customers", location=tempfile.mkdtemp(prefix="mirrorline-crash-") + "/customers")
     for i, chunk in enumerate(chunks):
         chunk.write.parquet(os.path.join(incoming, f"part{i}"))
         run_pipeline(spark, read_change_stream(spark, "parquet", paths=[incoming + "/*"]), spec, CATCH_UP_TRIGGER)
@@ -84,7 +85,7 @@ def test_out_of_range_numbers_never_stop_the_pipeline(spark, tmp_path):
     values = [envelope("c", after={**image(), "id": i}) for i in (1, 2, 3)]
     values.append(envelope("c", after={**image(), "id": 4, "date_of_joining": 2**40}))
     values.append(envelope("c", after={**image(), "id": 3_000_000_000}))
-    spec = CUSTOMERS.with_location(str(tmp_path / "customers"))
+    spec = replace(CUSTOMERS, name="stream_range.customers", location=str(tmp_path / "customers"))
     for part in ("first", "second"):  # the second run resumes
         records_df(spark, record_rows(values, part)).write.parquet(f"{tmp_path}/incoming/{part}")
         run_pipeline(spark, read_change_stream(spark, "parquet", paths=[f"{tmp_path}/incoming/*"]), spec, CATCH_UP_TRIGGER)
