@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirrorline.llm.suffix_array import shared_prefixes, suffix_array
@@ -81,12 +81,15 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def region_rows(docs: DataFrame, length: int) -> DataFrame:
-    """The region around each anchor in ``marks``, from ``start`` on; ``missing`` bytes lie before the text."""
+    """The region around each anchor in ``marks``, from ``start`` on; ``missing`` bytes lie before the text.
+
+    ``rows`` is how many equal rows a text stands for.
+    """
     before = length - GRAM
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, marks in zip(batch.column(0).to_pylist(), strings(batch.column(1)), batch.column(2)):
+            for key, text, marks, rows in zip(batch.column(0).to_pylist(), strings(batch.column(1)), batch.column(2), batch.column(3).to_pylist()):
                 data = text.encode()
                 anchor, place, first, last = (marks.values.field(i).to_numpy() for i in range(4))
                 start = place - before
@@ -100,11 +103,12 @@ def region_rows(docs: DataFrame, length: int) -> DataFrame:
                         pa.array(last - start),
                         pa.array(np.maximum(0, -start)),
                         pa.array(regions, pa.binary()),
+                        pa.array(np.full(len(anchor), rows, np.int64)),
                     ],
-                    ["key", "anchor", "start", "first", "last", "missing", "region"],
+                    ["key", "anchor", "start", "first", "last", "missing", "region", "rows"],
                 )
 
-    return docs.mapInArrow(cut, "key long, anchor long, start int, first int, last int, missing int, region binary")
+    return docs.mapInArrow(cut, "key long, anchor long, start int, first int, last int, missing int, region binary, rows long")
 
 
 def repeated_windows(anchor: np.ndarray, missing: np.ndarray, regions: list[bytes], copies: np.ndarray, length: int) -> np.ndarray:
@@ -223,7 +227,10 @@ def counted_repeats(kinds: DataFrame, length: int) -> DataFrame:
     window = F.substring("region", F.col("from") - F.col("missing") + 1, F.lit(length))
     windows = windows.select("anchor", "id", "copies", "from", F.md5(window).alias("digest"))
     again = windows.groupBy("anchor", "from", "digest").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    return windows.join(again, ["anchor", "from", "digest"]).select("anchor", "id", "from", F.col("from").alias("to"))
+    found = windows.join(again, ["anchor", "from", "digest"]).select("anchor", "id", "from")
+    place = F.row_number().over(Window.partitionBy("anchor", "id").orderBy("from"))  # a region has no more windows than an anchor can be in
+    runs = found.withColumn("run", F.col("from") - place).groupBy("anchor", "id", "run")
+    return runs.agg(F.min("from").alias("from"), F.max("from").alias("to")).drop("run")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -235,12 +242,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"the length must be at least {2 * GRAM} bytes")
     marks = stored(anchor_rows(docs, length), "anchors")
     again = marks.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = marks.join(again, "anchor", "left_semi").groupBy("key").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("marks"))
-    regions = region_rows(docs.select("key", "text").join(wanted, "key"), length)
+    mark = F.struct("anchor", "place", "first", "last")
+    wanted = marks.join(again, "anchor", "left_semi").groupBy("key").agg(F.collect_set(mark).alias("marks"), F.count("*").alias("n"))
+    # Equal rows have equal marks; they are looked at once, and count as often as they occur.
+    wanted = wanted.select("key", "marks", (F.col("n") / F.size("marks")).cast("long").alias("rows"))
+    regions = region_rows(docs.select("key", "text").join(wanted, "key").dropDuplicates(["key"]), length)
     regions = stored(regions.withColumn("id", F.xxhash64("missing", "region")), "regions")
 
-    kinds = regions.groupBy("anchor", "missing", "region", "id").agg(F.count("*").alias("copies"))
-    crowded = regions.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor")
+    kinds = regions.groupBy("anchor", "missing", "region", "id").agg(F.sum("rows").alias("copies"))
+    crowded = regions.groupBy("anchor").agg(F.approx_count_distinct("id").alias("n")).where(F.col("n") > CROWDED).select("anchor")
     crowded = stored(crowded, "crowded-anchors")
     if crowded.isEmpty():
         repeats = sorted_repeats(kinds, length)
@@ -249,7 +259,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         repeats = sorted_repeats(kinds.join(crowded, "anchor", "left_anti"), length).union(
             counted_repeats(kinds.join(crowded, "anchor", "left_semi"), length)
         )
-    hits = regions.drop("region", "missing").join(repeats, ["anchor", "id"]).where("from <= last and to >= first")
+    hits = regions.drop("region", "missing", "rows").join(repeats, ["anchor", "id"]).where("from <= last and to >= first")
     start = F.col("start") + F.greatest("from", "first")
     end = F.col("start") + F.least("to", "last") + length
     spans = hits.groupBy("key").agg(F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))

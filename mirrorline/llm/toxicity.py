@@ -2,9 +2,10 @@
 
 Text is cut into windows of eight words. Each window is compressed by zstandard twice: with a
 dictionary of ordinary prose, and with the same dictionary extended by what training found typical of
-toxic text. Where the second is shorter by some bytes, the window holds toxic wording. How much each
-saving counts is calibrated on labelled documents, so one window that is shorter by chance does not
-condemn a long text. A text counts as toxic as a whole or for its most toxic run of windows, however much
+toxic text: words and beginnings of words that turn up in too many toxic texts, and too few others, for that to be
+chance. Each language adds its own once some 30 of the toxic texts are in it. Where the second result is shorter by
+some bytes, the window holds toxic wording. How much each saving counts is calibrated on labelled documents, so
+one window that is shorter by chance does not condemn a long text. A text counts as toxic as a whole or for its most toxic run of windows, however much
 ordinary text surrounds that.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -29,30 +30,31 @@ from mirrorline.sources import read_parquet_table
 WINDOW_WORDS = 8
 DICTIONARY_BYTES = 8192
 TRAINING_TEXTS = 1000  # of each label
-CANDIDATES = 600  # wordings weighed for the toxic dictionary
-LEAST_SAVING = 0.3  # bytes in a window, on average
-LEAST_SPREAD = 0.25  # of the most widespread wording's texts; leaves out what only a group of similar texts repeats
+LONGEST = 12  # bytes of a word's beginning
+# How surprising a wording's share of toxic texts must be if it had nothing to do with toxicity, in nats. Some 100,000
+# wordings are looked at, and similar texts share many, so odds of one in 500 million are asked for.
+SURPRISE = 20.0
 LARGEST_SAVING = 12
 RUN_HANDICAP = 8.0  # log-odds taken off the most toxic run, as the best of thousands of runs has some by chance
 THRESHOLD = 0.3
-WORDING = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]{4,24}")
+WORDING = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]{4,}")
 
 
 def windows(text: str) -> list[bytes]:
     words = text.lower().encode().split()
-    return [b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+    return [b" ".join((b"", *words[i : i + WINDOW_WORDS], b"")) for i in range(0, len(words), WINDOW_WORDS)]
 
 
 @functools.lru_cache(maxsize=8)
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """Compression that finds matches as short as four bytes and adds no headers it can omit."""
+    """Compression that uses matches from six bytes on, as shorter ones say little, and adds no headers it can omit."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST,
-        min_match=4,
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=6,
         window_log=15,
         hash_log=14,
         chain_log=14,
-        search_log=1,
+        search_log=3,
         write_content_size=False,
         write_checksum=False,
         write_dict_id=False,
@@ -105,26 +107,32 @@ def extended(ordinary: bytes, wordings: Sequence[bytes]) -> tuple[bytes, bytes]:
     return ordinary + bytes(len(tail) + 8), ordinary + tail + bytes(8)
 
 
-def toxic_wordings(toxic: list[list[bytes]], plain: list[list[bytes]], ordinary: bytes) -> list[bytes]:
-    """Wordings that shorten windows of many toxic texts and hardly any ordinary ones when the dictionary holds them."""
-    holders: dict[bytes, set[int]] = defaultdict(set)
-    places: dict[bytes, list[bytes]] = defaultdict(list)
-    for number, chunks in enumerate(toxic):
-        for chunk in chunks:
-            for wording in set(WORDING.findall(chunk)):
-                holders[wording].add(number)
-                if len(places[wording]) < 50:
-                    places[wording].append(chunk)
-    elsewhere = Counter(w for chunks in plain for w in {w for c in chunks for w in WORDING.findall(c)})
-    share = {w: len(h) / len(toxic) - elsewhere[w] / max(1, len(plain)) for w, h in holders.items() if len(h) > 2}
-    found = []
-    for wording in sorted(share, key=lambda w: (-share[w], w))[:CANDIDATES]:
-        without, having = extended(ordinary, [wording])
-        saved = lengths(without, places[wording]) - lengths(having, places[wording])
-        if saved.mean() > LEAST_SAVING and len(holders[wording]) * len(plain) >= 10 * elsewhere[wording] * len(toxic):
-            found.append((len(holders[wording]), wording))
-    least = LEAST_SPREAD * max(found, default=(0, b""))[0]
-    return [wording for texts, wording in sorted(found) if texts > least]
+def beginnings(chunks: Sequence[bytes]) -> set[bytes]:
+    """All words of a text, cut to every length from four bytes on."""
+    words = {w[:LONGEST] for chunk in chunks for w in WORDING.findall(chunk)}
+    return {w[:size] for w in words for size in range(4, len(w) + 1)}
+
+
+def surprise(toxic: int, plain: int, share: float) -> float:
+    """How unlikely it is to find so many toxic texts among ``toxic + plain`` when each is toxic with chance ``share``.
+
+    A lower bound of the probability's negative logarithm (Chernoff).
+    """
+    among = toxic / (toxic + plain)
+    if among <= share:
+        return 0.0
+    rest = (1 - among) * math.log((1 - among) / (1 - share)) if plain else 0.0
+    return (toxic + plain) * (among * math.log(among / share) + rest)
+
+
+def toxic_wordings(toxic: list[list[bytes]], plain: list[list[bytes]]) -> list[bytes]:
+    """Beginnings of words that only toxicity explains, the most telling last. Of those in the same texts, the longest."""
+    inside, outside = (Counter(w for chunks in texts for w in beginnings(chunks)) for texts in (toxic, plain))
+    share = len(toxic) / (len(toxic) + len(plain))
+    telling = {w: surprise(n, outside[w], share) for w, n in inside.items()}
+    found = {w for w, nats in telling.items() if nats >= SURPRISE}
+    found -= {w[:size] for w in found for size in range(4, len(w)) if inside[w[:size]] == inside[w]}
+    return sorted(found, key=lambda w: (telling[w], w))
 
 
 def train(rows: Sequence[tuple[str, int]], share: float | None = None) -> ToxicityModel:
@@ -141,7 +149,7 @@ def train(rows: Sequence[tuple[str, int]], share: float | None = None) -> Toxici
         ordinary = zstandard.train_dictionary(DICTIONARY_BYTES, flat).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from
         ordinary = b" ".join(flat)[-DICTIONARY_BYTES:]
-    ordinary, typical = extended(ordinary, toxic_wordings(toxic, plain, ordinary))
+    ordinary, typical = extended(ordinary, toxic_wordings(toxic, plain))
     counts = [
         np.bincount(savings(ordinary, typical, [c for chunks in texts for c in chunks]), minlength=LARGEST_SAVING + 1) + 0.5
         for texts in (toxic, plain)

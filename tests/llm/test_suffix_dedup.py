@@ -91,3 +91,21 @@ def test_small_tables(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     got = {r.doc_id: tuple(r)[1:] for r in suffix_dedup.repeated_text(spark, sf0001).collect()}
     assert [got[d.doc_id] for d in docs] == plain_result([d.text for d in docs], 200)
+
+
+def test_equal_rows_are_looked_at_once(spark, monkeypatch):
+    counted, keep = [], suffix_dedup.stored
+
+    def stored(df, job):
+        result = keep(df, job)
+        if job == "regions":
+            counted.append(result.count())
+        return result
+
+    monkeypatch.setattr(suffix_dedup, "stored", stored)
+    text = "".join(random.Random(6).choices("abcdefgh", k=2000))
+    for copies in (2, 200):
+        docs = spark.createDataFrame([(None, text)] * copies + [(1, text[500:900] + "!"), (2, "plain")], "doc_id long, text string")
+        kept = [r.text for r in suffix_dedup.drop_repeats(docs).collect()]
+        assert sorted(kept) == [""] * copies + ["!", "plain"]
+    assert counted[0] == counted[1]

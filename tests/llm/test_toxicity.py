@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorline.llm import toxicity
+from mirrorline.llm.texts import is_held_out
 
 INSULTS = ["blockhead", "nitwit", "dimwit"]  # made up for the test
 
@@ -55,3 +56,18 @@ def test_labels_of_one_kind_give_zero(spark):
     model = toxicity.fit(docs, labels)
     assert docs.select(toxicity.toxicity(model, F.col("text"))).first()[0] == pytest.approx(0)
     assert toxicity.drop_toxic(docs.limit(0), model).count() == 0
+
+
+def test_labelled_texts_of_every_language(spark, sf01):
+    """Trained on the labels outside the held-out quarter, the model finds toxic texts of each language in it.
+
+    Only 22 of the toxic texts to learn from are Spanish, too few to tell their wording from chance.
+    """
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.fit(docs, labels)
+    held_out = docs.join(labels.where("toxic is not null").where(is_held_out(F.col("doc_id"), 4, 2)), "doc_id")
+    hits = held_out.withColumn("hit", toxicity.toxicity(model, F.col("text")) >= toxicity.THRESHOLD)
+    found = {(r.lang, r.toxic): r.share for r in hits.groupBy("lang", "toxic").agg(F.avg(F.col("hit").cast("int")).alias("share")).collect()}
+    print("judged toxic, by language and label:", found)
+    assert min(found[lang, 1] for lang in ("en", "fr", "de")) >= 0.6
+    assert max(share for (_, toxic), share in found.items() if not toxic) <= 0.05
