@@ -66,8 +66,8 @@ def test_labelled_texts_of_every_language(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     model = toxicity.fit(docs, labels)
     held_out = docs.join(labels.where("toxic is not null").where(is_held_out(F.col("doc_id"), 4, 2)), "doc_id")
-    hits = held_out.withColumn("hit", toxicity.toxicity(model, F.col("text")) >= toxicity.THRESHOLD)
-    found = {(r.lang, r.toxic): r.share for r in hits.groupBy("lang", "toxic").agg(F.avg(F.col("hit").cast("int")).alias("share")).collect()}
-    print("judged toxic, by language and label:", found)
-    assert min(found[lang, 1] for lang in ("en", "fr", "de")) >= 0.6
-    assert max(share for (_, toxic), share in found.items() if not toxic) <= 0.05
+    hits = held_out.withColumn("hit", (toxicity.toxicity(model, F.col("text")) >= toxicity.THRESHOLD).cast("int"))
+    found = {(r.toxic, r.lang): r.share for r in hits.fillna("?", "lang").rollup("toxic", "lang").agg(F.avg("hit").alias("share")).collect()}
+    print("judged toxic, by label and language:", found)
+    assert min(found[1, lang] for lang in ("en", "fr", "de")) >= 0.6
+    assert found[0, None] <= 0.02
