@@ -250,8 +250,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     regions = stored(regions.withColumn("id", F.xxhash64("missing", "region")), "regions")
 
     kinds = regions.groupBy("anchor", "missing", "region", "id").agg(F.sum("rows").alias("copies"))
-    crowded = regions.groupBy("anchor").agg(F.approx_count_distinct("id").alias("n")).where(F.col("n") > CROWDED).select("anchor")
-    crowded = stored(crowded, "crowded-anchors")
+    many = F.col("count") > CROWDED
+    crowded = stored(regions.groupBy("anchor").count().where(many).select("anchor"), "busy-anchors")
+    if not crowded.isEmpty():  # copies do not count
+        distinct = regions.join(crowded, "anchor", "left_semi").select("anchor", "id").distinct()
+        crowded = stored(distinct.groupBy("anchor").count().where(many).select("anchor"), "crowded-anchors")
     if crowded.isEmpty():
         repeats = sorted_repeats(kinds, length)
     else:
