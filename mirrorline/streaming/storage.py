@@ -102,7 +102,8 @@ def point_history(spark: SparkSession, spec: TableSpec, compacted: str | None, t
         columns.append(f"coalesce({name}, get_json_object({UNDECLARED}, '$.{field.name}')) AS {name}" if field.kind == "text" else name)
     day = ["day"] if spec.partition_column else []
     listed = ", ".join(["topic", "partition", "offset", "source_ts_ms", "row_kind", *columns, UNDECLARED, *day])
-    parts = [f"SELECT {listed}, {BATCH} FROM {quoted(changelog_name(spec))} WHERE {BATCH} > {through}"]
+    later = f" WHERE {BATCH} > {through}" if compacted else ""
+    parts = [f"SELECT {listed}, {BATCH} FROM {quoted(changelog_name(spec))}{later}"]
     if compacted:
         parts.append(f"SELECT {listed}, CAST(NULL AS BIGINT) AS {BATCH} FROM {quoted(compacted)}")
     properties = f"'history.compacted' = '{compacted or ''}', 'history.through' = '{through}'"
