@@ -65,7 +65,8 @@ class TableSpec:
 
     ``keys`` is the equality key used for upserts and deletes. ``partition_column`` names the
     timestamp whose calendar day partitions the files (``partition_transform`` is ``"day"``), or is
-    ``None`` for an unpartitioned table.
+    ``None`` for an unpartitioned table. With ``truncates``, a TRUNCATE of the source empties the table, whichever topic
+    partition announces it; without, it is set aside as a record that cannot be applied.
     """
 
     name: str
@@ -76,6 +77,7 @@ class TableSpec:
     partition_transform: str | None = "day"
     required: tuple[str, ...] | None = None
     properties: dict[str, str] = field(default_factory=dict)
+    truncates: bool = False
 
     @property
     def namespace(self) -> str:

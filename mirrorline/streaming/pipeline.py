@@ -40,6 +40,7 @@ from mirrorline.streaming.storage import (
     history_name,
     quarantine_name,
     read_history,
+    truncates_name,
     write_batch,
 )
 
@@ -63,7 +64,7 @@ def decoded_records(records: DataFrame, spec: TableSpec, mode: str = "lenient")
     Undecodable records are not accepted; in strict mode, neither are rows that leave a required column NULL (a DELETE only
     needs its key columns), with reason ``required:<columns>``. A record with a number too large for its column is accepted
     with the column's default (or NULL) and has the reason ``out_of_range:<columns>``. Only records with a reason keep
-    their key and value.
+    their key and value. ``truncate`` marks a record that says when the source table was emptied.
     """
     flagged = project_row_image(validate_changes(records, on_error="flag"), spec.image)
     captured = coerce.json_number(F.variant_get(F.col(ENVELOPE), "$.payload.source.ts_ms", "variant"), "bigint")
@@ -77,6 +78,7 @@ def decoded_records(records: DataFrame, spec: TableSpec, mode: str = "lenient")
         classify_op(F.col("op")).alias("row_kind"),
         *decode_image(spec.image, mode),
         undeclared_text(spec.image).alias(UNDECLARED),
+        ((F.col("reason") == "bad_op") & (F.col("op") == "t") & captured.isNotNull()).alias("truncate"),
         F.concat(F.lit("out_of_range:"), out_of_range_fields(spec.image)).alias("_range"),
     )
     wrong: Column = F.col("reason")
@@ -94,7 +96,7 @@ def store_batch(
     """Decode one micro-batch and store it in every table; what cannot be applied goes to the first one's quarantine.
 
     Tables may declare different columns: the records are decoded once, with the columns of all of them. With ``merge``,
-    only the latest change per key is stored.
+    only the latest change per key is stored, unless a truncate could still remove it.
     """
     fields = {f.name: f for spec in specs for f in spec.image}
     wide = specs[0] if len(specs) == 1 else TableSpec("", "", image=tuple(fields.values()), keys=())
@@ -102,7 +104,9 @@ def store_batch(
     try:
         for spec in specs:
             changes = rows.where("accepted")
-            if merge:
+            if spec.truncates:
+                write_batch(rows.where("truncate"), truncates_name(spec), batch_id)
+            elif merge:
                 changes = latest_per_key(changes, spec.keys)
             if spec.partition_column:
                 # A day's rows go to one task for each range of offsets: one file per day in a small
@@ -110,7 +114,8 @@ def store_batch(
                 changes = changes.withColumn("day", F.to_date(F.col(spec.partition_column)))
                 changes = changes.repartition(F.col("day"), F.floor(F.col("offset") / OFFSETS_PER_TASK))
             write_batch(changes, changelog_name(spec), batch_id)
-        write_batch(rows.where("reason is not null"), quarantine_name(specs[0]), batch_id)
+        rejected = rows.where("reason is not null and not coalesce(truncate, false)" if specs[0].truncates else "reason is not null")
+        write_batch(rejected, quarantine_name(specs[0]), batch_id)
     finally:
         rows.unpersist()
 
@@ -189,7 +194,8 @@ def run_pipeline(
 
 def refresh_table(spark: SparkSession, spec: TableSpec) -> None:
     """Let this session see what was committed since it first read the table."""
-    for name in (changelog_name(spec), quarantine_name(spec), history_name(spec), spec.name):
+    truncates = [truncates_name(spec)] if spec.truncates else []
+    for name in (changelog_name(spec), quarantine_name(spec), *truncates, history_name(spec), spec.name):
         spark.catalog.refreshTable(name)
 
 

@@ -7,6 +7,8 @@ For a table ``ns.customers`` the catalog holds
 * ``ns.customers_history``: a view of the changes that still matter. At first that is the whole changelog.
 * ``ns.customers``: a view of the current rows, for SQL.
 * ``ns.customers_quarantine``: records that could not be applied as sent, with the reason.
+* ``ns.customers_truncates``, if the table follows them: when the source table was emptied. The history view leaves out
+  what was captured up to the last time, so a truncate takes effect at once and in whatever order records arrive.
 
 :func:`replace_history` writes what is worth keeping to a new table and then points the history view at it and at the
 micro-batches that came later. Replacing a view is one step in the catalog: readers see all of the old history or all of
@@ -40,6 +42,7 @@ QUARANTINE = [
     ("key", "binary", False),
     ("value", "binary", False),
 ]
+TRUNCATES = [("topic", "string", False), ("partition", "int", False), ("offset", "bigint", False), ("source_ts_ms", "bigint", False)]
 SQL_TYPE = {"int": "int", "long": "bigint", "string": "string", "text": "string", "date": "date", "timestamp": "timestamp_ntz"}
 
 
@@ -55,6 +58,10 @@ def quarantine_name(spec: TableSpec) -> str:
     return f"{spec.name}_quarantine"
 
 
+def truncates_name(spec: TableSpec) -> str:
+    return f"{spec.name}_truncates"
+
+
 def stored_columns(spec: TableSpec) -> list[tuple[str, str, bool]]:
     """Columns of a stored change: position, capture time, row kind, image, undeclared text and day."""
     columns = [("topic", "string", False), ("partition", "int", False), ("offset", "bigint", False)]
@@ -74,6 +81,8 @@ def ensure_table(spark: SparkSession, spec: TableSpec) -> bool:
     columns, day = stored_columns(spec), ["day"] if spec.partition_column else []
     spark.sql(table_ddl(changelog_name(spec), [*columns, (BATCH, "bigint", False)], location, [BATCH, *day], spec.properties))
     spark.sql(table_ddl(quarantine_name(spec), [*QUARANTINE, (BATCH, "bigint", False)], f"{location}_quarantine", [BATCH]))
+    if spec.truncates:
+        spark.sql(table_ddl(truncates_name(spec), [*TRUNCATES, (BATCH, "bigint", False)], f"{location}_truncates", [BATCH]))
     compacted, through = current_history(spark, spec) if spark.catalog.tableExists(history_name(spec)) else (None, -1)
     grown = [t for t in (changelog_name(spec), compacted) if t and add_columns(spark, t, columns)]
     if not complete or grown:
@@ -106,8 +115,13 @@ def point_history(spark: SparkSession, spec: TableSpec, compacted: str | None, t
     parts = [f"SELECT {listed}, {BATCH} FROM {quoted(changelog_name(spec))}{later}"]
     if compacted:
         parts.append(f"SELECT {listed}, CAST(NULL AS BIGINT) AS {BATCH} FROM {quoted(compacted)}")
+    changes = " UNION ALL ".join(parts)
+    if spec.truncates:
+        last = f"FROM {quoted(truncates_name(spec))}"
+        counts = f"(SELECT max(source_ts_ms) IS NULL {last}) OR source_ts_ms > (SELECT max(source_ts_ms) {last})"
+        changes = f"SELECT * FROM ({changes}) WHERE {counts}"
     properties = f"'history.compacted' = '{compacted or ''}', 'history.through' = '{through}'"
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(history_name(spec))} TBLPROPERTIES ({properties}) AS {' UNION ALL '.join(parts)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(history_name(spec))} TBLPROPERTIES ({properties}) AS {changes}")
 
 
 def current_history(spark: SparkSession, spec: TableSpec) -> tuple[str | None, int]:
@@ -170,8 +184,11 @@ def compact(spark: SparkSession, spec: TableSpec, stream_running: bool = True) -
     """Keep the latest change per key only.
 
     Deletes stay as markers without contents: a change from before a delete that arrives, or arrives again, after
-    the compaction must not bring the row back.
+    the compaction must not bring the row back. A table that follows truncates keeps every change since the last one: the
+    next may have been captured after a key's latest change, but before one that arrived earlier.
     """
+    if spec.truncates:
+        return replace_history(spark, spec, lambda h: without_contents(h, spec), stream_running)
     keys = [*spec.keys, *(["day"] if spec.partition_column in spec.keys else [])]
     return replace_history(spark, spec, lambda h: without_contents(latest_per_key(h, keys), spec), stream_running)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mirrorline.plans import capture, decoding, history, pipelines, requested, setup, state, stream_health, upkeep
+from mirrorline.plans import capture, decoding, history, pipelines, requested, setup, state, stream_health, trusted, upkeep
 from tests.oracle import assert_same
 
 JOBS = [
@@ -74,6 +74,10 @@ JOBS = [
     (requested, "load_requested_tables"),
     (capture, "capture_every_change"),
     (capture, "undo_updates_without_where"),
+    (trusted, "mirror_with_truncates"),
+    (trusted, "changelog_with_old_rows"),
+    (trusted, "consistent_state_across_partitions"),
+    (trusted, "repair_table_from_dump"),
 ]
 
 
@@ -97,6 +101,8 @@ ODD_JOBS = [
     (capture, "bulk_insert_customers"),
     (capture, "replicate_via_diff"),
     (pipelines, "cdc_to_table"),
+    (trusted, "consistent_state_across_partitions"),
+    (trusted, "repair_table_from_dump"),
 ]
 
 
