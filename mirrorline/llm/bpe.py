@@ -311,7 +311,7 @@ def shipped_pairs(tokenizer: str) -> BytePairs:
     return BytePairs(SparkFiles.get(tokenizer))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)  # workers outlive their jobs, and an encoder's chunks take much memory
 def shipped_encoder(tokenizer: str, lexicon: str) -> Encoder:
     return Encoder(shipped_pairs(tokenizer), Lexicon(SparkFiles.get(lexicon)))
 

@@ -26,7 +26,7 @@ LENGTH = 200
 GRAM = 32  # bytes hashed for an anchor; a power of two
 BLOCK_BITS = 17
 BLOCK = 1 << (BLOCK_BITS - 1)  # windows looked at together
-CHUNK_REGIONS = 4096  # regions sorted together, more only if one anchor has more
+CHUNK_REGIONS = 1024  # regions sorted together, more only if one anchor has more
 CROWDED = 10_000  # distinct regions of one anchor beyond which its windows are counted across the cluster; bounds a task's memory
 SPANS = "array<struct<start:int,end:int>>"
 
