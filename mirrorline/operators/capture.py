@@ -48,6 +48,38 @@ def diff_as_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
+def changed_ranges(old: DataFrame, new: DataFrame, id_col: str, bits: int) -> DataFrame:
+    """``_range``: each run of 2**bits ids (``id >> bits``) whose rows differ between the tables.
+
+    Rows are hashed to 64 bits, NULLs included, and the halves summed per run, so repeated rows count as often as they occur.
+    Tasks add up their own rows first: the shuffle carries a row per task and run, however wide the tables are.
+    """
+
+    def sums(table: DataFrame, side: str) -> DataFrame:
+        row = F.xxhash64(*[part for c in old.columns for part in (F.col(c).isNull(), F.col(c))])
+        halves = table.select(F.shiftright(F.col(id_col).cast("long"), bits).alias("_range"), row.alias("_row"))
+        high, low = F.sum(F.shiftright("_row", 32)), F.sum(F.col("_row").bitwiseAND(2**32 - 1))
+        return halves.groupBy("_range").agg(F.struct(F.count("*").alias("n"), high.alias("high"), low.alias("low")).alias(side))
+
+    both = sums(old, "_old").join(sums(new, "_new"), "_range", "full_outer")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_range")
+
+
+def diff_changed_ranges(old: DataFrame, new: DataFrame, id_col: str, bits: int = 12, most_ranges: int = 10_000) -> DataFrame:
+    """The events of :func:`diff_as_changes` for tables that differ in few places, keyed by an integral id.
+
+    Checksums tell which runs of 2**bits ids differ, and only their rows are shuffled and joined. The tables are read twice
+    for that. If more than ``most_ranges`` runs differ, all rows are joined. Rows without an id never match, so they always
+    give events. A changed run goes unnoticed if its checksums agree by chance, about once in 2**64 runs.
+    """
+    found = changed_ranges(old, new, id_col, bits).where("_range is not null").limit(most_ranges + 1).collect()
+    if len(found) > most_ranges:
+        return diff_as_changes(old, new, [id_col])
+    of_row = F.shiftright(F.col(id_col).cast("long"), bits)
+    wanted = of_row.isNull() | of_row.isin([r[0] for r in found])
+    return diff_as_changes(old.where(wanted), new.where(wanted), [id_col])
+
+
 def _image(prefix: str, keys: Sequence[str], values: Sequence[str], present: Column) -> Column:
     """A row image struct with every field written (NULLs as JSON null), or NULL when absent."""
     fields = [F.col(k).alias(k) for k in keys]

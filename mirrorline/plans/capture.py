@@ -76,6 +76,15 @@ WHERE o.id IS NULL OR n.id IS NULL
 """
 
 
+def diff_dumps_by_checksum(spark: SparkSession, folder: str) -> DataFrame:
+    """The same events, from a comparison that joins only the id ranges whose checksums differ between the dumps."""
+    old = table(spark, folder, "crm_customers_prev").select(*COLUMNS)
+    return capture.diff_changed_ranges(old, _customers(spark, folder), "id")
+
+
+DIFF_DUMPS_BY_CHECKSUM_SQL = DIFF_AS_CHANGES_SQL
+
+
 def published(records: DataFrame) -> DataFrame:
     """Write change records to a new topic folder in the shared storage, and read the topic back."""
     path = new_run_dir(records.sparkSession, "topic")

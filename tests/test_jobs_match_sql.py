@@ -42,6 +42,7 @@ JOBS = [
     (stream_health, "resume_backlog_per_partition"),
     (capture, "snapshot_as_changes"),
     (capture, "diff_as_changes"),
+    (capture, "diff_dumps_by_checksum"),
     (capture, "encode_envelopes"),
     (capture, "replicate_via_diff"),
     (capture, "bulk_insert_customers"),
