@@ -117,13 +117,17 @@ def keys(prints: Column, neighbours: bool) -> Column:
 
 
 def linked_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """All pairs of distinct fingerprints (column ``fp``) that differ in 1 to ``most_bits`` bits: ``a``, ``b``."""
+    """All pairs of distinct fingerprints (column ``fp``) that differ in 1 to ``most_bits`` bits: ``a``, ``b``.
+
+    Each fingerprint has up to 56 keys, but Spark judges their table by the size of the fingerprints and would broadcast it.
+    So the join is told to sort and merge.
+    """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"keys are complete for up to {MOST_BITS} differing bits")
     own = prints.select(F.col("fp").alias("a"), F.explode(keys(F.col("fp"), neighbours=False)).alias("key"))
     near = prints.select(F.col("fp").alias("b"), F.explode(keys(F.col("fp"), neighbours=True)).alias("key"))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return own.join(near, "key").where((F.col("a") < F.col("b")) & (differing <= most_bits)).select("a", "b").distinct()
+    return own.join(near.hint("merge"), "key").where((F.col("a") < F.col("b")) & (differing <= most_bits)).select("a", "b").distinct()
 
 
 def keyed(docs: DataFrame) -> DataFrame:

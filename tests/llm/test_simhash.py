@@ -47,6 +47,7 @@ def test_all_pairs_within_three_bits_are_found(spark):
     want = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3}
     got = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"))
     assert {(r.a, r.b) for r in got.collect()} == want
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()  # the keys are many times the input
 
 
 def test_documents(spark, sf0001):
