@@ -145,9 +145,10 @@ def linked_groups(docs: DataFrame, shingle_words: int, most_bits: int) -> tuple[
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "key")
     first = stored(prints.groupBy("fp").agg(F.min(identity).alias("first")), "distinct-fingerprints")
     links = linked_fingerprints(first.select("fp"), most_bits)
-    links = links.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("first_a", "first_b")
+    named = first.hint("merge")  # it grows with the documents
+    links = links.join(named.toDF("a", "first_a"), "a").join(named.toDF("b", "first_b"), "b").select("first_a", "first_b")
     roots = components(links).toDF("first", "root")
-    return prints, first.join(roots, "first", "left").select("fp", "first", F.coalesce("root", "first").alias("root"))
+    return prints, first.join(roots.hint("merge"), "first", "left").select("fp", "first", F.coalesce("root", "first").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

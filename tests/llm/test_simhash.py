@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from mirrorline.llm import simhash
-from mirrorline.llm.components import components
+from mirrorline.llm.components import components, towards_smallest
 
 
 def brute_force(prints: dict[int, int]) -> dict[int, int]:
@@ -80,3 +80,9 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (5000, 5000)], "x long, y long")
     got = {r.node: r.root for r in components(links).collect()}
     assert got == {**{n: 0 for n in range(1, 300)}, 1001: 1000}
+
+
+def test_links_are_not_broadcast(spark):
+    one_round = towards_smallest(spark.createDataFrame([(2, 1), (3, 1), (4, 3)], "node long, root long"))
+    assert {(r.node, r.root) for r in one_round.collect()} == {(2, 1), (3, 1), (4, 1)}
+    assert "Broadcast" not in one_round._jdf.queryExecution().executedPlan().toString()
