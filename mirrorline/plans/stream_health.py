@@ -13,8 +13,8 @@ from mirrorline.plans.decoding import DECODED_LENIENT_CTE, PARSED_CTE
 from mirrorline.plans.state import COMMITS_CTE, SINK_GROUP
 from mirrorline.spec import POSITION
 
-# Topic partitions are few and long, so their sequences are always split into offset segments.
-MAX_PARTITION_ROWS = 1_000_000
+# Topic partitions are few and long, so their sequences are split into offset segments, of which a task holds one whole.
+MAX_PARTITION_ROWS = 100_000
 LATE_AFTER_MS = 60_000
 TOP_KEYS = 20
 
@@ -61,16 +61,20 @@ FROM m WHERE max_before - epoch_ms("timestamp") > 60000
 """
 
 
+def deletes_and_tombstones(changes: DataFrame) -> DataFrame:
+    """Every record's position, ``is_delete`` and ``is_tombstone``, and the ``key`` of those that are one of them.
+
+    Other records only stand between these, so their keys need not be sorted along.
+    """
+    parsed = env.parse_envelope(changes)
+    is_delete = F.coalesce(F.col("payload_ok") & (F.col("op") == F.lit("d")), F.lit(False))
+    marked = parsed.select(*POSITION, "key", is_delete.alias("is_delete"), F.col("value").isNull().alias("is_tombstone"))
+    return marked.withColumn("key", F.when(F.col("is_delete") | F.col("is_tombstone"), F.col("key")))
+
+
 def tombstone_pairing(spark: SparkSession, folder: str) -> DataFrame:
     """Deletes not followed by their tombstone, and tombstones not preceded by their delete."""
-    parsed = env.parse_envelope(records(spark, folder))
-    marked = parsed.select(
-        *POSITION,
-        "key",
-        (F.col("payload_ok") & (F.col("op") == F.lit("d"))).alias("is_delete"),
-        F.col("value").isNull().alias("is_tombstone"),
-    )
-    distinct = env.distinct_records(marked)
+    distinct = env.distinct_records(deletes_and_tombstones(records(spark, folder)))
     group, order = ["topic", "partition"], ["offset"]
     seg = ordered.mark_segments(distinct, group, order, MAX_PARTITION_ROWS)
     values = ["key", "is_delete", "is_tombstone"]
