@@ -43,9 +43,9 @@ def is_json_string(value: Column) -> Column:
     return json_kind(value) == F.lit("STRING")
 
 
-def is_json_object(value: Column) -> Column:
-    """True for a JSON object; a cheap cast that needs no schema walk of the whole value."""
-    return F.try_variant_get(value, "$", "struct<_probe: variant>").isNotNull()
+def is_json_object(value: Column, path: str = "$") -> Column:
+    """True if there is a JSON object at ``path``; a cheap cast that neither walks nor copies the whole value."""
+    return F.try_variant_get(value, path, "struct<_probe: variant>").isNotNull()
 
 
 def json_number(value: Column, spark_type: str) -> Column:

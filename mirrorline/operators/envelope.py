@@ -63,12 +63,11 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     ``source_ts_ms``.
     """
     parsed = with_parsed_json(records, "value", ENVELOPE)
-    payload = F.variant_get(F.col(ENVELOPE), "$.payload", "variant")
     before = F.variant_get(F.col(ENVELOPE), "$.payload.before", "variant")
     after = F.variant_get(F.col(ENVELOPE), "$.payload.after", "variant")
     return parsed.withColumns(
         {
-            "payload_ok": F.coalesce(coerce.is_json_object(payload), F.lit(False)),
+            "payload_ok": F.coalesce(coerce.is_json_object(F.col(ENVELOPE), "$.payload"), F.lit(False)),
             "op": F.try_variant_get(F.col(ENVELOPE), "$.payload.op", "string"),
             "has_before": before.isNotNull() & ~coerce.is_json_null(before),
             "has_after": after.isNotNull() & ~coerce.is_json_null(after),

@@ -49,8 +49,8 @@ DEFAULT_TRIGGER = {"processingTime": "120 seconds"}
 # Process everything available now, in as many micro-batches as the source limits allow, then stop.
 CATCH_UP_TRIGGER = {"availableNow": True}
 
-# Offsets of a topic partition that one task writes for one day.
-OFFSETS_PER_TASK = 100_000
+# Changes of one day that one task writes, about.
+DAY_ROWS_PER_TASK = 500_000
 # How the reason of a row that leaves required columns NULL begins; their names follow.
 REQUIRED = "required:"
 
@@ -90,6 +90,17 @@ def decoded_records(records: DataFrame, spec: TableSpec, mode: str = "lenient")
     return rows.withColumns({"key": F.when(noted, F.col("key")), "value": F.when(noted, F.col("value"))}).drop("_range", "null_columns")
 
 
+def gathered_by_day(changes: DataFrame, rows_per_task: int = DAY_ROWS_PER_TASK) -> DataFrame:
+    """``changes`` with each ``day`` in one task, so that it becomes one file, however many changes there are in all.
+
+    Only a day of over ``rows_per_task`` changes is dealt to several tasks. There are few of those.
+    """
+    tasks = F.ceil(F.count("*") / rows_per_task)
+    busy = changes.groupBy("day").agg(tasks.alias("_tasks")).where("_tasks > 1")
+    dealt = changes.join(F.broadcast(busy), "day", "left")
+    return dealt.repartition("day", F.coalesce(F.pmod(F.hash("offset"), F.col("_tasks")), F.lit(0))).drop("_tasks")
+
+
 def store_batch(
     records: DataFrame, batch_id: int, specs: Sequence[TableSpec], mode: str = "lenient", merge: bool = False
 ) -> None:
@@ -109,10 +120,7 @@ def store_batch(
             elif merge:
                 changes = latest_per_key(changes, spec.keys)
             if spec.partition_column:
-                # A day's rows go to one task for each range of offsets: one file per day in a small
-                # micro-batch, and more tasks the more records a busy day has.
-                changes = changes.withColumn("day", F.to_date(F.col(spec.partition_column)))
-                changes = changes.repartition(F.col("day"), F.floor(F.col("offset") / OFFSETS_PER_TASK))
+                changes = gathered_by_day(changes.withColumn("day", F.to_date(F.col(spec.partition_column))))
             write_batch(changes, changelog_name(spec), batch_id)
         rejected = rows.where("reason is not null and not coalesce(truncate, false)" if specs[0].truncates else "reason is not null")
         write_batch(rejected, quarantine_name(specs[0]), batch_id)

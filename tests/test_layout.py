@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from mirrorline.operators.layout import write_partitioned
 from mirrorline.sources.generate import generate_customers
 from mirrorline.spec import CUSTOMERS
+from mirrorline.streaming.pipeline import gathered_by_day
 
 
 def test_write_partitioned_reads_back_and_prunes(spark):
@@ -21,3 +23,17 @@ def test_write_partitioned_reads_back_and_prunes(spark):
     week = back.where(F.col("day").between(F.lit("2026-11-01").cast("date"), F.lit("2026-11-07").cast("date")))
     plan = week._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_a_day_is_in_one_task_unless_it_is_busy(spark):
+    # Offsets far apart, as a quiet day's are in a long stream; day 0 has 40 of the 60 changes.
+    days = F.when(F.col("id") < 40, 0).otherwise(F.col("id") % 5 + 1)
+    changes = spark.range(60).select((F.col("id") * 150_000).alias("offset"), F.date_from_unix_date(days.cast("int")).alias("day"))
+    changes = changes.union(spark.sql("SELECT 9000000L, CAST(NULL AS DATE)"))
+    dealt = gathered_by_day(changes, rows_per_task=10)
+    assert sorted(r.offset for r in dealt.collect()) == [150_000 * i for i in range(61)]
+    placed = {(r.day, r.task) for r in dealt.select("day", F.spark_partition_id().alias("task")).collect()}
+    tasks = Counter(day for day, _ in placed)
+    busy = max(tasks, key=lambda d: tasks[d])
+    assert busy.isoformat() == "1970-01-01" and 1 < tasks.pop(busy) <= 4
+    assert len(tasks) == 6 and set(tasks.values()) == {1}
