@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ def test_write_partitioned_reads_back_and_prunes(spark):
 
 
 def test_a_day_is_in_one_task_unless_it_is_busy(spark):
+    # As in a stream with state; otherwise Spark puts tasks of so few rows together.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     # Offsets far apart, as a quiet day's are in a long stream; day 0 has 40 of the 60 changes.
     days = F.when(F.col("id") < 40, 0).otherwise(F.col("id") % 5 + 1)
     changes = spark.range(60).select((F.col("id") * 150_000).alias("offset"), F.date_from_unix_date(days.cast("int")).alias("day"))
@@ -34,6 +38,5 @@ def test_a_day_is_in_one_task_unless_it_is_busy(spark):
     assert sorted(r.offset for r in dealt.collect()) == [150_000 * i for i in range(61)]
     placed = {(r.day, r.task) for r in dealt.select("day", F.spark_partition_id().alias("task")).collect()}
     tasks = Counter(day for day, _ in placed)
-    busy = max(tasks, key=lambda d: tasks[d])
-    assert busy.isoformat() == "1970-01-01" and 1 < tasks.pop(busy) <= 4
+    assert 1 < tasks.pop(date(1970, 1, 1)) <= 4
     assert len(tasks) == 6 and set(tasks.values()) == {1}
