@@ -52,14 +52,18 @@ def requested_tables(specs: DataFrame, warehouse: str, prefix: str = "") -> dict
 
 
 def load_tables(spark: SparkSession, source: DataFrame, tables: list[TableSpec], trigger: dict | None = None) -> None:
-    """Create all ``tables`` if absent and feed those with a key from one change stream."""
+    """Create all ``tables`` if absent and upsert one change stream into those with a key.
+
+    Of each micro-batch a table stores the latest change per key only, so what is written and read grows with the rows
+    that changed, not with how often they did.
+    """
     for spec in tables:
         if not spec.keys:
             ensure_namespace(spark, spec.namespace)
             spark.sql(table_ddl(spec.name, [(f.name, f.spark_type.simpleString(), False) for f in spec.image], spec.location))
     keyed = [spec for spec in tables if spec.keys]
     if keyed:
-        run_pipeline(spark, source, keyed, trigger)
+        run_pipeline(spark, source, keyed, trigger, merge=True)
 
 
 def load_requested_tables(spark: SparkSession, folder: str) -> DataFrame:

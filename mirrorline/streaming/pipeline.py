@@ -107,25 +107,31 @@ def store_batch(
     """Decode one micro-batch and store it in every table; what cannot be applied goes to the first one's quarantine.
 
     Tables may declare different columns: the records are decoded once, with the columns of all of them. With ``merge``,
-    only the latest change per key is stored, unless a truncate could still remove it.
+    only the latest change per key is stored, unless a truncate could still remove it. It is found once for all tables
+    with the same key.
     """
     fields = {f.name: f for spec in specs for f in spec.image}
     wide = specs[0] if len(specs) == 1 else TableSpec("", "", image=tuple(fields.values()), keys=())
     rows = decoded_records(records, wide, mode).persist(StorageLevel.MEMORY_AND_DISK)
+    latest: dict[frozenset[str], DataFrame] = {}
     try:
         for spec in specs:
-            changes = rows.where("accepted")
+            changes = rows.where("accepted").drop("timestamp", "key", "value", "reason", "accepted", "truncate")
             if spec.truncates:
                 write_batch(rows.where("truncate"), truncates_name(spec), batch_id)
             elif merge:
-                changes = latest_per_key(changes, spec.keys)
+                key = frozenset(spec.keys)
+                if key not in latest:
+                    latest[key] = latest_per_key(changes, spec.keys).persist(StorageLevel.MEMORY_AND_DISK)
+                changes = latest[key]
             if spec.partition_column:
                 changes = gathered_by_day(changes.withColumn("day", F.to_date(F.col(spec.partition_column))))
             write_batch(changes, changelog_name(spec), batch_id)
         rejected = rows.where("reason is not null and not coalesce(truncate, false)" if specs[0].truncates else "reason is not null")
         write_batch(rejected, quarantine_name(specs[0]), batch_id)
     finally:
-        rows.unpersist()
+        for kept in (rows, *latest.values()):
+            kept.unpersist()
 
 
 def checkpoint_path(spec: TableSpec, sink: str) -> str:
