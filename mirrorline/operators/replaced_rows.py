@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorline.operators import ordered
 from mirrorline.operators.capture import rows_equal
 from mirrorline.spec import DELETE, INSERT, POSITION, UPDATE_AFTER
 
@@ -18,16 +17,18 @@ MAX_GROUP_ROWS = 1_000_000
 def with_previous(changes: DataFrame, identity: str, values: Sequence[str], out: str) -> DataFrame:
     """Add ``out``: a struct of ``values`` from the change before this one of the same ``identity``, or NULL.
 
-    Order is topic, partition, offset. An identity nearly always stays in one topic partition, where long histories are
-    split by offset; where it does not, the last change of the topic partition before is carried over.
+    Order is topic, partition, offset. The changes are dealt and sorted once. The history of an identity with more than
+    MAX_GROUP_ROWS changes is split by topic partition and offset, and the last change of each part is carried over to the
+    next. There are few such identities and parts, so every task gets them all.
     """
-    group = [identity, "topic", "partition"]
-    marked = ordered.mark_segments(changes, group, ["offset"], MAX_GROUP_ROWS)
-    within = ordered.strip_segments(ordered.neighbour_values(marked, group, ["offset"], values, "_within"))
-    lasts = changes.groupBy(*group).agg(F.max_by(F.struct(*values), "offset").alias("_last"))
-    carried = lasts.select(*group, F.lag("_last").over(Window.partitionBy(identity).orderBy("topic", "partition")).alias("_carried"))
-    joined = within.join(carried.where("_carried is not null"), group, "left")
-    return joined.withColumn(out, F.coalesce("_within", "_carried")).drop("_within", "_carried")
+    long = changes.groupBy(identity).count().where(F.col("count") > MAX_GROUP_ROWS).select(identity, F.lit(True).alias("_long"))
+    part = F.struct("topic", "partition", F.floor(F.col("offset") / MAX_GROUP_ROWS).alias("range"))
+    marked = changes.join(F.broadcast(long), identity, "left").withColumn("_part", F.when(F.col("_long"), part))
+    within = F.lag(F.struct(*values)).over(Window.partitionBy(identity, "_part").orderBy(*POSITION))
+    lasts = marked.where("_long").groupBy(identity, "_part").agg(F.max_by(F.struct(*values), "offset").alias("_last"))
+    carried = lasts.select(identity, "_part", F.lag("_last").over(Window.partitionBy(identity).orderBy("_part")).alias("_carried"))
+    joined = marked.withColumn("_within", within).join(F.broadcast(carried), [identity, "_part"], "left")
+    return joined.withColumn(out, F.coalesce("_within", "_carried")).drop("_long", "_part", "_within", "_carried")
 
 
 def with_replaced_rows(changes: DataFrame, identity: str, columns: Sequence[str], wanted: str | None = None) -> DataFrame:

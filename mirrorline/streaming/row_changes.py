@@ -52,15 +52,16 @@ def publish_row_changes(spark: SparkSession, spec: TableSpec, identity: str = "i
     if through < first:
         return
     place = F.struct(*POSITION)
-    new = stored.where(F.col(BATCH).between(first, through))
-    old = stored.where(F.col(BATCH) < first)
-    touched = new.groupBy(identity).agg(F.min(place).alias("_first"))
-    known = old.groupBy(identity).agg(F.max(place).alias("_last")).join(touched, identity)
-    known = known.select(identity, "_last", (F.col("_last") > F.col("_first")).alias("_late"))
-    earlier = old.join(known, identity).where(F.col("_late") | (place == F.col("_last"))).withColumnRenamed("_late", "_wanted")
-    changes = new.withColumn("_wanted", F.lit(True)).unionByName(earlier.drop("_last")).drop(BATCH)
-    write_batch(known.where("_late"), restated, first)
-    write_batch(with_replaced_rows(changes, identity, spec.columns, wanted="_wanted"), rows, first)
+    changes = stored.where(F.col(BATCH).between(first, through)).withColumn("_wanted", F.lit(True))
+    if first > 0:  # the first run has nothing to go on from
+        old = stored.where(F.col(BATCH) < first)
+        touched = changes.groupBy(identity).agg(F.min(place).alias("_first"))
+        known = old.groupBy(identity).agg(F.max(place).alias("_last")).join(touched, identity)
+        known = known.select(identity, "_last", (F.col("_last") > F.col("_first")).alias("_late"))
+        earlier = old.join(known, identity).where(F.col("_late") | (place == F.col("_last"))).withColumnRenamed("_late", "_wanted")
+        changes = changes.unionByName(earlier.drop("_last"))
+        write_batch(known.where("_late"), restated, first)
+    write_batch(with_replaced_rows(changes.drop(BATCH), identity, spec.columns, wanted="_wanted"), rows, first)
     write_batch(spark.range(1).select(F.lit(through).alias("through")), runs, first)
 
 

@@ -82,6 +82,14 @@ def test_published_rows_continue_after_a_stop(spark, tmp_path, monkeypatch, long
         assert sorted(map(tuple, row_changes.read_row_changes(spark, stream.spec).collect())) == want
 
 
+def test_changes_are_dealt_and_sorted_once_to_find_replaced_rows(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more changes than fit in every task
+    changes = decode_changes(records_df(spark, history(5)))
+    found = replaced_rows.with_replaced_rows(changes, "id", trusted.COLUMNS)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_whole_transactions_count(spark):
     draw = random.Random(7)
     for _ in range(4):
