@@ -38,7 +38,7 @@ from mirrorline.llm.texts import documents, strings
 from mirrorline.session import new_run_dir
 
 LEXICON_WORDS = 16_384
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 150_000  # held by one task at most; most text needs fewer
 SHORT_WORD = 256
 CHUNK = regex.compile(r"\S+")
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -74,7 +74,7 @@ class BytePairs:
         if model["type"] != "BPE" or spec["decoder"] is not None or not model["end_of_word_suffix"]:
             raise ValueError(f"{path}: only BPE files with an end-of-word suffix and no decoder are supported")
         vocabulary, suffix, symbols = model["vocab"], model["end_of_word_suffix"], byte_symbols()
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = {i: token for token, i in (vocabulary | self.special).items()}
         self.tokens = np.array([tokens.get(i) for i in range(max(tokens) + 1)], object)
@@ -86,6 +86,11 @@ class BytePairs:
             (vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(model["merges"])
         }
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        """The library's own tokenizer; it takes much memory, and few texts need it."""
+        return Tokenizer.from_file(self.path)
+
     @staticmethod
     def chunks(text: str) -> list[str]:
         """What stands between white space; words never reach beyond it. ASCII comes in lower case."""
@@ -311,11 +316,6 @@ def shipped_pairs(tokenizer: str) -> BytePairs:
     return BytePairs(SparkFiles.get(tokenizer))
 
 
-@functools.lru_cache(maxsize=1)  # workers outlive their jobs, and an encoder's chunks take much memory
-def shipped_encoder(tokenizer: str, lexicon: str) -> Encoder:
-    return Encoder(shipped_pairs(tokenizer), Lexicon(SparkFiles.get(lexicon)))
-
-
 def word_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """How often each word occurs in all texts: ``word``, ``n``. ``tokenizer`` is the name of a shipped file."""
 
@@ -377,11 +377,13 @@ class Codec:
         """
         tokenizer, lexicon = self.tokenizer, self.lexicon
 
-        def encoded(texts: pa.Array) -> pa.Array:
-            encoder = shipped_encoder(tokenizer, lexicon)
-            rows = [encoder.encode(t) for t in strings(texts)]
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # Made for each task: workers outlive their tasks, and an encoder's chunks take much memory.
+            encoder = Encoder(shipped_pairs(tokenizer), Lexicon(SparkFiles.get(lexicon)))
+            for texts in batches:
+                rows = [encoder.encode(t) for t in strings(texts)]
+                ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
         return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text)
 

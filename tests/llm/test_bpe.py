@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +52,19 @@ def test_each_text_is_encoded_once(spark, sf0001):
     assert plan.count("encoded(text") == 1
 
 
+def test_workers_keep_no_encoder(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert docs.select(bpe.Codec(docs, PATH).encode(F.col("text")).alias("ids")).where("size(ids) > 0").count() > 0
+
+    def kept(batches):
+        gc.collect()
+        found = sum(isinstance(o, bpe.Encoder) for o in gc.get_objects())
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [found]})
+
+    assert spark.range(0, 64, 1, 16).mapInArrow(kept, "n long").agg(F.sum("n")).first()[0] == 0
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, ids string")
     codec = bpe.Codec(docs, PATH)
