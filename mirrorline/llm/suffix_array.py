@@ -102,32 +102,39 @@ def in_group_order(group: list[int], smaller: list[int]) -> list[int]:
     n = len(group)
     result, free, placed = [0] * n, group.copy(), [False] * n
     following = list(range(n + 1))  # next free place of the group that starts here
-
-    def place_before(start: int) -> None:
-        suffix = start - 1
+    suffix = n - 1  # the empty suffix is the smallest
+    for i in range(n):
         while suffix >= 0 and not placed[suffix]:
             head = free[suffix]
-            result[following[head]] = suffix
-            following[head] += 1
+            at = following[head]
+            result[at] = suffix
+            following[head] = at + 1
             placed[suffix] = True
             suffix = smaller[suffix]
-
-    place_before(n)  # the empty suffix is the smallest
-    for i in range(n):
-        place_before(result[i])
+        suffix = result[i] - 1
     return result
 
 
 def shared_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """How many symbols each suffix in ``order`` shares with the one before it (0 for the first)."""
-    shared = np.zeros(len(order), np.int64)
-    going = np.arange(1, len(order))
+    """How many symbols each suffix in ``order`` shares with the one before it (0 for the first).
+
+    Two neighbours that follow equal symbols share one symbol less than the pair that starts with those. Only the
+    other pairs are compared, which are few in repetitive texts.
+    """
+    place = np.arange(len(text))
+    before = np.full(len(text), -1)
+    before[order[1:]] = order[:-1]
+    known = np.zeros(len(text), bool)
+    known[1:] = (before[1:] > 0) & (text[:-1] == text[before[1:] - 1])
+    shared = np.zeros(len(text), np.int64)  # by the place where a suffix starts
+    going = np.flatnonzero(~known & (before >= 0))
     length = 0
     while len(going):
-        a, b = order[going - 1] + length, order[going] + length
+        a, b = before[going] + length, going + length
         inside = np.maximum(a, b) < len(text)
         going, a, b = going[inside], a[inside], b[inside]
         going = going[text[a] == text[b]]
         length += 1
         shared[going] = length
-    return shared
+    compared = np.maximum.accumulate(np.where(known, 0, place))
+    return (shared[compared] - (place - compared))[order]

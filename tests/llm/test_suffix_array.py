@@ -27,3 +27,21 @@ def test_repetitive_texts():
     for symbols in ([1] * 3000, [2, 1] * 1000, list(range(500)), list(range(500, 0, -1)), [1, 2, 1, 1, 2, 1, 2, 1] * 100):
         want = sorted(range(len(symbols)), key=lambda i: symbols[i:])
         assert suffix_array(np.array(symbols)).tolist() == want
+
+
+class Counted(np.ndarray):
+    """Counts the symbols that are looked up by place."""
+
+    looked_up = 0
+
+    def __getitem__(self, places):
+        Counted.looked_up += np.size(places)
+        return np.asarray(self)[places]
+
+
+def test_shared_prefixes_of_repetitive_text_take_linear_time():
+    text = np.array([1, 2, 3] * 1000)
+    order = suffix_array(text)
+    shared = shared_prefixes(text.view(Counted), order)
+    assert sorted(shared.tolist()) == sorted([0, 0, 0, *range(1, len(text) - 2)])
+    assert Counted.looked_up < 10 * len(text)
